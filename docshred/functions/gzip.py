@@ -8,11 +8,18 @@ per-value work is zlib's C code; the Python layer only walks the members of a pa
 import gzip as _gzip
 import zlib
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions to Python workers by value, so executors need only
+# pyspark and pyarrow, not this package, on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ENGINES = ("arrow", "python")
 
 

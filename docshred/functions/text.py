@@ -5,11 +5,18 @@ import re
 import unicodedata
 from functools import lru_cache
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions to Python workers by value, so executors need only
+# pyspark and pyarrow, not this package, on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A decimal as JSON writes a number, which is also what a plain decimal string looks like.
 _JSON_NUMBER = r"^-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 

@@ -23,6 +23,20 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the cluster's
+    cores) when its scan yields fewer, so the CPU-heavy inflate and parse use every core.
+
+    A large input already splits into many more tasks than cores and is returned as is,
+    without a shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def decompress_column(df: DataFrame, col: str = "compressed_json", out: str = "inflated",
                       engine: str = "arrow", on_error: str = "null") -> DataFrame:
     """Add ``out``, the inflated bytes of GZIP column ``col``.
@@ -127,13 +141,15 @@ def parse_documents(df: DataFrame, schema: T.StructType, col: str = "text",
 
 
 def decode_envelopes(envelopes: DataFrame, schema: T.StructType, payload: str = "compressed_json",
-                     engine: str = "arrow", keep_text: bool = False) -> DataFrame:
+                     engine: str = "arrow", keep_text: bool = False,
+                     keys: bool = False) -> DataFrame:
     """Inflate, decode and parse the payload column of an envelope table.
 
     Adds ``payload_ok`` (the payload inflates), ``inflated_bytes``, ``valid_utf8``,
     ``is_object`` and ``doc``; the payload itself is dropped unless it is needed later.
     Every input row is kept; rows whose payload is null or damaged have ``payload_ok``
-    false and a null document.
+    false and a null document.  ``keys`` adds ``doc_keys``, the distinct top-level keys of
+    each object, as written.
     """
     df = decompress_column(envelopes, payload, out="_inflated", engine=engine)
     df = (df.withColumn("payload_ok", F.col("_inflated").isNotNull())
@@ -142,6 +158,9 @@ def decode_envelopes(envelopes: DataFrame, schema: T.StructType, payload: str =
                                              F.is_valid_utf8(F.col("_inflated").cast("string")))))
     df = decode_text(df, "_inflated", out="_text")
     df = parse_documents(df, schema, col="_text")
+    if keys:
+        df = df.withColumn("doc_keys", F.when(F.col("is_object"),
+                                              F.array_distinct(F.json_object_keys("_text"))))
     if keep_text:
         df = df.withColumnRenamed("_text", "text")
     else:

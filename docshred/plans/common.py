@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshred.operators.payload import current_documents, decode_envelopes
+from docshred.operators.payload import current_documents, decode_envelopes, spread_partitions
 from docshred.operators.shred import prune_schema
 from docshred.orders import ORDER_DOCUMENT_SCHEMA
 from docshred.sources.envelopes import read_table, scan_envelopes, table_path
@@ -16,8 +16,8 @@ ENVELOPES = "order_envelopes"
 
 
 def envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """The envelope table of a folder of tables."""
-    return scan_envelopes(spark, table_path(base, ENVELOPES))
+    """The envelope table of a folder of tables, spread over all cores when small."""
+    return spread_partitions(scan_envelopes(spark, table_path(base, ENVELOPES)))
 
 
 def document_schema(fields: list[str] | None = None) -> T.StructType:
@@ -26,17 +26,18 @@ def document_schema(fields: list[str] | None = None) -> T.StructType:
 
 
 def decoded(spark: SparkSession, base: str, fields: list[str] | None = None,
-            keep_text: bool = False) -> DataFrame:
+            keep_text: bool = False, keys: bool = False) -> DataFrame:
     """Every envelope row with its payload inflated, decoded and parsed (see
     :func:`docshred.operators.payload.decode_envelopes`)."""
-    return decode_envelopes(envelopes(spark, base), document_schema(fields), keep_text=keep_text)
+    return decode_envelopes(envelopes(spark, base), document_schema(fields),
+                            keep_text=keep_text, keys=keys)
 
 
 def current(spark: SparkSession, base: str, fields: list[str] | None = None,
-            keep_text: bool = False) -> DataFrame:
+            keep_text: bool = False, keys: bool = False) -> DataFrame:
     """Current documents: for each envelope order_id, its newest version whose payload
     parses to a JSON object."""
-    return current_documents(decoded(spark, base, fields, keep_text=keep_text))
+    return current_documents(decoded(spark, base, fields, keep_text=keep_text, keys=keys))
 
 
 def flat(spark: SparkSession, base: str, name: str) -> DataFrame:

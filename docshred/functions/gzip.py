@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ENGINES = ("arrow", "python")
 
 
-def inflate_gzip(data: "bytes | None") -> "bytes | None":
+def inflate_gzip(data):
     """Inflate a payload of one or more complete GZIP members, joining their contents.
 
     Returns None for a null payload and for a damaged one: zero length, a bad header, a
@@ -45,7 +45,7 @@ def inflate_gzip(data: "bytes | None") -> "bytes | None":
     return b"".join(parts)
 
 
-def gzip_bytes(data: bytes | None) -> bytes | None:
+def gzip_bytes(data):
     """GZIP one value with a zero header time, so equal input gives equal bytes."""
     if data is None:
         return None

@@ -110,3 +110,15 @@ ITEMS_WITH_POSITION = TableSpec("order_items_positioned", (
     C("item_price", "item_price", "decimal(15,2)", source="element"),
     C("item_description", "item_description", "string", source="element"),
 ), unnest="order_items", outer=False)
+
+# A caller-defined shape: one row per payment tranche with the client and method, keyed by
+# the envelope.  Shows that a new relational view of the documents is a spec, not code.
+TRANCHES_BY_CLIENT = TableSpec("tranches_by_client", (
+    C("order_id", "order_id", "bigint", source="envelope"),
+    C("extracted_at", "extracted_at", "timestamp", source="envelope"),
+    C("client.id", "client_id", "int"),
+    C("payment.method", "method", "string"),
+    C("value", "tranche_value", "decimal(15,2)", source="element"),
+    C("date_of_payment", "due_date", "date", source="element", format=DATE_FORMAT),
+    C("installment_number", "installment_number", "smallint", source="element"),
+), unnest="payment.tranches", outer=False)

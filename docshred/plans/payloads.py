@@ -10,7 +10,8 @@ from docshred.functions import gzip as gz
 from docshred.operators.payload import decode_text, decompress_column
 from docshred.operators.shred import document_schema_for, shred
 from docshred.orders import (CLIENT_TABLE, ITEMS_WITH_POSITION, ORDER_DOCUMENT_SCHEMA,
-                             ORDER_ITEMS_TABLE, ORDER_TABLE, PAYMENT_TABLE)
+                             ORDER_ITEMS_TABLE, ORDER_TABLE, PAYMENT_TABLE, TRANCHES_BY_CLIENT)
+from docshred.operators.shred import TableSpec
 from docshred.plans.common import decoded, envelopes
 from docshred.operators.payload import decode_envelopes
 
@@ -48,6 +49,12 @@ def extract_items_with_position(spark: SparkSession, base: str) -> DataFrame:
     return _extract(spark, base, ITEMS_WITH_POSITION)
 
 
+def shred_by_spec(spark: SparkSession, base: str, spec: TableSpec = TRANCHES_BY_CLIENT) -> DataFrame:
+    """Flatten the envelopes' documents into the table a caller's spec describes; only the
+    fields the spec names are parsed."""
+    return _extract(spark, base, spec)
+
+
 def inflate_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Per non-null payload: its size, whether it inflates, and the inflated size and MD5."""
     env = envelopes(spark, base).filter(F.col("compressed_json").isNotNull())

@@ -69,6 +69,22 @@ def inflate_payloads(spark: SparkSession, base: str) -> DataFrame:
         F.md5("inflated").alias("inflated_md5"))
 
 
+def document_size_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per order month (envelope text): inflatable payloads, their compressed and inflated
+    bytes, and the largest inflated document."""
+    env = envelopes(spark, base).select(F.substring("order_date", 1, 7).alias("month"),
+                                        "compressed_json")
+    df = decompress_column(env, "compressed_json", out="inflated")
+    df = (df.select("month", F.octet_length("compressed_json").alias("compressed"),
+                    F.explode_outer(F.array(F.octet_length("inflated"))).alias("inflated"))
+            .filter(F.col("inflated").isNotNull()))
+    return (df.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("documents"),
+                 F.sum("compressed").cast("bigint").alias("compressed_bytes"),
+                 F.sum("inflated").cast("bigint").alias("inflated_bytes"),
+                 F.max("inflated").cast("bigint").alias("max_inflated_bytes")))
+
+
 def decode_payload_text(spark: SparkSession, base: str) -> DataFrame:
     """Per inflatable payload: UTF-8 validity, decoded length in characters and MD5."""
     env = envelopes(spark, base).select("order_id", "extracted_at", "compressed_json")

@@ -30,18 +30,29 @@ def preferred_domain(mail_domain: Column) -> Column:
     return F.when(F.length(d) > 0, d)
 
 
-def derive_emails(people: DataFrame, domains: DataFrame, separator: str = ".",
-                  first: str = "first_name", last: str = "last_name", key: str = "client_id",
-                  preferred: str = "mail_domain") -> DataFrame:
-    """``(key, email)`` per client: the preferred domain when set, else the domain list entry
-    ``key mod n + 1`` of the ``n`` domains (``domain_id``, ``domain``).
+def with_derived_email(people: DataFrame, domains: DataFrame, out: str = "derived_email",
+                       separator: str = ".", first: str = "first_name", last: str = "last_name",
+                       key: str = "client_id", preferred: str = "mail_domain") -> DataFrame:
+    """``people`` with column ``out``: the address from the names and the preferred domain
+    when set, else the domain list entry ``key mod n + 1`` of the ``n`` domains
+    (``domain_id``, ``domain``).
 
     The domain list is a small fixed dimension; Spark broadcasts it by its measured size.
     """
-    n = domains.count()
+    spark = people.sparkSession
     fallback = domains.select(F.col("domain_id").alias("_domain_id"),
                               F.col("domain").alias("_fallback"))
-    df = people.withColumn("_domain_id", (F.pmod(F.col(key), F.lit(n)) + 1).cast("int"))
+    # The number of domains is a scalar subquery, planned with the join, not a driver action.
+    df = spark.sql(f"SELECT *, CAST(pmod(`{key}`, (SELECT count(*) FROM {{domains}})) + 1 AS INT) "
+                   "AS _domain_id FROM {people}", people=people, domains=domains)
     df = df.join(fallback, "_domain_id", "left")
     domain = F.coalesce(preferred_domain(F.col(preferred)), F.col("_fallback"))
-    return df.select(key, derive_email(F.col(first), F.col(last), domain, separator).alias("email"))
+    return (df.withColumn(out, derive_email(F.col(first), F.col(last), domain, separator))
+              .drop("_domain_id", "_fallback"))
+
+
+def derive_emails(people: DataFrame, domains: DataFrame, separator: str = ".",
+                  key: str = "client_id", **names) -> DataFrame:
+    """``(key, email)`` per client (see :func:`with_derived_email`)."""
+    return with_derived_email(people, domains, "email_", separator, key=key, **names) \
+        .select(key, F.col("email_").alias("email"))

@@ -7,7 +7,7 @@ is filled from the staged documents with one narrow scan (no shuffle).
 
 Command line::
 
-    spark-submit -m docshred.pipeline --input_path s3://bucket/envelopes [--namespace ns]
+    python -m docshred.pipeline --input_path /data/envelopes [--namespace ns]
 """
 
 from __future__ import annotations

@@ -33,16 +33,22 @@ def _parsed_orders(spark: SparkSession, base: str) -> DataFrame:
             .filter(F.col("ts").isNotNull()))
 
 
-def allocate_line_prices(spark: SparkSession, base: str) -> DataFrame:
-    """Each distinct order line's share of its order's total, weighted by list price times
-    quantity, exact to the cent with the last line taking the remainder."""
+def priced_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct order lines, all columns, with ``item_price``: the line's share of its
+    order's total weighted by list price times quantity (see :func:`allocate_total`)."""
     lines = distinct_flat(spark, base, "order_lines")
     totals = _orders(spark, base).select("order_id", F.col("order_price").alias("_total"))
     weight = F.col("list_price").cast("decimal(38,2)") * F.col("quantity")
     df = (lines.join(totals, "order_id", "left").withColumn("_weight", weight))
     out = allocate_total(df, "order_id", "_total", "_weight", ["line_number", "item_id"],
                          out="item_price")
-    return out.select("order_id", "line_number", "item_id", "item_price")
+    return out.drop("_total", "_weight")
+
+
+def allocate_line_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct order line's share of its order's total, weighted by list price times
+    quantity, exact to the cent with the last line taking the remainder."""
+    return priced_lines(spark, base).select("order_id", "line_number", "item_id", "item_price")
 
 
 def _payments_with_start(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from docshred.streaming.incremental import IncrementalLoader, cut_points
 from docshred.streaming.upsert import OrderVersionStore
 
 
-def incremental_envelope_load(spark: SparkSession, base: str, batches: int = 4,
+def incremental_envelope_load(spark: SparkSession, base: str, batches: int = 3,
                               state_dir: str | None = None) -> DataFrame:
     """Load the envelope table in ``batches`` batches by extraction time (as the rows would
     arrive), then report the row count of each committed table."""
@@ -30,15 +30,15 @@ def incremental_envelope_load(spark: SparkSession, base: str, batches: int = 4,
 def upsert_latest_order_versions(spark: SparkSession, base: str, buckets: int = 16,
                                  root: str | None = None) -> DataFrame:
     """Merge the envelope table into versioned order tables in two batches split by
-    extraction time, newer batch first and then again after the older one, and return each
-    order's current version."""
+    extraction time, the newer batch first (so the older one must leave newer versions in
+    place), and return each order's current version."""
     env = scan_envelopes(spark, table_path(base, ENVELOPES))
     store = OrderVersionStore(spark, root or fresh_path(spark, "order_versions"), buckets)
     cuts = cut_points(env, 2)
     if cuts:
         newer = env.filter(F.col("extracted_at") >= F.lit(cuts[0]))
         older = env.filter(F.col("extracted_at") < F.lit(cuts[0]))
-        for batch in (newer, older, newer):
+        for batch in (newer, older):
             store.merge(batch)
     else:
         store.merge(env)

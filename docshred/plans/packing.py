@@ -6,15 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docshred.operators.money import schedule_installments
-from docshred.operators.names import derive_emails
+from docshred.operators.money import tranche_array
+from docshred.operators.names import with_derived_email
 from docshred.operators.nest import nest_children, pack_envelopes
 from docshred.operators.shred import shred
 from docshred.orders import ORDER_DOCUMENT_SCHEMA, ORDER_TABLES
 from docshred.plans.common import distinct_flat, flat
-from docshred.plans.flat import _payments_with_start, allocate_line_prices
-from docshred.session import fresh_path
-from docshred.sources.envelopes import scan_envelopes, write_envelopes
+from docshred.plans.flat import _payments_with_start, priced_lines
+from docshred.session import fresh_path, stage
+from docshred.sources.envelopes import write_envelopes
 from docshred.operators.payload import decode_envelopes
 
 MONEY = "decimal(15,2)"
@@ -26,36 +26,29 @@ def nest_order_documents(spark: SparkSession, base: str) -> DataFrame:
     Items are the order's distinct lines in line order, priced by their exact share of the
     order total; the client comes from people (e-mail derived from the names when
     missing); the payment is the order's first payment plan by id, with its installment
-    schedule as tranches (``[]`` for other methods).
+    schedule built in place as the tranche array (``[]`` for other methods).
     """
     orders = distinct_flat(spark, base, "shop_orders")
-    lines = distinct_flat(spark, base, "order_lines")
-    priced = allocate_line_prices(spark, base).join(
-        lines.select("order_id", "line_number", "item_id", "item_name", "item_description"),
-        ["order_id", "line_number", "item_id"])
-    people = flat(spark, base, "people")
-    emails = derive_emails(people, flat(spark, base, "mail_domains")).withColumnRenamed("email", "_derived")
-    clients = (people.join(emails, "client_id", "left")
-               .select("client_id", F.struct(
-                   F.col("client_id").cast("int").alias("id"), "first_name", "last_name", "cpf", "rg",
-                   F.coalesce("email", "_derived").alias("email"), "birth_date").alias("client")))
+    priced = priced_lines(spark, base)
+    people = with_derived_email(flat(spark, base, "people"), flat(spark, base, "mail_domains"))
+    clients = people.select("client_id", F.struct(
+        F.col("client_id").cast("int").alias("id"), "first_name", "last_name", "cpf", "rg",
+        F.coalesce("email", "derived_email").alias("email"), "birth_date").alias("client"))
 
     first_payment = Window.partitionBy("order_id").orderBy("payment_id")
     plans = (_payments_with_start(spark, base)
-             .withColumn("_n", F.row_number().over(first_payment)).filter(F.col("_n") == 1).drop("_n"))
-    tranches = schedule_installments(plans)
-    payment = nest_children(
-        plans.select("order_id", "payment_id", F.lower("method").alias("method"), "amount",
-                     F.when(F.lower("method") == "credit_card", F.col("installments"))
-                      .otherwise(F.lit(1)).alias("installments")),
-        tranches.filter(F.col("installment_number").isNotNull()), "payment_id", "tranches",
-        ["installment_number"],
-        [F.col("tranche_value").alias("value"),
-         F.date_format("due_date", "yyyy-MM-dd").alias("date_of_payment"),
-         F.col("installment_number").cast("int").alias("installment_number")])
-    payment = payment.select("order_id", F.struct(
-        F.col("payment_id").cast("int").alias("id"), "method", "amount",
-        F.col("installments").cast("int").alias("installments"), "tranches").alias("payment"))
+             .withColumn("_n", F.row_number().over(first_payment)).filter(F.col("_n") == 1))
+    method = F.lower("method")
+    n = F.col("installments")
+    credit = (method == "credit_card") & n.isNotNull() & (n >= 1)
+    tranches = F.transform(tranche_array(F.col("amount"), n, F.col("start_date")), lambda t: F.struct(
+        t.value.alias("value"), F.date_format(t.due_date, "yyyy-MM-dd").alias("date_of_payment"),
+        t.installment_number.alias("installment_number")))
+    payment = plans.filter(~(method == "credit_card") | credit | method.isNull()).select(
+        "order_id", F.struct(
+            F.col("payment_id").cast("int").alias("id"), method.alias("method"), "amount",
+            F.when(credit, n).otherwise(F.lit(1)).cast("int").alias("installments"),
+            F.when(credit, tranches).otherwise(F.array()).alias("tranches")).alias("payment"))
 
     docs = nest_children(
         orders.select("order_id", "client_id", "order_date",
@@ -68,10 +61,11 @@ def nest_order_documents(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("order_id", doc.alias("doc"))
 
 
-def pack_order_envelopes(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Pack the nested order documents into envelopes, write them as a Parquet folder and
-    return the envelopes read back."""
-    docs = nest_order_documents(spark, base)
+def pack_order_envelopes(spark: SparkSession, base: str, path: str | None = None,
+                         docs: DataFrame | None = None) -> DataFrame:
+    """Pack the nested order documents (built from the folder's flat tables unless given)
+    into envelopes, write them as a Parquet folder and return the envelopes read back."""
+    docs = docs if docs is not None else nest_order_documents(spark, base)
     d = F.col("doc")
     env = pack_envelopes(docs, keep=[
         F.col("order_id").cast("bigint").alias("order_id"), d.order_date.alias("order_date"),
@@ -97,8 +91,8 @@ def _symmetric_difference(expected: DataFrame, extracted: DataFrame) -> DataFram
 def roundtrip_order_documents(spark: SparkSession, base: str) -> DataFrame:
     """Per order table: rows expected from the nested documents, rows extracted from the
     packed envelopes, and rows in one but not the other (should be 0)."""
-    docs = nest_order_documents(spark, base)
-    packed = pack_order_envelopes(spark, base)
+    docs = stage(nest_order_documents(spark, base), "nested_documents")
+    packed = pack_order_envelopes(spark, base, docs=docs)
     decoded = decode_envelopes(packed.withColumn("extracted_at", F.current_timestamp()),
                                ORDER_DOCUMENT_SCHEMA).filter(F.col("payload_ok"))
     parts = []

@@ -53,3 +53,13 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A path under :func:`work_dir` that no earlier call returned."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df, label: str):
+    """Write ``df`` to a fresh Parquet folder under :func:`work_dir` and return it read
+    back: later passes read the written table instead of recomputing the plan, and the
+    lineage is cut, so a lost executor does not send the work back to the source."""
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

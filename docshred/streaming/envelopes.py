@@ -100,21 +100,18 @@ SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
 def _first_of_key(key, frames, state):
-    if state.exists:
-        for _ in frames:
-            pass
-        return
     best = None
     for pdf in frames:
-        row = pdf.loc[pdf["extracted_at"].idxmin()]
-        if best is None or row["extracted_at"] < best["extracted_at"]:
-            best = row
+        if state.exists:
+            continue
+        i = int(pdf["extracted_at"].values.argmin())
+        if best is None or pdf["extracted_at"].iat[i] < best["extracted_at"].iat[0]:
+            best = pdf.iloc[i:i + 1]
     if best is None:
         return
     state.update((True,))
-    yield pd.DataFrame({"order_id": [best["order_id"]], "first_extracted_at": [best["extracted_at"]],
-                        "order_date": [best["order_date"]], "order_price": [best["order_price"]],
-                        "client_id": [best["client_id"]]})
+    yield best.rename(columns={"extracted_at": "first_extracted_at"})[
+        ["order_id", "first_extracted_at", "order_date", "order_price", "client_id"]]
 
 
 def first_extractions(stream: DataFrame) -> DataFrame:
@@ -138,21 +135,21 @@ VERSION_SCHEMA = T.StructType([
 def _replace_version(key, frames, state):
     best = None
     for pdf in frames:
-        row = pdf.loc[pdf["version_us"].idxmax()]
-        if best is None or row["version_us"] > best["version_us"]:
-            best = row
+        i = int(pdf["version_us"].values.argmax())
+        if best is None or pdf["version_us"].iat[i] > best[0]:
+            best = (int(pdf["version_us"].iat[i]), pdf["method"].iat[i], pdf["cents"].iat[i])
     if best is None:
         return
     old = state.get if state.exists else None
-    if old is not None and old[0] >= best["version_us"]:
+    if old is not None and old[0] >= best[0]:
         return
-    method = None if pd.isna(best["method"]) else best["method"]
-    priced = 0 if pd.isna(best["cents"]) else 1
-    cents = 0 if pd.isna(best["cents"]) else int(best["cents"])
+    method = None if pd.isna(best[1]) else best[1]
+    priced = 0 if pd.isna(best[2]) else 1
+    cents = 0 if pd.isna(best[2]) else int(best[2])
     rows = [(method, 1, priced, cents)]
     if old is not None:
         rows.append((old[1], -1, -int(old[2]), -int(old[3])))
-    state.update((int(best["version_us"]), method, priced, cents))
+    state.update((best[0], method, priced, cents))
     yield pd.DataFrame(rows, columns=["method", "d_orders", "d_priced", "d_cents"])
 
 

@@ -42,13 +42,19 @@ class IncrementalLoader:
         self.tables_dir = f"{state_dir}/tables"
         self.commits_dir = f"{state_dir}/commits"
         self.specs = specs
+        self._last = None
 
     def last_commit(self) -> tuple[int, dt.datetime] | tuple[None, None]:
-        if not _exists(self.spark, self.commits_dir):
-            return None, None
-        row = (self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_dir)
-               .orderBy(F.col("batch_id").desc()).limit(1).collect())
-        return (row[0].batch_id, row[0].upper) if row else (None, None)
+        """The newest committed (batch id, upper time), read from the commit log once per
+        loader and then kept current by :meth:`run_batch`."""
+        if self._last is None:
+            if not _exists(self.spark, self.commits_dir):
+                self._last = (None, None)
+            else:
+                row = (self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_dir)
+                       .orderBy(F.col("batch_id").desc()).limit(1).collect())
+                self._last = (row[0].batch_id, row[0].upper) if row else (None, None)
+        return self._last
 
     def pending(self, source: str, until: dt.datetime | None = None) -> DataFrame:
         """Envelope rows after the last commit, and before ``until`` when given."""
@@ -74,6 +80,7 @@ class IncrementalLoader:
             return None
         (self.spark.createDataFrame([(batch_id, upper)], COMMIT_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{self.commits_dir}/batch={batch_id}"))
+        self._last = (batch_id, upper)
         return batch_id
 
     def table(self, name: str, schema: T.StructType) -> DataFrame:

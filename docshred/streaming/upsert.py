@@ -88,6 +88,11 @@ class OrderVersionStore:
         return winners.count()
 
     def _rewrite(self, name: str, touched: list[int], ids: DataFrame, new_rows: DataFrame) -> None:
+        if not _exists(self.spark, self._path(name)):
+            # First load: nothing to merge with, write the rows straight into place.
+            new_rows.select(*self._schema(name).fieldNames()).write.partitionBy("bucket") \
+                .parquet(self._path(name))
+            return
         old = self.table(name).filter(F.col("bucket").isin(touched))
         kept = old.join(ids, [KEY, "bucket"], "left_anti")
         merged = kept.unionByName(new_rows.select(*old.columns))

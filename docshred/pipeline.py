@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshred.operators.payload import decode_envelopes
+from docshred.operators.payload import decode_envelopes, spread_partitions
 from docshred.operators.shred import ColumnSpec, TableSpec, shred
 from docshred.orders import ORDER_DOCUMENT_SCHEMA, ORDER_TABLES
 from docshred.session import build_session, fresh_path
@@ -39,7 +39,7 @@ QUARANTINE_TABLE = TableSpec("envelope_quarantine", (
 def stage_documents(spark: SparkSession, envelopes: DataFrame, engine: str = "arrow") -> DataFrame:
     """Decode every payload once and write the result to a staging table; return it read
     back.  Damaged rows keep their payload (for the quarantine), good rows drop it."""
-    decoded = decode_envelopes(envelopes, ORDER_DOCUMENT_SCHEMA, engine=engine)
+    decoded = decode_envelopes(spread_partitions(envelopes), ORDER_DOCUMENT_SCHEMA, engine=engine)
     staged = decoded.select(
         "order_id", "order_date", "order_price", "client_id", "extracted_at", "payload_ok", "doc",
         F.when(~F.col("payload_ok"), F.col("compressed_json")).alias("compressed_json"))

@@ -15,9 +15,11 @@ from docshred.sources.envelopes import read_table, scan_envelopes, table_path
 ENVELOPES = "order_envelopes"
 
 
-def envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """The envelope table of a folder of tables, spread over all cores when small."""
-    return spread_partitions(scan_envelopes(spark, table_path(base, ENVELOPES)))
+def envelopes(spark: SparkSession, base: str, spread: bool = False) -> DataFrame:
+    """The envelope table of a folder of tables.  ``spread`` is for jobs that inflate the
+    payloads: a scan with fewer splits than cores is spread over all of them first."""
+    env = scan_envelopes(spark, table_path(base, ENVELOPES))
+    return spread_partitions(env) if spread else env
 
 
 def document_schema(fields: list[str] | None = None) -> T.StructType:
@@ -29,7 +31,7 @@ def decoded(spark: SparkSession, base: str, fields: list[str] | None = None,
             keep_text: bool = False, keys: bool = False) -> DataFrame:
     """Every envelope row with its payload inflated, decoded and parsed (see
     :func:`docshred.operators.payload.decode_envelopes`)."""
-    return decode_envelopes(envelopes(spark, base), document_schema(fields),
+    return decode_envelopes(envelopes(spark, base, spread=True), document_schema(fields),
                             keep_text=keep_text, keys=keys)
 
 

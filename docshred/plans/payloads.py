@@ -19,7 +19,7 @@ QUARANTINE_REASONS = ("null_payload", "bad_gzip", "bad_utf8", "bad_json")
 
 
 def _extract(spark: SparkSession, base: str, spec) -> DataFrame:
-    env = envelopes(spark, base)
+    env = envelopes(spark, base, spread=True)
     docs = decode_envelopes(env, document_schema_for([spec], ORDER_DOCUMENT_SCHEMA))
     return shred(docs.filter(F.col("payload_ok")), spec)
 
@@ -57,7 +57,7 @@ def shred_by_spec(spark: SparkSession, base: str, spec: TableSpec = TRANCHES_BY_
 
 def inflate_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Per non-null payload: its size, whether it inflates, and the inflated size and MD5."""
-    env = envelopes(spark, base).filter(F.col("compressed_json").isNotNull())
+    env = envelopes(spark, base, spread=True).filter(F.col("compressed_json").isNotNull())
     df = decompress_column(env.select("order_id", "extracted_at", "compressed_json"),
                            "compressed_json", out="inflated")
     ok = F.col("inflated").isNotNull()
@@ -72,7 +72,7 @@ def inflate_payloads(spark: SparkSession, base: str) -> DataFrame:
 def document_size_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per order month (envelope text): inflatable payloads, their compressed and inflated
     bytes, and the largest inflated document."""
-    env = envelopes(spark, base).select(F.substring("order_date", 1, 7).alias("month"),
+    env = envelopes(spark, base, spread=True).select(F.substring("order_date", 1, 7).alias("month"),
                                         "compressed_json")
     df = decompress_column(env, "compressed_json", out="inflated")
     df = (df.select("month", F.octet_length("compressed_json").alias("compressed"),
@@ -87,7 +87,7 @@ def document_size_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def decode_payload_text(spark: SparkSession, base: str) -> DataFrame:
     """Per inflatable payload: UTF-8 validity, decoded length in characters and MD5."""
-    env = envelopes(spark, base).select("order_id", "extracted_at", "compressed_json")
+    env = envelopes(spark, base, spread=True).select("order_id", "extracted_at", "compressed_json")
     df = decompress_column(env, "compressed_json", out="inflated")
     # Barrier: evaluate the UDF once, then filter on its result.
     df = df.select("order_id", "extracted_at",
@@ -136,7 +136,7 @@ def quarantine_reasons(env: DataFrame, engine: str = "arrow") -> DataFrame:
 
 def quarantine_bad_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Envelope rows whose payload cannot become a document, with the first reason."""
-    return quarantine_reasons(envelopes(spark, base)).select("order_id", "extracted_at", "reason")
+    return quarantine_reasons(envelopes(spark, base, spread=True)).select("order_id", "extracted_at", "reason")
 
 
 def dedupe_envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -178,7 +178,7 @@ def sql_decompress(spark: SparkSession, query: str, **views: DataFrame) -> DataF
 
 def payload_sql_method_counts(spark: SparkSession, base: str) -> DataFrame:
     """Documents and order value per payment method, via SQL with inline inflating."""
-    return sql_decompress(spark, PAYLOAD_SQL_METHOD_COUNTS, envelopes=envelopes(spark, base))
+    return sql_decompress(spark, PAYLOAD_SQL_METHOD_COUNTS, envelopes=envelopes(spark, base, spread=True))
 
 
 def envelope_document_mismatch(spark: SparkSession, base: str) -> DataFrame:

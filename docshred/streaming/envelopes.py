@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from docshred.functions.text import strict_timestamp, trim_white
-from docshred.operators.payload import decode_envelopes
+from docshred.operators.payload import decode_envelopes, spread_partitions
 from docshred.operators.shred import document_schema_for, prune_schema, shred
 from docshred.orders import ENVELOPE_SCHEMA, ORDER_DOCUMENT_SCHEMA, ORDER_TABLES
 
@@ -188,7 +188,7 @@ def shred_batch_writer(tables_dir: str, specs=ORDER_TABLES):
     schema = document_schema_for(list(specs), ORDER_DOCUMENT_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_envelopes(batch, schema).persist()
+        decoded = decode_envelopes(spread_partitions(batch), schema).persist()
         try:
             good = decoded.filter(F.col("payload_ok"))
             for spec in specs:

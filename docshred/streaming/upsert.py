@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshred.operators.payload import current_documents, decode_envelopes
+from docshred.operators.payload import current_documents, decode_envelopes, spread_partitions
 from docshred.operators.shred import ColumnSpec, TableSpec, shred
 from docshred.orders import ORDER_DOCUMENT_SCHEMA, ORDER_TABLES
 from docshred.session import fresh_path
@@ -69,7 +69,7 @@ class OrderVersionStore:
 
     def merge(self, envelopes: DataFrame) -> int:
         """Merge a batch of envelopes; return the number of orders whose version changed."""
-        decoded = decode_envelopes(envelopes, ORDER_DOCUMENT_SCHEMA)
+        decoded = decode_envelopes(spread_partitions(envelopes), ORDER_DOCUMENT_SCHEMA)
         candidates = current_documents(decoded).withColumn(KEY, F.col("order_id"))
         stored = self.table("versions").select(KEY, F.col("extracted_at").alias("_stored_at"))
         winners = (candidates.join(stored, KEY, "left")

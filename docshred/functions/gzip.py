@@ -1,8 +1,10 @@
 """GZIP codecs for binary columns.
 
-Spark has no GZIP function, so inflating and deflating run in Python on the executors, one
-Arrow batch at a time (``engine='arrow'``) or one row at a time (``engine='python'``).  The
-per-value work is zlib's C code; the Python layer only walks the members of a payload.
+Spark has no GZIP function.  Inflating runs in a Java UDF inside the executor JVMs
+(``engine='jvm'``, see :mod:`docshred.functions.jvm`), or in Python on the executors, one
+Arrow batch at a time (``engine='arrow'``) or one row at a time (``engine='python'``).
+``engine='auto'`` takes the JVM engine when the session can build it, else Arrow.  The
+per-value work is zlib's C code in every engine; all agree on every payload.
 """
 
 import gzip as _gzip
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 # pyspark and pyarrow, not this package, on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENGINES = ("arrow", "python")
+ENGINES = ("auto", "jvm", "arrow", "python")
 
 
 def inflate_gzip(data):
@@ -66,32 +68,46 @@ _inflate_python = F.udf(inflate_gzip, T.BinaryType())
 _gzip_python = F.udf(gzip_bytes, T.BinaryType())
 
 
-def inflate(col: Column | str, engine: str = "arrow") -> Column:
-    """Column expression: the inflated bytes of a GZIP column, null when null or damaged."""
+def resolve_engine(spark, engine: str) -> str:
+    """The concrete engine for ``engine``: ``'auto'`` becomes ``'jvm'`` when available."""
+    if engine not in ENGINES:
+        raise ValueError(f"unknown engine {engine!r}; expected one of {ENGINES}")
+    if engine == "auto":
+        from docshred.functions.jvm import jvm_available
+        return "jvm" if spark is not None and jvm_available(spark) else "arrow"
+    return engine
+
+
+def inflate(col: Column | str, engine: str = "auto", spark=None) -> Column:
+    """Column expression: the inflated bytes of a GZIP column, null when null or damaged.
+    The JVM engine (and ``'auto'``) needs the session, to register its function."""
+    engine = resolve_engine(spark, engine)
+    if engine == "jvm":
+        from docshred.functions.jvm import register_jvm_gunzip
+        return F.call_function(register_jvm_gunzip(spark), col if isinstance(col, Column) else F.col(col))
     if engine == "arrow":
         return _inflate_arrow(col)
-    if engine == "python":
-        return _inflate_python(col)
-    raise ValueError(f"unknown engine {engine!r}; expected one of {ENGINES}")
+    return _inflate_python(col)
 
 
 def deflate(col: Column | str, engine: str = "arrow") -> Column:
-    """Column expression: GZIP of a binary column, null for null."""
-    if engine == "arrow":
-        return _gzip_arrow(col)
+    """Column expression: GZIP of a binary column, null for null (``'arrow'`` or
+    ``'python'``)."""
     if engine == "python":
         return _gzip_python(col)
-    raise ValueError(f"unknown engine {engine!r}; expected one of {ENGINES}")
+    return _gzip_arrow(col)
 
 
 def register_sql_functions(spark, inflate_name: str = "gunzip", deflate_name: str = "gzip",
-                           engine: str = "arrow") -> None:
+                           engine: str = "auto") -> None:
     """Register the codecs under SQL names, so statements can inflate payloads inline."""
-    if engine == "arrow":
+    engine = resolve_engine(spark, engine)
+    if engine == "jvm":
+        from docshred.functions.jvm import CLASS_NAME, register_jvm_gunzip
+        register_jvm_gunzip(spark)
+        spark.udf.registerJavaFunction(inflate_name, CLASS_NAME, T.BinaryType())
+    elif engine == "arrow":
         spark.udf.register(inflate_name, _inflate_arrow)
-        spark.udf.register(deflate_name, _gzip_arrow)
-    elif engine == "python":
-        spark.udf.register(inflate_name, _inflate_python)
-        spark.udf.register(deflate_name, _gzip_python)
     else:
-        raise ValueError(f"unknown engine {engine!r}; expected one of {ENGINES}")
+        spark.udf.register(inflate_name, _inflate_python)
+    spark.udf.register(deflate_name, _gzip_python if engine == "python" else _gzip_arrow)

@@ -38,16 +38,19 @@ def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataF
 
 
 def decompress_column(df: DataFrame, col: str = "compressed_json", out: str = "inflated",
-                      engine: str = "arrow", on_error: str = "null") -> DataFrame:
+                      engine: str = "auto", on_error: str = "null") -> DataFrame:
     """Add ``out``, the inflated bytes of GZIP column ``col``.
 
     Null stays null.  A damaged payload gives null under ``on_error='null'`` and fails the
-    task under ``on_error='raise'``.  Concatenated members are joined.
+    task under ``on_error='raise'``.  Concatenated members are joined.  The inflate sits
+    behind a Generate, so filters on its result never evaluate it twice.
     """
     if on_error not in ("null", "raise"):
         raise ValueError("on_error must be 'null' or 'raise'")
-    inflated = gz.inflate(F.col(col), engine)
-    df = df.withColumn(out, inflated)
+    inflated = gz.inflate(F.col(col), engine, df.sparkSession)
+    if out in df.columns:
+        df = df.drop(out)
+    df = df.select("*", F.explode_outer(F.array(inflated)).alias(out))
     if on_error == "raise":
         df = df.withColumn(out, F.when(F.col(col).isNotNull() & F.col(out).isNull(),
                                        F.raise_error(F.lit(f"damaged GZIP payload in {col}"))
@@ -141,7 +144,7 @@ def parse_documents(df: DataFrame, schema: T.StructType, col: str = "text",
 
 
 def decode_envelopes(envelopes: DataFrame, schema: T.StructType, payload: str = "compressed_json",
-                     engine: str = "arrow", keep_text: bool = False,
+                     engine: str = "auto", keep_text: bool = False,
                      keys: bool = False) -> DataFrame:
     """Inflate, decode and parse the payload column of an envelope table.
 

@@ -36,7 +36,7 @@ QUARANTINE_TABLE = TableSpec("envelope_quarantine", (
 ))
 
 
-def stage_documents(spark: SparkSession, envelopes: DataFrame, engine: str = "arrow") -> DataFrame:
+def stage_documents(spark: SparkSession, envelopes: DataFrame, engine: str = "auto") -> DataFrame:
     """Decode every payload once and write the result to a staging table; return it read
     back.  Damaged rows keep their payload (for the quarantine), good rows drop it."""
     decoded = decode_envelopes(spread_partitions(envelopes), ORDER_DOCUMENT_SCHEMA, engine=engine)
@@ -58,7 +58,7 @@ def quarantine_rows(staged: DataFrame) -> DataFrame:
 
 def load_order_tables(spark: SparkSession, input_path: str, namespace: str | None = None,
                       provider: str = "parquet", location: str | None = None,
-                      engine: str = "arrow") -> DataFrame:
+                      engine: str = "auto") -> DataFrame:
     """Replace the order, client, order_items and payment tables (in that order) with the
     rows extracted from the envelopes at ``input_path``, quarantine null and damaged
     payloads, and return ``(table_name, row_count)`` per loaded table.  A rerun over the

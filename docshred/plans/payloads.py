@@ -76,7 +76,7 @@ def document_size_profile(spark: SparkSession, base: str) -> DataFrame:
                                         "compressed_json")
     df = decompress_column(env, "compressed_json", out="inflated")
     df = (df.select("month", F.octet_length("compressed_json").alias("compressed"),
-                    F.explode_outer(F.array(F.octet_length("inflated"))).alias("inflated"))
+                    F.octet_length("inflated").alias("inflated"))
             .filter(F.col("inflated").isNotNull()))
     return (df.groupBy("month")
             .agg(F.count(F.lit(1)).alias("documents"),
@@ -88,11 +88,7 @@ def document_size_profile(spark: SparkSession, base: str) -> DataFrame:
 def decode_payload_text(spark: SparkSession, base: str) -> DataFrame:
     """Per inflatable payload: UTF-8 validity, decoded length in characters and MD5."""
     env = envelopes(spark, base, spread=True).select("order_id", "extracted_at", "compressed_json")
-    df = decompress_column(env, "compressed_json", out="inflated")
-    # Barrier: evaluate the UDF once, then filter on its result.
-    df = df.select("order_id", "extracted_at",
-                   F.explode_outer(F.array("inflated")).alias("inflated")) \
-           .filter(F.col("inflated").isNotNull())
+    df = decompress_column(env, "compressed_json", out="inflated").filter(F.col("inflated").isNotNull())
     df = decode_text(df, "inflated", out="text")
     return df.select(
         "order_id", "extracted_at",
@@ -120,11 +116,10 @@ def parse_order_documents(spark: SparkSession, base: str) -> DataFrame:
         d.payment.installments.alias("installments"))
 
 
-def quarantine_reasons(env: DataFrame, engine: str = "arrow") -> DataFrame:
+def quarantine_reasons(env: DataFrame, engine: str = "auto") -> DataFrame:
     """Envelope rows whose payload cannot become a document, with all columns kept and a
     ``reason``: the first of null_payload, bad_gzip, bad_utf8, bad_json that applies."""
-    df = env.select("*", F.explode_outer(F.array(gz.inflate(F.col("compressed_json"), engine)))
-                    .alias("_inflated"))
+    df = decompress_column(env, "compressed_json", out="_inflated", engine=engine)
     raw = F.col("_inflated").cast("string")
     reason = (F.when(F.col("compressed_json").isNull(), F.lit("null_payload"))
               .when(F.col("_inflated").isNull(), F.lit("bad_gzip"))

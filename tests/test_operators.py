@@ -61,9 +61,11 @@ def test_engines_agree_and_decode_modes(spark):
     payloads = [None, b"", _gz(b""), _gz(b"ab") + _gz(b"cd"), b"zz", _gz(b"\xffA"), _gz("é".encode())]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, p binary")
     a = decompress_column(df, "p", out="a", engine="arrow")
-    b = decompress_column(a, "p", out="b", engine="python")
+    j = decompress_column(a, "p", out="j", engine="jvm")
+    b = decompress_column(j, "p", out="b", engine="python")
     rows = b.orderBy("i").collect()
-    assert [r.a for r in rows] == [r.b for r in rows] == [None, None, b"", b"abcd", None, b"\xffA", "é".encode()]
+    want = [None, None, b"", b"abcd", None, b"\xffA", "é".encode()]
+    assert [r.a for r in rows] == [r.b for r in rows] == [r.j for r in rows] == want
     texts = decode_text(decode_text(b, "a", "rep"), "a", "nul", on_error="null").orderBy("i").collect()
     assert texts[5].rep == "�A" and texts[5].nul is None and texts[6].rep == "é"
     with pytest.raises(Exception):
@@ -122,12 +124,14 @@ def test_golden_values(spark):
     assert client.birth_date == dt.date(1992, 2, 29) and client.first_name == "João Pedro"
 
 
-def test_parse_runs_once_per_row(spark):
-    docs = decode_envelopes(_envelopes(spark, [_variant()]), ORDER_DOCUMENT_SCHEMA)
-    items = shred(docs.filter(F.col("doc.order_price") > 0), ORDER_TABLES[2])
+@pytest.mark.parametrize("engine,marker", [("arrow", "ArrowEvalPython"), ("jvm", "docshred_gunzip(")])
+def test_parse_runs_once_per_row(spark, engine, marker):
+    docs = decode_envelopes(_envelopes(spark, [_variant()]), ORDER_DOCUMENT_SCHEMA, engine=engine)
+    items = shred(docs.filter(F.col("payload_ok") & (F.col("doc.order_price") > 0)), ORDER_TABLES[2])
     plan = items._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count(marker) == 1
     assert plan.count("from_json") == 1
+    assert items.count() == 2
 
 
 @pytest.mark.parametrize("total,weights,expected", [
@@ -200,3 +204,15 @@ def test_derive_email(spark):
     df = spark.createDataFrame(rows, "f string, l string")
     got = [r[0] for r in df.select(derive_email(F.col("f"), F.col("l"), F.lit("example.com"))).collect()]
     assert got == ["joao.conceicao@example.com", "ana.souza@example.com", None, None]
+
+
+def test_jvm_engine_payload_cases(spark):
+    doc = b'{"a": 1}'
+    broken = bytearray(_gz(doc))
+    broken[-8] ^= 0xFF  # wrong CRC
+    named = gzip.compress(doc)  # header with a modification time
+    cases = [None, b"", _gz(b""), _gz(b"ab") + _gz(b"cd"), b"not gzip", _gz(doc)[:-3], bytes(broken),
+             _gz(doc) + b"\x00\x00", _gz(doc) + b"junk", named, _gz(("x" * 900_000).encode())]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, p binary")
+    got = [r.x for r in decompress_column(df, "p", out="x", engine="jvm").orderBy("i").collect()]
+    assert got == [inflate_gzip(c) for c in cases]

@@ -15,13 +15,15 @@ def fold_accents(df: DataFrame, cols: list[str]) -> DataFrame:
     return df
 
 
-def derive_email(first: Column, last: Column, domain: Column, separator: str = ".") -> Column:
+def derive_email(first: Column, last: Column, domain: Column, separator: str | Column = ".") -> Column:
     """``first word of first`` + separator + ``last word of last`` + ``@`` + domain, with the
-    names folded and lower-cased; null when either name is null or has no word."""
+    names folded and lower-cased; null when either name is null or has no word.  The
+    separator is a string or a per-row column."""
     f = first_word(F.lower(fold_latin(first)))
     l = last_word(F.lower(fold_latin(last)))
     ok = first.isNotNull() & last.isNotNull() & (F.length(f) > 0) & (F.length(l) > 0)
-    return F.when(ok, F.concat(f, F.lit(separator), l, F.lit("@"), domain))
+    sep = separator if isinstance(separator, Column) else F.lit(separator)
+    return F.when(ok, F.concat(f, sep, l, F.lit("@"), domain))
 
 
 def preferred_domain(mail_domain: Column) -> Column:

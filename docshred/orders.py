@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 from docshred.operators.shred import ColumnSpec as C
-from docshred.operators.shred import TableSpec
+from docshred.operators.shred import TableSpec, shred
 
 MONEY = T.DecimalType(15, 2)
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -100,6 +100,26 @@ PAYMENT_TABLE = TableSpec("payment", (
 # Load order of the full refresh.
 ORDER_TABLES = (ORDER_TABLE, CLIENT_TABLE, ORDER_ITEMS_TABLE, PAYMENT_TABLE)
 
+
+def extract_orders(docs, doc_col: str = "doc"):
+    """Order rows: the document's id, its time parsed strictly, its price."""
+    return shred(docs, ORDER_TABLE, doc_col)
+
+
+def extract_clients(docs, doc_col: str = "doc"):
+    """Client rows, one per document, with the birth date parsed strictly."""
+    return shred(docs, CLIENT_TABLE, doc_col)
+
+
+def extract_items(docs, doc_col: str = "doc"):
+    """Item rows: an inner unnest of ``order_items`` carrying the order id."""
+    return shred(docs, ORDER_ITEMS_TABLE, doc_col)
+
+
+def extract_payments(docs, doc_col: str = "doc"):
+    """Payment rows: an outer unnest of ``payment.tranches`` repeating the payment fields."""
+    return shred(docs, PAYMENT_TABLE, doc_col)
+
 # Items with their array position, for rebuilding documents in order.
 ITEMS_WITH_POSITION = TableSpec("order_items_positioned", (
     C("order_id", "order_id", "bigint", source="envelope"),

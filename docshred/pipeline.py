@@ -48,6 +48,13 @@ def stage_documents(spark: SparkSession, envelopes: DataFrame, engine: str = "au
     return spark.read.parquet(path)
 
 
+def load_order_tables(spark: SparkSession, input_path: str, namespace: str | None = None,
+                      provider: str = "parquet", location: str | None = None,
+                      engine: str = "auto") -> DataFrame:
+    """The full refresh of the four order tables (see :func:`run_pipeline`)."""
+    return run_pipeline(spark, input_path, ORDER_TABLES, namespace, provider, location, engine)
+
+
 def quarantine_rows(staged: DataFrame) -> DataFrame:
     """Staged rows whose payload is null or does not inflate, with the reason."""
     reason = F.when(F.col("compressed_json").isNull(), F.lit("null_payload")).otherwise(F.lit("bad_gzip"))
@@ -56,18 +63,18 @@ def quarantine_rows(staged: DataFrame) -> DataFrame:
                     "extracted_at", reason.alias("reason")))
 
 
-def load_order_tables(spark: SparkSession, input_path: str, namespace: str | None = None,
-                      provider: str = "parquet", location: str | None = None,
-                      engine: str = "auto") -> DataFrame:
-    """Replace the order, client, order_items and payment tables (in that order) with the
-    rows extracted from the envelopes at ``input_path``, quarantine null and damaged
-    payloads, and return ``(table_name, row_count)`` per loaded table.  A rerun over the
-    same input leaves the same contents."""
+def run_pipeline(spark: SparkSession, input_path: str, specs=ORDER_TABLES,
+                 namespace: str | None = None, provider: str = "parquet",
+                 location: str | None = None, engine: str = "auto") -> DataFrame:
+    """Replace the tables of ``specs`` (by default order, client, order_items and payment,
+    loaded in that order) with the rows extracted from the envelopes at ``input_path``,
+    quarantine null and damaged payloads, and return ``(table_name, row_count)`` per
+    loaded table.  A rerun over the same input leaves the same contents."""
     staged = stage_documents(spark, scan_envelopes(spark, input_path), engine)
-    recreate_tables(spark, [*ORDER_TABLES, QUARANTINE_TABLE], namespace, provider, location)
+    recreate_tables(spark, [*specs, QUARANTINE_TABLE], namespace, provider, location)
     docs = staged.filter(F.col("payload_ok"))
     names = []
-    for spec in ORDER_TABLES:
+    for spec in specs:
         table = qualified(spec.name, namespace)
         try:
             replace_table(spark, shred(docs, spec), table)
@@ -87,7 +94,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--location", default=None, help="root folder for the table files")
     args = parser.parse_args(argv)
     spark = build_session("docshred-load")
-    load_order_tables(spark, args.input_path, args.namespace, args.provider, args.location).show()
+    run_pipeline(spark, args.input_path, ORDER_TABLES, args.namespace, args.provider,
+                 args.location).show()
 
 
 if __name__ == "__main__":

@@ -1,5 +1,5 @@
-"""Column expressions for text: strict date parsing, decimals read from JSON text, Latin
-accent folding, words and Unicode normalization.  All but :func:`nfc` are JVM built-ins."""
+"""Column expressions for text: strict date parsing, Latin accent folding, words and
+Unicode normalization.  All but :func:`nfc` are JVM built-ins."""
 
 import re
 import unicodedata
@@ -17,9 +17,6 @@ from pyspark.sql import types as T
 # pyspark and pyarrow, not this package, on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A decimal as JSON writes a number, which is also what a plain decimal string looks like.
-_JSON_NUMBER = r"^-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-
 _FIELD_WIDTH = {"y": r"\d", "M": r"\d", "d": r"\d", "H": r"\d", "m": r"\d", "s": r"\d"}
 
 
@@ -54,13 +51,6 @@ def strict_date(col: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     return F.when(c.rlike(format_regex(fmt)), F.to_date(F.try_to_timestamp(c, F.lit(fmt))))
 
 
-def json_decimal(col: Column | str, precision: int = 15, scale: int = 2) -> Column:
-    """A decimal from the text of a JSON value: numbers and plain decimal strings are read
-    and rounded half up to ``scale``; other text, and values that overflow, give null."""
-    c = _c(col)
-    return F.when(c.rlike(_JSON_NUMBER), c.try_cast(T.DecimalType(precision, scale)))
-
-
 # --- Latin accent folding ---------------------------------------------------------------
 
 # Letters that canonical decomposition does not split, folded by name as the fold promises:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshred.functions import gzip as gz
-from docshred.functions.text import json_decimal
 
 CORRUPT_FIELD = "_corrupt_record"
 DECODE_MODES = ("replace", "null", "raise")
@@ -77,47 +76,11 @@ def decode_text(df: DataFrame, col: str = "inflated", out: str = "text",
     return df.withColumn(out, text)
 
 
-def parse_type(dt: T.DataType) -> T.DataType:
-    """The type the JSON parser reads: decimals are read as their JSON text, so that the
-    rule for decimals in strings can be applied afterwards (see :func:`json_decimal`)."""
-    if isinstance(dt, T.DecimalType):
-        return T.StringType()
-    if isinstance(dt, T.StructType):
-        return T.StructType([T.StructField(f.name, parse_type(f.dataType), True)
-                             for f in dt.fields])
-    if isinstance(dt, T.ArrayType):
-        return T.ArrayType(parse_type(dt.elementType), True)
-    if isinstance(dt, T.MapType):
-        return T.MapType(dt.keyType, parse_type(dt.valueType), True)
-    return dt
-
-
-def _has_decimal(dt: T.DataType) -> bool:
-    if isinstance(dt, T.DecimalType):
-        return True
-    if isinstance(dt, T.StructType):
-        return any(_has_decimal(f.dataType) for f in dt.fields)
-    if isinstance(dt, T.ArrayType):
-        return _has_decimal(dt.elementType)
-    if isinstance(dt, T.MapType):
-        return _has_decimal(dt.valueType)
-    return False
-
-
-def _restore(c: Column, dt: T.DataType) -> Column:
-    """Turn a value read with :func:`parse_type` back into ``dt``."""
-    if not _has_decimal(dt):
-        return c
-    if isinstance(dt, T.DecimalType):
-        return json_decimal(c, dt.precision, dt.scale)
-    if isinstance(dt, T.StructType):
-        return F.when(c.isNotNull(), F.struct(*[_restore(c.getField(f.name), f.dataType)
-                                               .alias(f.name) for f in dt.fields]))
-    if isinstance(dt, T.ArrayType):
-        return F.transform(c, lambda x: _restore(x, dt.elementType))
-    if isinstance(dt, T.MapType):
-        return F.transform_values(c, lambda _k, v: _restore(v, dt.valueType))
-    return c
+# Locale for decimals written as JSON strings: "." marks the decimals and "," is not a
+# grouping mark, and the whole string must be a number.  So "12.50" reads as 12.50 while
+# "12,50", " 12.5" or "+1" are not numbers (with the default locale Spark drops commas
+# and would read "12,50" as 1250).  JSON number tokens are read exactly either way.
+DECIMAL_LOCALE = "de-CH"
 
 
 def parse_documents(df: DataFrame, schema: T.StructType, col: str = "text",
@@ -127,19 +90,20 @@ def parse_documents(df: DataFrame, schema: T.StructType, col: str = "text",
 
     Keys match exactly; unknown keys are ignored; a field that is missing, of another JSON
     type or out of range is null while its siblings survive.  Decimal fields accept JSON
-    numbers and plain decimal strings, rounded half up.  Text that is not a JSON object gives
-    a null document.  Pass a narrower schema to parse only the fields a job needs.
+    numbers and plain decimal strings, rounded half up (see :data:`DECIMAL_LOCALE`).  Text
+    that is not a JSON object gives a null document.  Pass a narrower schema to parse only
+    the fields a job needs.
     """
-    pschema = T.StructType(parse_type(schema).fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    parsed = F.from_json(F.col(col), pschema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    pschema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    parsed = F.from_json(F.col(col), pschema, {"columnNameOfCorruptRecord": CORRUPT_FIELD,
+                                               "locale": DECIMAL_LOCALE})
     raw = "_parsed_raw"
     df = df.select("*", F.explode_outer(F.array(parsed)).alias(raw))
     r = F.col(raw)
     is_object = (F.when(r.isNull(), F.lit(False))
                  .when(r.getField(CORRUPT_FIELD).isNull(), F.lit(True))
                  .otherwise(F.json_object_keys(F.col(col)).isNotNull()))
-    doc = F.when(F.col(flag), _restore(F.struct(*[r.getField(f.name).alias(f.name)
-                                                   for f in schema.fields]), schema))
+    doc = F.when(F.col(flag), F.struct(*[r.getField(f.name).alias(f.name) for f in schema.fields]))
     return df.withColumn(flag, is_object).withColumn(out, doc).drop(raw)
 
 

@@ -140,14 +140,15 @@ def dedupe_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Documents and order value per payment method, with payloads inflated inside the statement.
-# `gunzip` is the registered GZIP function; the LATERAL VIEW evaluates it once per row.
+# `gunzip` is the registered GZIP function; the LATERAL VIEW evaluates it once per row.  The
+# locale makes decimal strings read only when they are plain numbers ("12,50" is not).
 PAYLOAD_SQL_METHOD_COUNTS = """
 SELECT doc.payment.method AS method,
        count(*) AS documents,
-       CAST(sum(CASE WHEN doc.order_price RLIKE '^-?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'
-                     THEN try_cast(doc.order_price AS DECIMAL(15,2)) END) AS DECIMAL(25,2)) AS order_value
+       CAST(sum(doc.order_price) AS DECIMAL(25,2)) AS order_value
 FROM (
-  SELECT from_json(text, 'order_price STRING, payment STRUCT<method: STRING>') AS doc, text
+  SELECT from_json(text, 'order_price DECIMAL(15,2), payment STRUCT<method: STRING>',
+                   map('locale', 'de-CH')) AS doc, text
   FROM (
     SELECT make_valid_utf8(CAST(inflated AS STRING)) AS text
     FROM {envelopes}

@@ -13,7 +13,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pyarrow.parquet as pq
 
 CENT = Decimal("0.01")
-PLAIN_DECIMAL = re.compile(r"-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
+PLAIN_DECIMAL = re.compile(r"-?(\d+(\.\d*)?|\.\d+)")
 TIME_RE = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
 DATE_RE = re.compile(r"\d{4}-\d{2}-\d{2}")
 

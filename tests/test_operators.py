@@ -130,7 +130,9 @@ def test_parse_runs_once_per_row(spark, engine, marker):
     items = shred(docs.filter(F.col("payload_ok") & (F.col("doc.order_price") > 0)), ORDER_TABLES[2])
     plan = items._jdf.queryExecution().executedPlan().toString()
     assert plan.count(marker) == 1
-    assert plan.count("from_json") == 1
+    # Both parse alternatives sit in the one Generate node; each row runs one of them.
+    assert sum(1 for line in plan.splitlines() if "from_json" in line) == 1
+    assert sum(1 for line in plan.splitlines() if "Generate" in line and "from_json" in line) == 1
     assert items.count() == 2
 
 

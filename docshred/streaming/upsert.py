@@ -1,20 +1,22 @@
 """Keeping only the newest decodable version of each order across the order tables.
 
-Tables live as Parquet folders partitioned by ``bucket = pmod(xxhash64(order_id), n)``
-of the envelope's order id, and a ``versions`` table holds each order's current
-``extracted_at``.  A merge:
+The store is one table of current documents, ``(envelope_order_id, extracted_at, doc)``,
+kept as Parquet partitioned by ``bucket = pmod(xxhash64(envelope_order_id), n)``.  The
+order, client, order_items and payment tables are views that shred it by their specs, so
+an order's rows in all four are replaced together, as a unit, when its document is.
+
+A merge:
 
 1. decodes the batch and keeps, per order id, its newest version that parses to an object;
-2. keeps the candidates newer than the stored version (a join with ``versions``), and
-   stages them once;
-3. rewrites only the buckets those winners fall in: old rows of the winning orders are
-   dropped (anti-join) and the winners' rows added, written with dynamic partition
-   overwrite, so untouched buckets are never read or written;
-4. updates ``versions`` last.
-
-A merge that stops midway left ``versions`` unchanged, so running it again picks the same
-winners and rewrites the same rows.  Merging a batch twice, or batches in any order, ends
-in the same state, since a version replaces another only when it is newer.
+2. keeps the candidates newer than the stored version (a join with the stored keys), and
+   stages them once in the checkpoint folder;
+3. rewrites only the buckets the winners fall in: stored documents of the winning orders
+   are dropped (anti-join) and the winners added, written with dynamic partition
+   overwrite, so untouched buckets are never read or written.
+
+Merging a batch twice, or batches in any order, ends in the same state, since a version
+replaces another only when it is newer; a merge that stopped midway is repaired by running
+it again.
 """
 
 from __future__ import annotations
@@ -30,85 +32,78 @@ from docshred.session import fresh_path
 from docshred.streaming.incremental import _exists
 
 KEY = "envelope_order_id"
+DOCUMENTS = "documents"
 
 
 def _keyed(spec: TableSpec) -> TableSpec:
     """The spec with the envelope's order id as its first column."""
-    return TableSpec(spec.name, (ColumnSpec("order_id", KEY, "bigint", source="envelope"),
+    return TableSpec(spec.name, (ColumnSpec(KEY, KEY, "bigint", source="envelope"),
                                  *spec.columns), spec.unnest, spec.outer, spec.properties)
 
 
 class OrderVersionStore:
-    """The four order tables under ``root``, holding each order's newest version."""
+    """Current order documents under ``root``, with the order tables as views."""
+
+    SCHEMA = T.StructType([T.StructField(KEY, T.LongType()),
+                           T.StructField("extracted_at", T.TimestampType()),
+                           T.StructField("doc", ORDER_DOCUMENT_SCHEMA),
+                           T.StructField("bucket", T.IntegerType())])
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64, specs=ORDER_TABLES):
         self.spark = spark
-        self.root = root
+        self.path = f"{root}/{DOCUMENTS}"
         self.buckets = buckets
-        self.specs = [_keyed(s) for s in specs]
+        self.specs = {s.name: _keyed(s) for s in specs}
 
-    def _bucket(self, col: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _schema(self, name: str) -> T.StructType:
-        if name == "versions":
-            fields = [T.StructField(KEY, T.LongType()), T.StructField("extracted_at", T.TimestampType())]
-        else:
-            fields = next(s for s in self.specs if s.name == name).schema.fields
-        return T.StructType(fields + [T.StructField("bucket", T.IntegerType())])
+    def documents(self) -> DataFrame:
+        """The stored current documents, one row per envelope order id."""
+        if not _exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
 
     def table(self, name: str) -> DataFrame:
-        """A stored table (``versions`` or a spec name), with its ``bucket`` column."""
-        schema = self._schema(name)
-        if not _exists(self.spark, self._path(name)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        """An order table (a spec name) over the current documents, keyed by
+        ``envelope_order_id``."""
+        return shred(self.documents(), self.specs[name])
 
     def merge(self, envelopes: DataFrame) -> int:
         """Merge a batch of envelopes; return the number of orders whose version changed."""
         decoded = decode_envelopes(spread_partitions(envelopes), ORDER_DOCUMENT_SCHEMA)
-        candidates = current_documents(decoded).withColumn(KEY, F.col("order_id"))
-        stored = self.table("versions").select(KEY, F.col("extracted_at").alias("_stored_at"))
+        candidates = (current_documents(decoded)
+                      .select(F.col("order_id").alias(KEY), "extracted_at", "doc"))
+        stored = self.documents().select(KEY, F.col("extracted_at").alias("_stored_at"))
         winners = (candidates.join(stored, KEY, "left")
                    .filter(F.col("_stored_at").isNull() | (F.col("extracted_at") > F.col("_stored_at")))
-                   .drop("_stored_at").withColumn("bucket", self._bucket(KEY)))
+                   .drop("_stored_at")
+                   .withColumn("bucket", F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")))
         stage = fresh_path(self.spark, "merge_winners")
         winners.write.parquet(stage)
-        winners = self.spark.read.parquet(stage)
+        winners = self.spark.read.schema(self.SCHEMA).parquet(stage)
         touched = [r.bucket for r in winners.select("bucket").distinct().collect()]
         if not touched:
             return 0
-        ids = winners.select(KEY, "bucket")
-        for spec in self.specs:
-            self._rewrite(spec.name, touched, ids, shred(winners, spec).withColumn("bucket", self._bucket(KEY)))
-        self._rewrite("versions", touched, ids, winners.select(KEY, "extracted_at", "bucket"))
+        if not _exists(self.spark, self.path):
+            winners.write.partitionBy("bucket").parquet(self.path)
+        else:
+            old = self.documents().filter(F.col("bucket").isin(touched))
+            merged = old.join(winners.select(KEY), KEY, "left_anti").unionByName(winners)
+            rewrite = fresh_path(self.spark, "merge_buckets")
+            merged.write.partitionBy("bucket").parquet(rewrite)
+            (self.spark.read.schema(self.SCHEMA).parquet(rewrite).write
+             .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+             .partitionBy("bucket").parquet(self.path))
         return winners.count()
 
-    def _rewrite(self, name: str, touched: list[int], ids: DataFrame, new_rows: DataFrame) -> None:
-        if not _exists(self.spark, self._path(name)):
-            # First load: nothing to merge with, write the rows straight into place.
-            new_rows.select(*self._schema(name).fieldNames()).write.partitionBy("bucket") \
-                .parquet(self._path(name))
-            return
-        old = self.table(name).filter(F.col("bucket").isin(touched))
-        kept = old.join(ids, [KEY, "bucket"], "left_anti")
-        merged = kept.unionByName(new_rows.select(*old.columns))
-        stage = fresh_path(self.spark, f"merge_{name}")
-        merged.write.partitionBy("bucket").parquet(stage)
-        (self.spark.read.schema(self._schema(name)).parquet(stage).write
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("bucket").parquet(self._path(name)))
-
     def current_versions(self) -> DataFrame:
-        """Per stored order: its version time, the order row and its number of item rows."""
-        versions = self.table("versions").select(F.col(KEY).alias("order_id"), "extracted_at")
-        order = self.table("order").select(F.col(KEY).alias("order_id"), F.col("order_id").alias("doc_order_id"),
-                                           "order_date", "order_price")
-        items = (self.table("order_items").groupBy(F.col(KEY).alias("order_id"))
-                 .agg(F.count(F.lit(1)).cast("int").alias("item_rows")))
-        return (versions.join(order, "order_id", "left").join(items, "order_id", "left")
-                .select("order_id", "extracted_at", "doc_order_id", "order_date", "order_price",
-                        F.coalesce("item_rows", F.lit(0)).alias("item_rows")))
+        """Per stored order: its version time, its order row and its number of item rows."""
+        docs = self.documents()
+        items = F.col("doc.order_items")
+        return shred(docs.withColumn("item_rows", F.when(items.isNotNull(), F.size(items))
+                                     .otherwise(0).cast("int")),
+                     TableSpec("current_versions", (
+                         ColumnSpec(KEY, "order_id", "bigint", source="envelope"),
+                         ColumnSpec("extracted_at", "extracted_at", "timestamp", source="envelope"),
+                         *[ColumnSpec(c.path, "doc_order_id" if c.name == "order_id" else c.name,
+                                      c.type, c.source, c.format)
+                           for c in self.specs["order"].columns[1:]],
+                         ColumnSpec("item_rows", "item_rows", "int", source="envelope"))))

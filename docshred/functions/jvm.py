@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 FUNCTION_NAME = "docshred_gunzip"
 CLASS_NAME = "docshred.GunzipUdf"
 _SOURCE = os.path.join(os.path.dirname(os.path.abspath(__file__)), "java", "GunzipUdf.java")
-_registered: set[str] = set()
+_jars: dict[str, str] = {}
 
 
 def _spark_jars() -> str | None:
@@ -45,13 +45,16 @@ def build_jar(out_dir: str) -> str:
 
 
 def register_jvm_gunzip(spark: SparkSession) -> str:
-    """Make ``docshred_gunzip(binary)`` callable in this session; returns its name."""
+    """Make ``docshred_gunzip(binary)`` callable in this session (and sessions cloned from
+    it, such as a streaming query's); returns its name.  The jar is built once per
+    application."""
+    if spark.catalog.functionExists(FUNCTION_NAME):
+        return FUNCTION_NAME
     key = spark.sparkContext.applicationId
-    if key not in _registered:
-        jar = build_jar(tempfile.mkdtemp(prefix="gunzip-jar-"))
-        spark.sql(f"ADD JAR '{jar}'")
-        spark.udf.registerJavaFunction(FUNCTION_NAME, CLASS_NAME, T.BinaryType())
-        _registered.add(key)
+    if key not in _jars:
+        _jars[key] = build_jar(tempfile.mkdtemp(prefix="gunzip-jar-"))
+        spark.sql(f"ADD JAR '{_jars[key]}'")
+    spark.udf.registerJavaFunction(FUNCTION_NAME, CLASS_NAME, T.BinaryType())
     return FUNCTION_NAME
 
 

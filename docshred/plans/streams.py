@@ -50,22 +50,31 @@ def stream_hourly_order_counts(spark: SparkSession, base: str, work: str | None
     return latest.select("hour", F.col("s.envelopes").alias("envelopes"), F.col("s.value").alias("value"))
 
 
+def _update_sink(df: DataFrame, work: str) -> DataFrame:
+    """Run a per-order aggregation stream in update mode into per-batch folders and return
+    the newest row per order."""
+    q = (df.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
+         .foreachBatch(st.keyed_batch_writer(f"{work}/out")).trigger(availableNow=True).start())
+    st.run_to_completion(q)
+    return st.latest_per_key(df.sparkSession.read.parquet(f"{work}/out"))
+
+
 def stream_dedupe_envelopes(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Each order's first extraction, emitted once."""
+    """Each order's first extraction, once per order; later envelopes of the order are
+    absorbed by the per-order state, also across restarts."""
     work = work or fresh_path(spark, "first_extractions")
     stream = st.read_envelope_stream(spark, table_path(base, ENVELOPES))
-    _file_sink(st.first_extractions(stream), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    out = _update_sink(st.first_extractions(stream), work)
+    return out.select("order_id", "first_extracted_at", "order_date", "order_price", "client_id")
 
 
 def stream_running_revenue_by_method(spark: SparkSession, base: str,
                                      work: str | None = None) -> DataFrame:
-    """Orders and revenue per payment method over current documents, kept correct as
-    re-extractions replace earlier versions."""
-    work = work or fresh_path(spark, "revenue_deltas")
+    """Orders and revenue per payment method over current documents: per-order state holds
+    each order's current version, so a re-extraction replaces its earlier contribution."""
+    work = work or fresh_path(spark, "current_versions")
     stream = st.read_envelope_stream(spark, table_path(base, ENVELOPES))
-    _file_sink(st.revenue_deltas(stream), f"{work}/out", f"{work}/checkpoint")
-    return st.totals_from_deltas(spark.read.parquet(f"{work}/out"))
+    return st.totals_by_method(_update_sink(st.current_versions(stream), work))
 
 
 def stream_envelopes_to_tables(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

@@ -8,23 +8,15 @@ batch replayed after a failure replaces its own earlier output instead of adding
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from docshred.functions.text import strict_timestamp, trim_white
 from docshred.operators.payload import decode_envelopes, spread_partitions
 from docshred.operators.shred import document_schema_for, prune_schema, shred
 from docshred.orders import ENVELOPE_SCHEMA, ORDER_DOCUMENT_SCHEMA, ORDER_TABLES
 
-# The stateful functions below run in Python workers; ship them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DAY_SECONDS = 86400
 
 
@@ -90,93 +82,58 @@ def hourly_order_counts(stream: DataFrame, lateness_seconds: int = DAY_SECONDS,
             .select(F.col("window.start").alias("hour"), "envelopes", "value"))
 
 
-# --- first extraction per order ----------------------------------------------------------
+# --- per-order state ---------------------------------------------------------------------
 
-FIRST_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("first_extracted_at", T.TimestampType()),
-    T.StructField("order_date", T.StringType()), T.StructField("order_price", T.DoubleType()),
-    T.StructField("client_id", T.LongType())])
-SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+def first_extractions(stream: DataFrame) -> DataFrame:
+    """Per order id, its earliest extraction, kept in the streaming state store.
 
+    In update mode each micro-batch emits the orders it touched with their earliest row so
+    far; the state lives in the checkpoint, so a restart keeps it.  Read the emitted rows
+    with :func:`latest_per_key` to get one row per order.
+    """
+    row = F.struct(F.col("extracted_at").alias("first_extracted_at"), "order_date", "order_price",
+                   "client_id")
+    return (stream.groupBy("order_id").agg(F.min_by(row, "extracted_at").alias("v"))
+            .select("order_id", "v.*"))
 
-def _first_of_key(key, frames, state):
-    best = None
-    for pdf in frames:
-        if state.exists:
-            continue
-        i = int(pdf["extracted_at"].values.argmin())
-        if best is None or pdf["extracted_at"].iat[i] < best["extracted_at"].iat[0]:
-            best = pdf.iloc[i:i + 1]
-    if best is None:
-        return
-    state.update((True,))
-    yield best.rename(columns={"extracted_at": "first_extracted_at"})[
-        ["order_id", "first_extracted_at", "order_date", "order_price", "client_id"]]
 
+def current_versions(stream: DataFrame) -> DataFrame:
+    """Per order id, its newest decodable version (method trimmed and lower-cased, price),
+    kept in the streaming state store; a re-extraction replaces the order's earlier version.
 
-def first_extractions(stream: DataFrame) -> DataFrame:
-    """Each order's earliest extraction, emitted once; later envelopes of an order are
-    dropped, also after a restart, because the per-order flag lives in the checkpoint."""
-    cols = stream.select("order_id", "extracted_at", "order_date", "order_price", "client_id")
-    return cols.groupBy("order_id").applyInPandasWithState(
-        _first_of_key, FIRST_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-# --- retracting totals per method ----------------------------------------------------------
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("method", T.StringType()), T.StructField("d_orders", T.LongType()),
-    T.StructField("d_priced", T.LongType()), T.StructField("d_cents", T.LongType())])
-VERSION_SCHEMA = T.StructType([
-    T.StructField("version_us", T.LongType()), T.StructField("method", T.StringType()),
-    T.StructField("priced", T.LongType()), T.StructField("cents", T.LongType())])
-
-
-def _replace_version(key, frames, state):
-    best = None
-    for pdf in frames:
-        i = int(pdf["version_us"].values.argmax())
-        if best is None or pdf["version_us"].iat[i] > best[0]:
-            best = (int(pdf["version_us"].iat[i]), pdf["method"].iat[i], pdf["cents"].iat[i])
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= best[0]:
-        return
-    method = None if pd.isna(best[1]) else best[1]
-    priced = 0 if pd.isna(best[2]) else 1
-    cents = 0 if pd.isna(best[2]) else int(best[2])
-    rows = [(method, 1, priced, cents)]
-    if old is not None:
-        rows.append((old[1], -1, -int(old[2]), -int(old[3])))
-    state.update((best[0], method, priced, cents))
-    yield pd.DataFrame(rows, columns=["method", "d_orders", "d_priced", "d_cents"])
-
-
-def revenue_deltas(stream: DataFrame) -> DataFrame:
-    """Changes to per-method order counts and revenue: +1 for an order's newest decodable
-    version, and -1 for the version it replaces, so summing all changes gives totals over
-    current documents only."""
+    Emitted in update mode like :func:`first_extractions`; totals over the latest row per
+    order (:func:`totals_by_method`) count each order once, in its current version.
+    """
     schema = prune_schema(ORDER_DOCUMENT_SCHEMA, ["order_price", "payment.method"])
     docs = decode_envelopes(stream, schema).filter(F.col("is_object"))
-    rows = docs.select(
-        "order_id",
-        (F.unix_micros("extracted_at")).alias("version_us"),
-        F.lower(trim_white(F.col("doc.payment.method"))).alias("method"),
-        (F.col("doc.order_price") * 100).cast("bigint").alias("cents"))
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _replace_version, DELTA_SCHEMA, VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def totals_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Current totals per method from the accumulated changes."""
-    out = (deltas.groupBy("method")
-           .agg(F.sum("d_orders").alias("orders"), F.sum("d_priced").alias("priced"),
-                F.sum("d_cents").alias("cents")))
-    return (out.filter(F.col("orders") > 0)
-            .select("method", F.col("orders").cast("bigint").alias("orders"),
-                    F.when(F.col("priced") > 0, (F.col("cents").cast("decimal(25,0)") / 100))
-                     .cast("decimal(25,2)").alias("revenue")))
+    row = F.struct(F.col("extracted_at").alias("version"),
+                   F.lower(trim_white(F.col("doc.payment.method"))).alias("method"),
+                   F.col("doc.order_price").alias("order_price"))
+    return (docs.groupBy("order_id").agg(F.max_by(row, "extracted_at").alias("v"))
+            .select("order_id", "v.*"))
+
+
+def keyed_batch_writer(out_dir: str):
+    """A ``foreachBatch`` function writing each micro-batch's updated keys under
+    ``<out_dir>/batch_id=<id>``, overwriting, so a replayed batch is written once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+    return write
+
+
+def latest_per_key(updates: DataFrame, key: str = "order_id") -> DataFrame:
+    """Each key's row from the last micro-batch that emitted it: the state's current value
+    (a key is emitted at most once per batch)."""
+    cols = [c for c in updates.columns if c not in (key, "batch_id")]
+    best = F.max_by(F.struct(*cols), F.col("batch_id"))
+    return updates.groupBy(key).agg(best.alias("v")).select(key, "v.*")
+
+
+def totals_by_method(current: DataFrame) -> DataFrame:
+    """Orders and revenue per method over one current version per order."""
+    return (current.groupBy("method")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("order_price").cast("decimal(25,2)").alias("revenue")))
 
 
 # --- shredding into tables ---------------------------------------------------------------

@@ -14,7 +14,7 @@ from docshred.plans.payloads import extract_payment_table
 from docshred.session import fresh_path, work_dir
 from docshred.sources.envelopes import copy_envelope_folder as _copy
 from docshred.sources.envelopes import table_path
-from docshred.sources.tables import append_table, create_table, qualified
+from docshred.sources.tables import append_table, create_table
 
 NAMESPACE = "docshred_orders"
 

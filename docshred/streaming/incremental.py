@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from docshred.orders import ORDER_TABLES
 from docshred.sources.envelopes import scan_envelopes
-from docshred.streaming.envelopes import read_batched_table, shred_batch_writer
+from docshred.streaming.envelopes import shred_batch_writer
 
 COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                               T.StructField("upper", T.TimestampType())])
@@ -102,5 +102,3 @@ def cut_points(env: DataFrame, batches: int) -> list[dt.datetime]:
     cuts = sorted({int(s) for s in secs})
     return [dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=c) for c in cuts]
 
-
-__all__ = ["IncrementalLoader", "cut_points", "read_batched_table"]

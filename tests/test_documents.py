@@ -3,7 +3,6 @@ statements of the same rules over Python's gzip and json."""
 
 import datetime as dt
 import hashlib
-import math
 from collections import Counter, defaultdict
 from decimal import Decimal
 

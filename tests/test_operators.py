@@ -5,12 +5,10 @@ import datetime as dt
 import gzip
 import json
 import unicodedata
-import zlib
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docshred.functions.gzip import inflate_gzip
 from docshred.functions.text import fold_latin

@@ -17,6 +17,8 @@ from docshred.sources.envelopes import table_path
 from docshred.sources.tables import append_table, create_table
 
 NAMESPACE = "docshred_orders"
+# Appends go to their own namespace so they never touch the loaded order tables.
+APPEND_NAMESPACE = "docshred_appends"
 
 
 def load_order_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -29,8 +31,8 @@ def append_rows_by_position(spark: SparkSession, base: str) -> DataFrame:
     """Create an empty payment table, append the extracted payment rows twice by column
     position, and return the table's contents."""
     location = fresh_path(spark, "append_tables")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{NAMESPACE}`")
-    table = create_table(spark, PAYMENT_TABLE, NAMESPACE, location=location, replace=True)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{APPEND_NAMESPACE}`")
+    table = create_table(spark, PAYMENT_TABLE, APPEND_NAMESPACE, location=location, replace=True)
     rows = extract_payment_table(spark, base)
     append_table(spark, rows, table)
     append_table(spark, rows, table)

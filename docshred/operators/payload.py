@@ -30,8 +30,12 @@ def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataF
     without a shuffle.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan's own splits
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 

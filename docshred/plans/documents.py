@@ -350,3 +350,26 @@ def sample_orders_by_method(spark: SparkSession, base: str, fraction: float = 0.
     return (docs.filter(u < fraction)
             .select("order_id", _method(F.col("doc.payment.method")).alias("method"),
                     F.col("doc.order_price").alias("order_price")))
+
+
+CLIENT_FIELDS = ("first_name", "last_name", "cpf", "rg", "email", "birth_date")
+
+
+def client_document_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Client ids whose identity fields differ between their current documents: per client,
+    the number of documents, the number of distinct non-null values of each field as
+    written, and the fields that take more than one value.
+
+    Distinct counts are aggregated per (client, field value) first, so a client with a
+    large share of documents is spread over many tasks before its counts are combined.
+    """
+    docs = current(spark, base, ["client"])
+    c = F.col("doc.client")
+    df = docs.filter(c.id.isNotNull()).select(c.id.alias("client_id"), *[c.getField(f).alias(f) for f in CLIENT_FIELDS])
+    counts = df.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("documents"),
+        *[F.count_distinct(f).alias(f"{f}_values") for f in CLIENT_FIELDS])
+    conflicting = F.filter(F.array(*[F.when(F.col(f"{f}_values") > 1, F.lit(f)) for f in CLIENT_FIELDS]),
+                           lambda x: x.isNotNull())
+    return (counts.withColumn("conflicting_fields", conflicting)
+            .filter(F.size("conflicting_fields") > 0))

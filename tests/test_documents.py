@@ -360,3 +360,26 @@ def test_mismatch_positions_and_sql_counts(spark, request, envs, folder):
     _check(spark, payloads.extract_items_with_position(spark, base), pos)
     _check(spark, payloads.payload_sql_method_counts(spark, base),
            [(k, len(v), _sum(v)) for k, v in methods.items()])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_client_document_conflicts(spark, request, envs, folder):
+    base = request.getfixturevalue(folder)
+    values, docs = defaultdict(lambda: defaultdict(set)), Counter()
+    for e in _current(envs, base):
+        c = brute.get(e["doc"], "client")
+        cid = brute.as_int(brute.get(c, "id"))
+        if cid is None:
+            continue
+        docs[cid] += 1
+        for f in documents.CLIENT_FIELDS:
+            v = brute.as_str(brute.get(c, f))
+            if v is not None:
+                values[cid][f].add(v)
+    rows = []
+    for cid, n in docs.items():
+        counts = [len(values[cid][f]) for f in documents.CLIENT_FIELDS]
+        bad = [f for f, k in zip(documents.CLIENT_FIELDS, counts) if k > 1]
+        if bad:
+            rows.append((cid, n, *counts, bad))
+    _check(spark, documents.client_document_conflicts(spark, base), rows)

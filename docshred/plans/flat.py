@@ -327,7 +327,7 @@ FROM o LEFT JOIN p ON o.order_id = p.order_id
 
 LINE_REVENUE_BY_ITEM_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_lines)
-SELECT item_id, count(*) AS lines, sum(quantity) AS units,
+SELECT item_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(round(CAST(list_price AS DECIMAL(30,6)) * quantity, 2)) AS DECIMAL(25,2)) AS list_revenue,
        count(DISTINCT order_id) AS orders
 FROM l GROUP BY item_id

@@ -97,12 +97,13 @@ _EVENT = (r"CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{
 _DELAY = f"CAST(floor(epoch(extracted_at)) AS BIGINT) - CAST(epoch({_EVENT}) AS BIGINT)"
 
 STREAM_LATE_ENVELOPES_SQL = f"""
-SELECT order_id, {_EVENT} AS order_date, extracted_at, {_DELAY} AS delay_seconds
+SELECT order_id, CAST({_EVENT} AS TIMESTAMPTZ) AS order_date, extracted_at, {_DELAY} AS delay_seconds
 FROM order_envelopes WHERE {_DELAY} > 86400
 """
 
 STREAM_HOURLY_ORDER_COUNTS_SQL = f"""
-SELECT date_trunc('hour', {_EVENT}) AS hour, count(*) AS envelopes, sum(order_price) AS value
+SELECT CAST(date_trunc('hour', {_EVENT}) AS TIMESTAMPTZ) AS hour, count(*) AS envelopes,
+       sum(order_price) AS value
 FROM order_envelopes WHERE {_EVENT} IS NOT NULL AND {_DELAY} <= 86400 GROUP BY 1
 """
 

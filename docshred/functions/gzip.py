@@ -90,9 +90,13 @@ def inflate(col: Column | str, engine: str = "auto", spark=None) -> Column:
     return _inflate_python(col)
 
 
-def deflate(col: Column | str, engine: str = "arrow") -> Column:
-    """Column expression: GZIP of a binary column, null for null (``'arrow'`` or
-    ``'python'``)."""
+def deflate(col: Column | str, engine: str = "auto", spark=None) -> Column:
+    """Column expression: GZIP of a binary column (one member, zero header time), null for
+    null.  The JVM engine (and ``'auto'``) needs the session, to register its function."""
+    engine = resolve_engine(spark, engine)
+    if engine == "jvm":
+        from docshred.functions.jvm import register_jvm_gzip
+        return F.call_function(register_jvm_gzip(spark), col if isinstance(col, Column) else F.col(col))
     if engine == "python":
         return _gzip_python(col)
     return _gzip_arrow(col)
@@ -103,11 +107,11 @@ def register_sql_functions(spark, inflate_name: str = "gunzip", deflate_name: st
     """Register the codecs under SQL names, so statements can inflate payloads inline."""
     engine = resolve_engine(spark, engine)
     if engine == "jvm":
-        from docshred.functions.jvm import CLASS_NAME, register_jvm_gunzip
+        from docshred.functions.jvm import CLASS_NAME, DEFLATE_CLASS, register_jvm_gunzip
         register_jvm_gunzip(spark)
         spark.udf.registerJavaFunction(inflate_name, CLASS_NAME, T.BinaryType())
-    elif engine == "arrow":
-        spark.udf.register(inflate_name, _inflate_arrow)
-    else:
-        spark.udf.register(inflate_name, _inflate_python)
-    spark.udf.register(deflate_name, _gzip_python if engine == "python" else _gzip_arrow)
+        spark.udf.registerJavaFunction(deflate_name, DEFLATE_CLASS, T.BinaryType())
+        return
+    python_rows = engine == "python"
+    spark.udf.register(inflate_name, _inflate_python if python_rows else _inflate_arrow)
+    spark.udf.register(deflate_name, _gzip_python if python_rows else _gzip_arrow)

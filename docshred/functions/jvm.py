@@ -1,7 +1,7 @@
-"""The JVM GZIP engine: a Java UDF shipped as source, compiled once per session with the
-JDK's compiler against Spark's own jars, added to the session with ``ADD JAR`` (which also
-ships it to the executors) and registered under a SQL name.  Inflating then stays inside
-the executor JVMs, with no Python worker in the path."""
+"""The JVM GZIP engine: two Java UDFs (inflate and deflate) shipped as source, compiled once
+per application with the JDK's compiler against Spark's own jars, added to the session
+with ``ADD JAR`` (which also ships them to the executors) and registered under SQL names.
+GZIP then stays inside the executor JVMs, with no Python worker in the path."""
 
 import os
 import shutil
@@ -14,7 +14,10 @@ from pyspark.sql import types as T
 
 FUNCTION_NAME = "docshred_gunzip"
 CLASS_NAME = "docshred.GunzipUdf"
-_SOURCE = os.path.join(os.path.dirname(os.path.abspath(__file__)), "java", "GunzipUdf.java")
+DEFLATE_NAME = "docshred_gzip"
+DEFLATE_CLASS = "docshred.GzipUdf"
+_SOURCES = [os.path.join(os.path.dirname(os.path.abspath(__file__)), "java", name)
+            for name in ("GunzipUdf.java", "GzipUdf.java")]
 _jars: dict[str, str] = {}
 
 
@@ -33,8 +36,8 @@ def build_jar(out_dir: str) -> str:
     if javac is None or jars is None:
         raise RuntimeError("the JVM engine needs javac and Spark's jars")
     classes = tempfile.mkdtemp(prefix="gunzip-classes-")
-    subprocess.run([javac, "--release", "17", "-nowarn", "-cp", os.path.join(jars, "*"), "-d", classes, _SOURCE],
-                   check=True, capture_output=True)
+    subprocess.run([javac, "--release", "17", "-nowarn", "-cp", os.path.join(jars, "*"), "-d", classes,
+                    *_SOURCES], check=True, capture_output=True)
     jar = os.path.join(out_dir, "docshred-gunzip.jar")
     with zipfile.ZipFile(jar, "w") as z:
         for root, _, files in os.walk(classes):
@@ -55,9 +58,16 @@ def register_jvm_gunzip(spark: SparkSession) -> str:
         _jars[key] = build_jar(tempfile.mkdtemp(prefix="gunzip-jar-"))
         spark.sql(f"ADD JAR '{_jars[key]}'")
     spark.udf.registerJavaFunction(FUNCTION_NAME, CLASS_NAME, T.BinaryType())
+    spark.udf.registerJavaFunction(DEFLATE_NAME, DEFLATE_CLASS, T.BinaryType())
     return FUNCTION_NAME
 
 
+def register_jvm_gzip(spark: SparkSession) -> str:
+    """Make ``docshred_gzip(binary)`` callable in this session; returns its name."""
+    register_jvm_gunzip(spark)
+    return DEFLATE_NAME
+
+
 def jvm_available(spark: SparkSession) -> bool:
     try:
         register_jvm_gunzip(spark)

@@ -44,7 +44,7 @@ def nest_documents(parent: DataFrame, children: dict, key: str, doc: str = "doc"
 
 
 def pack_envelopes(docs: DataFrame, doc_col: str = "doc", keep: list[Column] | None = None,
-                   engine: str = "arrow") -> DataFrame:
+                   engine: str = "auto") -> DataFrame:
     """Serialize each document as JSON (UTF-8, non-ASCII unescaped, null fields omitted),
     GZIP it, and return ``keep`` columns beside ``compressed_json``.
 
@@ -57,4 +57,4 @@ def pack_envelopes(docs: DataFrame, doc_col: str = "doc", keep: list[Column] | N
                        F.explode(F.array(F.encode(F.to_json(F.col(doc_col)), "UTF-8"))).alias("_json"))
     out_names = [docs.select(k).columns[0] for k in keep]
     return text.select(*[F.col(n).alias(o) for n, o in zip(names, out_names)],
-                       gz.deflate(F.col("_json"), engine).alias("compressed_json"))
+                       gz.deflate(F.col("_json"), engine, docs.sparkSession).alias("compressed_json"))

@@ -264,10 +264,19 @@ def tranche_schedule_audit(spark: SparkSession, base: str) -> DataFrame:
                        & start.isNotNull() & p.amount.isNotNull())
     expected = tranche_array(p.amount, n, start)
     actual = F.filter(p.tranches, lambda t: t.isNotNull() & t.installment_number.isNotNull())
+    # The first actual tranche of each installment number, as a map: one lookup per
+    # expected tranche instead of a scan of all actual tranches.
+    keys = F.transform(actual, lambda t: t.installment_number)
+    m = F.size(actual)
+    first = F.filter(F.sequence(F.lit(1), F.greatest(m, F.lit(1))),
+                     lambda j: (j <= m) & (F.array_position(keys, F.element_at(keys, j)) == j))
+    firsts = F.transform(first, lambda j: F.element_at(actual, j))
+    by_number = F.map_from_arrays(F.transform(firsts, lambda t: t.installment_number), firsts)
+    # Built once per row (the Generate keeps it from being inlined into the lambda below).
+    docs = docs.select("*", F.explode(F.array(by_number)).alias("_by_number"))
 
     def pair_expected(e):
-        match = F.filter(actual, lambda t: t.installment_number == e.installment_number)
-        a = F.get(match, 0)
+        a = F.try_element_at(F.col("_by_number"), e.installment_number)
         return F.struct(e.installment_number.alias("installment_number"),
                         e.value.alias("expected_value"), a.value.alias("actual_value"),
                         e.due_date.alias("expected_date"),

@@ -216,3 +216,14 @@ def test_jvm_engine_payload_cases(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, p binary")
     got = [r.x for r in decompress_column(df, "p", out="x", engine="jvm").orderBy("i").collect()]
     assert got == [inflate_gzip(c) for c in cases]
+
+
+@pytest.mark.parametrize("engine", ["jvm", "arrow", "python"])
+def test_deflate_round_trips(spark, engine):
+    from docshred.functions.gzip import deflate
+    values = [None, b"", "ação".encode(), ("y" * 300_000).encode()]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v binary")
+    packed = [r.z for r in df.select("i", deflate(F.col("v"), engine, spark).alias("z")).orderBy("i").collect()]
+    assert packed[0] is None
+    assert [inflate_gzip(z) for z in packed[1:]] == values[1:]
+    assert all(z[4:8] == b"\x00\x00\x00\x00" for z in packed[1:])  # zero header time

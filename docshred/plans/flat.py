@@ -289,22 +289,29 @@ def order_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Versions of each order (distinct extraction times) with validity intervals and
     whether the payload changed from the previous version.
 
-    Payloads are compared through their MD5, so the window shuffles 16 bytes per version
-    instead of the payload.
+    Payloads are compared through their MD5 and length, so only a few bytes per version
+    move.  Version numbers, the previous digest and the next version's time come from the
+    day-bucketed ordered operators, so an order with a great many versions is still spread
+    over many tasks.
     """
-    env = envelopes(spark, base).select(
-        "order_id", "extracted_at", "order_price",
-        F.when(F.col("compressed_json").isNotNull(),
-               F.concat(F.md5("compressed_json"), F.lpad(F.octet_length("compressed_json").cast("string"), 12, "0")))
-        .alias("digest")).distinct()
-    w = Window.partitionBy("order_id").orderBy("extracted_at")
-    prev = F.lag("digest").over(w)
-    return env.select(
-        "order_id", F.row_number().over(w).cast("int").alias("version"),
-        F.col("extracted_at").alias("valid_from"),
-        F.lead("extracted_at").over(w).alias("valid_to"), "order_price",
-        F.when(F.row_number().over(w) == 1, F.lit(False))
-         .otherwise(~F.col("digest").eqNullSafe(prev)).alias("payload_changed"))
+    digest = F.when(F.col("compressed_json").isNotNull(),
+                    F.concat(F.md5("compressed_json"),
+                             F.lpad(F.octet_length("compressed_json").cast("string"), 12, "0")))
+    env = (envelopes(spark, base)
+           .select("order_id", "extracted_at", "order_price", digest.alias("digest")).distinct()
+           .withColumn("_one", F.lit(1))
+           .withColumn("_desc", -F.unix_micros("extracted_at")))
+    day = F.to_date("extracted_at")
+    env = running_totals(env, "order_id", day, ["extracted_at"], "_one",
+                         total="_count", number="version")
+    env = previous_in_order(env, "order_id", day, ["extracted_at"], ["digest"])
+    env = previous_in_order(env, "order_id", -F.unix_date(day), ["_desc"], ["extracted_at"],
+                            prefix="next_")
+    changed = F.when(F.col("version") == 1, F.lit(False)).otherwise(
+        ~F.col("digest").eqNullSafe(F.col("previous_digest")))
+    return env.select("order_id", "version", F.col("extracted_at").alias("valid_from"),
+                      F.col("next_extracted_at").alias("valid_to"), "order_price",
+                      changed.alias("payload_changed"))
 
 
 # --- reference SQL ----------------------------------------------------------------------

@@ -4,7 +4,6 @@ documents, each parsed with only the document fields a report reads."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshred.operators.payload import current_documents, decode_envelopes, spread_partitions
@@ -51,7 +50,3 @@ def distinct_flat(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A flat source table with identical repeated rows counted once."""
     return read_table(spark, base, name).distinct()
 
-
-def trimmed_lower(col) -> F.Column:
-    """Trim and lower-case a text column (payment methods, domains)."""
-    return F.lower(F.trim(col))

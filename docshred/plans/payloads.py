@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshred.functions import gzip as gz
-from docshred.operators.payload import decode_text, decompress_column
-from docshred.operators.shred import document_schema_for, shred
+from docshred.operators.payload import decode_envelopes, decode_text, decompress_column
+from docshred.operators.shred import TableSpec, document_schema_for, shred
 from docshred.orders import (CLIENT_TABLE, ITEMS_WITH_POSITION, ORDER_DOCUMENT_SCHEMA,
                              ORDER_ITEMS_TABLE, ORDER_TABLE, PAYMENT_TABLE, TRANCHES_BY_CLIENT)
-from docshred.operators.shred import TableSpec
 from docshred.plans.common import decoded, envelopes
-from docshred.operators.payload import decode_envelopes
 
+# Why a payload cannot become a document, in the order they are tested.
 QUARANTINE_REASONS = ("null_payload", "bad_gzip", "bad_utf8", "bad_json")
 
 

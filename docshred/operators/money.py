@@ -4,7 +4,7 @@ round half up (away from zero) exactly, and the last share absorbs the remainder
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CENTS = "decimal(38,0)"
@@ -39,31 +39,36 @@ def allocate_total(df: DataFrame, key: str | list[str], total: str, weight: str,
                    order_by: list[str], out: str = "share") -> DataFrame:
     """Spread each group's ``total`` over its rows in proportion to ``weight``.
 
-    Rows are ordered by ``order_by``; every row but the last gets ``total * w / sum(w)``
-    rounded half up to cents, the last gets the total minus the others, so shares sum to the
-    total exactly and the last may be zero or negative.  If the group's total is null, or a
-    weight is null or negative, or the weights sum to zero, every share of the group is
-    null.  One window partitioning by key does all of it: a single shuffle.
+    Rows are ordered by ``order_by`` (which should identify a row within its group); every
+    row but the last gets ``total * w / sum(w)`` rounded half up to cents, the last gets the
+    total minus the others, so shares sum to the total exactly and the last may be zero or
+    negative.  If the group's total is null, or a weight is null or negative, or the weights
+    sum to zero, every share of the group is null.
+
+    Group figures (weight sum, validity, last row) are aggregates joined back to the rows,
+    not a window: aggregation is partial per map task and Spark splits a skewed join, so a
+    group holding a large share of all rows is not left to one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    by_key = Window.partitionBy(*keys)
-    ordered = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
-    t = to_cents(total)
-    w = to_cents(weight)
-    df = (df.withColumn("_t", t).withColumn("_w", w)
-            .withColumn("_wsum", F.sum("_w").over(by_key))
-            .withColumn("_bad", F.max(F.when(F.col("_w").isNull() | (F.col("_w") < 0), 1)
-                                      .otherwise(0)).over(by_key))
-            .withColumn("_tnull", F.max(F.when(F.col("_t").isNull(), 1).otherwise(0)).over(by_key))
-            .withColumn("_from_end", F.row_number().over(ordered)))
+    rows = (df.withColumn("_t", to_cents(total)).withColumn("_w", to_cents(weight))
+              .withColumn("_pos", F.struct(*[F.col(c) for c in order_by])))
+    per_group = rows.groupBy(*keys).agg(
+        F.sum("_w").alias("_wsum"),
+        F.max(F.when(F.col("_w").isNull() | (F.col("_w") < 0), 1).otherwise(0)).alias("_bad"),
+        F.max(F.when(F.col("_t").isNull(), 1).otherwise(0)).alias("_tnull"),
+        F.max("_pos").alias("_last"))
+    rows = rows.join(per_group, keys)
     valid = (F.col("_bad") == 0) & (F.col("_tnull") == 0) & (F.col("_wsum") != 0)
-    share = div_half_up(F.col("_t") * F.col("_w"), F.col("_wsum"))
-    df = df.withColumn("_share", F.when(valid, share))
-    others = F.sum(F.when(F.col("_from_end") != 1, F.col("_share"))).over(by_key)
-    last = (F.col("_t") - F.coalesce(others, F.lit(0).cast(CENTS))).cast(CENTS)
-    df = df.withColumn(out, F.when(valid, from_cents(F.when(F.col("_from_end") == 1, last)
-                                                     .otherwise(F.col("_share")))))
-    return df.drop("_t", "_w", "_wsum", "_bad", "_tnull", "_from_end", "_share")
+    rows = (rows.withColumn("_is_last", F.col("_pos").eqNullSafe(F.col("_last")))
+                .withColumn("_share", F.when(valid, div_half_up(F.col("_t") * F.col("_w"), F.col("_wsum")))))
+    others = (rows.filter(~F.col("_is_last")).groupBy(*keys)
+              .agg(F.sum("_share").alias("_others")))
+    rows = rows.join(others, keys, "left")
+    last = (F.col("_t") - F.coalesce(F.col("_others"), F.lit(0).cast(CENTS))).cast(CENTS)
+    rows = rows.withColumn(out, F.when(valid, from_cents(F.when(F.col("_is_last"), last)
+                                                         .otherwise(F.col("_share")))))
+    return rows.drop("_t", "_w", "_pos", "_wsum", "_bad", "_tnull", "_last", "_is_last",
+                     "_share", "_others")
 
 
 def tranche_array(amount, count, start_date) -> Column:

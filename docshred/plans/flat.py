@@ -40,8 +40,10 @@ def priced_lines(spark: SparkSession, base: str) -> DataFrame:
     totals = _orders(spark, base).select("order_id", F.col("order_price").alias("_total"))
     weight = F.col("list_price").cast("decimal(38,2)") * F.col("quantity")
     df = (lines.join(totals, "order_id", "left").withColumn("_weight", weight))
-    out = allocate_total(df, "order_id", "_total", "_weight", ["line_number", "item_id"],
-                         out="item_price")
+    # Line number, then item id; the other line columns only break ties between distinct
+    # lines that share both, so that exactly one line of an order is the last.
+    order = ["line_number", "item_id", "item_name", "item_description", "list_price", "quantity"]
+    out = allocate_total(df, "order_id", "_total", "_weight", order, out="item_price")
     return out.drop("_total", "_weight")
 
 
@@ -440,13 +442,15 @@ FROM e WINDOW w AS (PARTITION BY order_id ORDER BY extracted_at)
 ALLOCATE_LINE_PRICES_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_lines),
 o AS (SELECT DISTINCT order_id, order_price FROM shop_orders),
-j AS (SELECT l.order_id, l.line_number, l.item_id,
+j AS (SELECT l.order_id, l.line_number, l.item_id, l.item_name, l.item_description,
+             l.list_price, l.quantity,
              CAST(CAST(o.order_price AS DECIMAL(15,2)) * 100 AS HUGEINT) AS t,
              CAST(CAST(l.list_price AS DECIMAL(15,2)) * 100 AS HUGEINT) * l.quantity AS w
       FROM l LEFT JOIN o ON l.order_id = o.order_id),
 g AS (SELECT *, sum(w) OVER k AS ws, bool_or(w IS NULL OR w < 0) OVER k AS bad,
              bool_or(t IS NULL) OVER k AS tnull,
-             row_number() OVER (PARTITION BY order_id ORDER BY line_number DESC, item_id DESC) AS from_end
+             row_number() OVER (PARTITION BY order_id ORDER BY line_number DESC, item_id DESC,
+                 item_name DESC, item_description DESC, list_price DESC, quantity DESC) AS from_end
       FROM j WINDOW k AS (PARTITION BY order_id)),
 s AS (SELECT *, CASE WHEN NOT bad AND NOT tnull AND ws <> 0
                      THEN sign(t * w) * ((2 * abs(t * w) + ws) // (2 * ws)) END AS share FROM g)

@@ -8,7 +8,7 @@ not copy the inflate UDF or the JSON parse into a second evaluation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,19 @@ def decompress_column(df: DataFrame, col: str = "compressed_json", out: str = "i
     return df
 
 
+def sql_decompress(spark: SparkSession, query: str, engine: str = "auto",
+                   **views: DataFrame) -> DataFrame:
+    """Run SQL that may call ``gunzip(binary)`` (and ``gzip(binary)``) on the given
+    DataFrames, each registered as a temporary view under its keyword name; ``{name}`` in
+    the query is replaced by it."""
+    gz.register_sql_functions(spark, engine=engine)
+    names = {}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+        names[name] = name
+    return spark.sql(query.format(**names))
+
+
 def decode_text(df: DataFrame, col: str = "inflated", out: str = "text",
                 on_error: str = "replace") -> DataFrame:
     """Add ``out``, the UTF-8 text of binary column ``col``.

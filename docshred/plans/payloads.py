@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshred.functions import gzip as gz
-from docshred.operators.payload import decode_envelopes, decode_text, decompress_column
+from docshred.operators.payload import (decode_envelopes, decode_text, decompress_column,
+                                       sql_decompress)
 from docshred.operators.shred import TableSpec, document_schema_for, shred
 from docshred.orders import (CLIENT_TABLE, ITEMS_WITH_POSITION, ORDER_DOCUMENT_SCHEMA,
                              ORDER_ITEMS_TABLE, ORDER_TABLE, PAYMENT_TABLE, TRANCHES_BY_CLIENT)
@@ -160,17 +160,6 @@ GROUP BY doc.payment.method
 """
 
 
-def sql_decompress(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
-    """Run SQL that may call ``gunzip(binary)`` on the given DataFrames, each registered as a
-    temporary view under its keyword name; ``{name}`` in the query is replaced by it."""
-    gz.register_sql_functions(spark)
-    names = {}
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        names[name] = name
-    return spark.sql(query.format(**names))
-
-
 def payload_sql_method_counts(spark: SparkSession, base: str) -> DataFrame:
     """Documents and order value per payment method, via SQL with inline inflating."""
     return sql_decompress(spark, PAYLOAD_SQL_METHOD_COUNTS, envelopes=envelopes(spark, base, spread=True))

@@ -298,18 +298,24 @@ def tranche_schedule_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unparsed_date_report(spark: SparkSession, base: str) -> DataFrame:
-    """Date and time texts that fail their declared formats, counted by field and text."""
+    """Date and time texts that fail their declared formats, counted by field and text.
+
+    One pass: each document contributes an array of (field, text, bad) entries, its order
+    time, birth date and every tranche's due date, which is exploded and counted."""
     docs = current(spark, base, ["order_date", "client.birth_date",
                                  "payment.tranches.date_of_payment"])
     d = F.col("doc")
-    order = docs.select(F.lit("order_date").alias("field"), d.order_date.alias("text"),
-                        strict_timestamp(d.order_date).isNull().alias("bad"))
-    birth = docs.select(F.lit("birth_date").alias("field"), d.client.birth_date.alias("text"),
-                        strict_date(d.client.birth_date).isNull().alias("bad"))
-    pay = (docs.select(F.explode(d.payment.tranches.date_of_payment).alias("text"))
-           .select(F.lit("date_of_payment").alias("field"), "text",
-                   strict_date(F.col("text")).isNull().alias("bad")))
-    bad = order.unionByName(birth).unionByName(pay).filter(F.col("text").isNotNull() & F.col("bad"))
+
+    def entry(field: str, text: Column, parsed: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), text.alias("text"), parsed.isNull().alias("bad"))
+
+    dues = F.transform(F.coalesce(d.payment.tranches.date_of_payment, F.array()),
+                       lambda t: entry("date_of_payment", t, strict_date(t)))
+    entries = F.concat(F.array(entry("order_date", d.order_date, strict_timestamp(d.order_date)),
+                               entry("birth_date", d.client.birth_date, strict_date(d.client.birth_date))),
+                       dues)
+    bad = (docs.select(F.inline(entries))
+           .filter(F.col("text").isNotNull() & F.col("bad")))
     return (bad.groupBy("field", F.col("text").alias("bad_text"))
             .agg(F.count(F.lit(1)).alias("occurrences")))
 

@@ -1,7 +1,8 @@
-"""The JVM GZIP engine: two Java UDFs (inflate and deflate) shipped as source, compiled once
-per application with the JDK's compiler against Spark's own jars, added to the session
-with ``ADD JAR`` (which also ships them to the executors) and registered under SQL names.
-GZIP then stays inside the executor JVMs, with no Python worker in the path."""
+"""The JVM engine: small Java UDFs (GZIP inflate and deflate, Unicode NFC) shipped as
+source, compiled once per application with the JDK's compiler against Spark's own jars,
+added to the session with ``ADD JAR`` (which also ships them to the executors) and
+registered under SQL names.  The work then stays inside the executor JVMs, with no Python
+worker in the path."""
 
 import os
 import shutil
@@ -16,8 +17,10 @@ FUNCTION_NAME = "docshred_gunzip"
 CLASS_NAME = "docshred.GunzipUdf"
 DEFLATE_NAME = "docshred_gzip"
 DEFLATE_CLASS = "docshred.GzipUdf"
+NFC_NAME = "docshred_nfc"
+NFC_CLASS = "docshred.NfcUdf"
 _SOURCES = [os.path.join(os.path.dirname(os.path.abspath(__file__)), "java", name)
-            for name in ("GunzipUdf.java", "GzipUdf.java")]
+            for name in ("GunzipUdf.java", "GzipUdf.java", "NfcUdf.java")]
 _jars: dict[str, str] = {}
 
 
@@ -59,9 +62,16 @@ def register_jvm_gunzip(spark: SparkSession) -> str:
         spark.sql(f"ADD JAR '{_jars[key]}'")
     spark.udf.registerJavaFunction(FUNCTION_NAME, CLASS_NAME, T.BinaryType())
     spark.udf.registerJavaFunction(DEFLATE_NAME, DEFLATE_CLASS, T.BinaryType())
+    spark.udf.registerJavaFunction(NFC_NAME, NFC_CLASS, T.StringType())
     return FUNCTION_NAME
 
 
+def register_jvm_nfc(spark: SparkSession) -> str:
+    """Make ``docshred_nfc(string)`` callable in this session; returns its name."""
+    register_jvm_gunzip(spark)
+    return NFC_NAME
+
+
 def register_jvm_gzip(spark: SparkSession) -> str:
     """Make ``docshred_gzip(binary)`` callable in this session; returns its name."""
     register_jvm_gunzip(spark)

@@ -1,5 +1,6 @@
 """Column expressions for text: strict date parsing, Latin accent folding, words and
-Unicode normalization.  All but :func:`nfc` are JVM built-ins."""
+Unicode normalization.  All but :func:`nfc` are Spark built-ins; NFC runs in a JVM UDF
+or, without a JDK, an Arrow-batched Python UDF."""
 
 import re
 import unicodedata
@@ -140,6 +141,11 @@ def _nfc_batch(values: pa.Array) -> pa.Array:
 _nfc_arrow = F.arrow_udf(_nfc_batch, T.StringType())
 
 
-def nfc(col: Column | str) -> Column:
-    """Unicode NFC form of a string column (Spark has no built-in for it)."""
+def nfc(col: Column | str, spark=None) -> Column:
+    """Unicode NFC form of a string column (Spark has no built-in for it): the JVM UDF when
+    a session is given and can build it, else an Arrow-batched Python UDF."""
+    if spark is not None:
+        from docshred.functions.jvm import jvm_available, register_jvm_nfc
+        if jvm_available(spark):
+            return F.call_function(register_jvm_nfc(spark), _c(col))
     return _nfc_arrow(_c(col))

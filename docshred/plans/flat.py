@@ -258,7 +258,7 @@ def item_description_word_counts(spark: SparkSession, base: str) -> DataFrame:
     lines = distinct_flat(spark, base, "order_lines")
     line = F.struct(*[F.col(c) for c in lines.columns])
     per_line = (lines.select(line.alias("line"),
-                             F.explode(words(nfc(F.lower("item_description")))).alias("word"))
+                             F.explode(words(nfc(F.lower("item_description"), spark))).alias("word"))
                 .groupBy("word", "line").agg(F.count(F.lit(1)).alias("n")))
     return per_line.groupBy("word").agg(F.sum("n").cast("bigint").alias("occurrences"),
                                         F.count(F.lit(1)).alias("lines"))
@@ -267,7 +267,7 @@ def item_description_word_counts(spark: SparkSession, base: str) -> DataFrame:
 def normalized_item_name_counts(spark: SparkSession, base: str) -> DataFrame:
     """Lines and distinct products per item name, trimmed, NFC and lower-cased."""
     lines = distinct_flat(spark, base, "order_lines")
-    name = F.lower(nfc(trim_white(F.col("item_name"))))
+    name = F.lower(nfc(trim_white(F.col("item_name")), spark))
     return (lines.groupBy(name.alias("name"))
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("item_id").alias("item_ids")))
 

@@ -227,3 +227,14 @@ def test_deflate_round_trips(spark, engine):
     assert packed[0] is None
     assert [inflate_gzip(z) for z in packed[1:]] == values[1:]
     assert all(z[4:8] == b"\x00\x00\x00\x00" for z in packed[1:])  # zero header time
+
+
+def test_jvm_nfc_agrees_with_python(spark):
+    from docshred.functions.text import nfc
+    texts = [None, "", "Conceição", unicodedata.normalize("NFD", "Conceição Ângela"), "Å",
+             "각", "ȩ́", "Ἀθῆναι", "ﬁ", "  tab\tname "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    jvm = [r.n for r in df.select("i", nfc(F.col("t"), spark).alias("n")).orderBy("i").collect()]
+    arrow = [r.n for r in df.select("i", nfc(F.col("t")).alias("n")).orderBy("i").collect()]
+    want = [None if t is None else unicodedata.normalize("NFC", t) for t in texts]
+    assert jvm == arrow == want

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docshred.llm import mixing, packing, quality_rules
+from docshred.llm import language, mixing, packing, quality_rules, toxicity
 from docshred.llm.common import table
 
 
@@ -23,3 +23,13 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     plan = mixing.plan_mix(table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language.identify_language(table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document."""
+    return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))

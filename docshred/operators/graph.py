@@ -1,45 +1,51 @@
-"""Connected components of records linked through shared keys, by iterated min-label
-propagation over DataFrames.
-
-Records and keys form a bipartite graph.  Each round, every key takes the smallest label of
-its records and every record the smallest label of its keys; labels only fall, and the
-loop stops when a round changes none.  Each round is two aggregations (map-side combined,
-so a key shared by millions of records is no hot task) and its labels are checkpointed to
-the session's checkpoint folder, so lineage stays short and a lost executor costs at most
-one round.
+"""Connected components over DataFrames, in a number of rounds that grows with the logarithm of
+the longest chain.
+
+Edges are rewritten until every node points at the smallest node of its component.  In each
+round a node first hands its larger neighbours its smallest neighbour (large star), then its
+smaller neighbours the smallest of them (small star).  The number of edges never grows, minima
+are combined before each shuffle, and a node with a large share of all edges is split by
+adaptive skew joins.  Every round is written to the session's checkpoint folder, so lineage stays
+short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshred.session import stage
+
+
+def _signature(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def linked_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node of ``edges`` that has a link to another node:
+    component is the smallest node reachable.  Null ends link nothing."""
+    now = stage(edges.filter(F.col(a) != F.col(b))
+                .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "edges")
+    seen = _signature(now)
+    while seen[0]:
+        both = now.union(now.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        now = stage(small.union(least).distinct(), "edges")
+        before, seen = seen, _signature(now)
+        if seen == before:
+            break
+    roots = now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return now.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the checkpoint folder, computing it once (the cache feeds both
-    the checkpoint write and its count)."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
-
-
-def connected_components(links: DataFrame, record: str = "record", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
-    """``(record, component)``: component is the smallest record id reachable through
-    shared keys.  ``links`` holds (record, key) pairs; records without keys are absent."""
-    edges = links.select(F.col(record).alias("r"), F.col(key).alias("k")).distinct()
-    edges = _cut(edges)
-    labels = edges.select("r").distinct().withColumn("label", F.col("r"))
-    for _ in range(max_rounds):
-        key_min = (edges.join(labels, "r").groupBy("k").agg(F.min("label").alias("kl")))
-        proposed = edges.join(key_min, "k").groupBy("r").agg(F.min("kl").alias("new"))
-        updated = (labels.join(proposed, "r", "left")
-                   .select("r", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label")))
-                           .alias("label"), (F.col("new") < F.col("label")).alias("changed")))
-        updated = _cut(updated)
-        if updated.filter(F.col("changed")).limit(1).count() == 0:
-            return updated.select(F.col("r").alias(record), F.col("label").alias("component"))
-        labels = updated.select("r", "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def connected_components(links: DataFrame, record: str = "record", key: str = "key") -> DataFrame:
+    """``(record, component)``: component is the smallest record id reachable through shared keys.
+    ``links`` holds (record, key) pairs; records without keys are absent."""
+    pairs = links.select(F.col(record).alias("r"), F.col(key).alias("k")).distinct()
+    first = pairs.groupBy("k").agg(F.min("r").alias("first"))
+    found = linked_components(pairs.join(first, "k"), "r", "first")
+    return (pairs.select("r").distinct().join(found, F.col("r") == F.col("node"), "left")
+            .select(F.col("r").alias(record), F.coalesce("component", "r").alias("component")))

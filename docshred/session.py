@@ -4,6 +4,7 @@ folder used to cut lineage and stage intermediate tables."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,16 +39,19 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for staged tables and streaming checkpoints.
 
     It is the session's ``spark.checkpoint.dir``, which a cluster points at shared storage.
-    Only when the session names none (a local test session) is a fresh local folder made and
-    recorded in the session, so later calls agree.
+    Only when a local session names none is a fresh local folder made and recorded in the
+    session, so later calls agree.  On a cluster that is an error: each executor would write to
+    its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    path = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="docshred-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.fullmatch(r"local(\[.*\])?", sc.master) is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    sc.setCheckpointDir(path or tempfile.mkdtemp(prefix="docshred-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docshred.llm import language, mixing, packing, quality_rules, toxicity
+from docshred.llm import (html_text, language, mixing, packing, quality_model, quality_rules,
+                           shingle_join, token_counts, toxicity, vector_links)
 from docshred.llm.common import table
 
 
@@ -33,3 +34,28 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document."""
     return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def modelled_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned quality score of every document."""
+    return quality_model.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of unigram tokens of every document."""
+    return token_counts.count_tokens(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return shingle_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return vector_links.linked_vectors(table(spark, folder, "embeddings"))

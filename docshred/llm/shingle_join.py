@@ -3,7 +3,7 @@
 All shingles of the corpus have one global order, common ones last.  Two sets with a Jaccard
 similarity of 0.8 share a shingle among the first fifth of either, so only documents that meet
 there are candidates.  The order is cut into fragments; the overlap of a candidate pair is
-counted fragment by fragment and summed.
+counted fragment by fragment and summed, unless sketches of the two sets already rule it out.
 
 A group of thousands of near copies would give millions of pairs.  Only components are asked
 for, so documents meeting at a shingle are first compared with one of them, the leader.  What
@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -37,6 +38,9 @@ COMMON = 12
 MOST_COMMON = 4_000_000
 #: Bits of the filter that picks the documents whose sets are compared.
 FILTER_BITS = 27
+#: A shingle where more documents meet carries their sketches into the join.
+CROWD = 64
+SKETCH = tuple(f"s{i}" for i in range(8))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,12 +66,19 @@ def set_key(shingles: np.ndarray) -> int:
     return xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """512 bits, each the parity of the shingles that fall on it.  Two sketches differ in at most as
+    many bits as their sets differ in shingles."""
+    odd = np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def prefix_length(n: int) -> int:
     return n - (SIMILAR * n + 99) // 100 + 1
 
 
 def document_sets(docs: DataFrame, spread: int) -> DataFrame:
-    """Two kinds of rows from one reading of the texts: ``doc_id, n, key`` of every document, and
+    """Two kinds of rows from one reading of the texts: ``doc_id, n, key`` and the sketch of every document, and
     per task ``fragment, once, shingles, counts``: shingles near the start of the order, those of
     one document and those of several with their counts.  There are ``spread`` fragments (a power
     of two from 256 up), so none grows with the corpus."""
@@ -85,13 +96,14 @@ def document_sets(docs: DataFrame, spread: int) -> DataFrame:
             rows = [(i, packed(x[n == 1]), packed(x[n > 1]), np.minimum(n[n > 1], 65535).astype("<u2").tobytes())
                     for i, (x, n) in enumerate(zip(np.split(shingles, cuts), np.split(counts, cuts)))]
             return (pd.DataFrame(rows, columns=["fragment", "once", "shingles", "counts"])
-                    .assign(doc_id=None, n=None, key=None)[columns])
+                    .assign(**dict.fromkeys(("doc_id", "n", "key", *SKETCH)))[columns])
 
-        columns = ["doc_id", "n", "key", "fragment", "once", "shingles", "counts"]
+        columns = ["doc_id", "n", "key", *SKETCH, "fragment", "once", "shingles", "counts"]
         for batch in batches:
-            rows = []
+            rows, sketches = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingle_set(text)
+                sketches.append(parity_sketch(found))
                 key = set_key(found) if len(found) and not pd.isna(doc_id) else None
                 rows.append((doc_id, len(found), key))
                 if key is not None and key not in seen:
@@ -99,7 +111,8 @@ def document_sets(docs: DataFrame, spread: int) -> DataFrame:
                     held.append(found[:3 * prefix_length(len(found)) // 2])
                     size += len(held[-1])
             out = pd.DataFrame({"doc_id": [r[0] for r in rows], "n": [r[1] for r in rows],
-                                "key": pd.array([r[2] for r in rows], dtype="Int64")})
+                                "key": pd.array([r[2] for r in rows], dtype="Int64"),
+                                **dict(zip(SKETCH, np.stack(sketches).T if rows else [[]] * len(SKETCH)))})
             yield out.assign(fragment=None, once=None, shingles=None, counts=None)[columns]
             if size > 4_000_000:
                 yield counted()
@@ -109,7 +122,8 @@ def document_sets(docs: DataFrame, spread: int) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return stage(docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {id_type}, n long, key long, fragment int, once binary, shingles binary, counts binary"), "shingle-sets")
+        run, f"doc_id {id_type}, n long, key long, {', '.join(f'{x} long' for x in SKETCH)}, "
+             "fragment int, once binary, shingles binary, counts binary"), "shingle-sets")
 
 
 def common_shingles(sets: DataFrame, spread: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +148,8 @@ def common_shingles(sets: DataFrame, spread: int) -> tuple[np.ndarray, np.ndarra
 
 
 def postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``key, n, first``: for every distinct set its first shingles in the global order."""
+    """``key, n, rare, first``: for every distinct set its first shingles in the global order, of
+    which the first ``rare`` are not common."""
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,15 +162,16 @@ def postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFram
                 if key is None or key in seen:
                     continue
                 seen.add(key)
-                n = len(found)
+                n = rare = len(found)
                 if len(names):
                     short = found >> np.uint64(16)
                     near = np.minimum(np.searchsorted(names, short), len(names) - 1)
-                    found = found[np.argsort(np.where(names[near] == short, levels[near], 0), kind="stable")]
-                rows.append((key, n, found[:prefix_length(n)].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["key", "n", "first"])
+                    level = np.where(names[near] == short, levels[near], 0)
+                    found, rare = found[np.argsort(level, kind="stable")], int((level == 0).sum())
+                rows.append((key, n, rare, found[:prefix_length(n)].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["key", "n", "rare", "first"])
 
-    return stage(docs.filter("doc_id IS NOT NULL").select("text").mapInPandas(run, "key long, n int, first array<long>"), "postings")
+    return stage(docs.filter("doc_id IS NOT NULL").select("text").mapInPandas(run, "key long, n int, rare int, first array<long>"), "postings")
 
 
 def may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
@@ -166,6 +182,20 @@ def may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column
             & ((100 + SIMILAR) * most >= SIMILAR * (n + other_n)))
 
 
+def sketched(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """``pairs`` (``a, b``) without those that their sizes or sketches show not to be similar."""
+    side = lambda x: names.select(F.col("key").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", *SKETCH)])
+    return (pairs.join(side("a"), "a").join(side("b"), "b").filter(near_sketches("_a", "_b")).select("a", "b"))
+
+
+def near_sketches(a: str, b: str) -> Column:
+    """Whether two sketches allow for similar sets; columns are named by the suffixes."""
+    differ = reduce(lambda x, y: x + y, [F.bit_count(F.col(s + a).bitwiseXOR(F.col(s + b))) for s in SKETCH])
+    n, m = F.col("n" + a), F.col("n" + b)
+    return ((100 * F.least(n, m) >= SIMILAR * F.greatest(n, m))
+            & ((100 + SIMILAR) * differ <= (100 - SIMILAR) * (n + m)))
+
+
 def similar_pairs(docs: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows ``a, b`` of ``pairs`` (keys of sets) whose sets are similar enough.  ``names``
     holds ``key, doc_id``, one document for each set.
@@ -212,33 +242,51 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     spread = 1 << min(20, max(8, math.ceil(math.log2(max(1, docs.count()) / 2000))))
     sets = document_sets(docs, spread)
-    members = sets.filter("fragment IS NULL").select("doc_id", "n", "key")
-    names = stage(members.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "set-names")
+    members = sets.filter("fragment IS NULL")
+    names = stage(members.filter("key IS NOT NULL").groupBy("key")
+                  .agg(F.min("doc_id").alias("doc_id"), *[F.max(c).alias(c) for c in ("n", *SKETCH)]), "set-names")
     first = (postings(docs, common_shingles(sets, spread))
-             .select("key", "n", F.posexplode("first").alias("at", "shingle")))
-
-    leaders = (first.groupBy("shingle").agg(F.min("key").alias("leader"), F.max("key").alias("last"),
-                                            F.min_by("n", "key").alias("n_l"), F.min_by("at", "key").alias("at_l"))
-               .filter("leader != last").drop("last"))
-    met = stage(first.join(leaders, "shingle"), "meetings")
-    to_leader = stage(met.filter(F.col("key") != F.col("leader")).filter(may_link(F.col("n"), F.col("at"), F.col("n_l"), F.col("at_l")))
-                      .select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
-    links = stage(similar_pairs(docs, names, to_leader), "links")
+             .select("key", "n", "rare", F.posexplode("first").alias("at", "shingle"))
+             .select("shingle", "key", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("at")).alias("place"),
+                     (F.col("at") < F.col("rare")).alias("is_rare")))
+
+    # The leader is the document where the shingle comes first in the order: it has the fewest rare
+    # shingles of its own, so in a group of edited copies it is nearest to what they have in common.
+    early = F.min_by("key", F.shiftleft(F.col("place").bitwiseAND(0xFFFFFF), 40).bitwiseOR(F.shiftrightunsigned("key", 24)))
+    # Few documents hold a rare shingle, so they may meet in one task.  Those of a common one may be
+    # a third of the corpus: their leader is found by partial minima and joined back.
+    group = Window.partitionBy("shingle")
+    few = (first.filter("is_rare").select("shingle", "key", "place", early.over(group).alias("leader"),
+                                          (F.min("key").over(group) < F.max("key").over(group)).alias("several"))
+           .filter("several").drop("several"))
+    many = first.filter("NOT is_rare").select("shingle", "key", "place")
+    leaders = (many.groupBy("shingle").agg(early.alias("leader"), F.min("key").alias("least"), F.max("key").alias("last"))
+               .filter("least != last").select("shingle", "leader"))
+    met = stage(few.union(many.join(leaders, "shingle").select("shingle", "key", "place", "leader")), "meetings")
+    to_leader = met.filter("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
+    links = stage(similar_pairs(docs, names, stage(sketched(to_leader, names), "pairs")), "links")
 
     parts = linked_components(links)
-    placed = stage(met.select("shingle", "key", "n", "at").join(parts, F.col("key") == F.col("node"), "left")
+    placed = stage(met.select("shingle", "key", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"))
+                   .join(parts, F.col("key") == F.col("node"), "left")
                    .select("shingle", "key", "n", "at", F.coalesce("component", "key").alias("part")), "placed")
     # Every pair of two parts has a side outside of the shingle's largest part.
     sizes = placed.groupBy("shingle", "part").agg(F.count("*").alias("size"))
-    largest = (sizes.groupBy("shingle").agg(F.max_by("part", "size").alias("largest"), F.count("*").alias("parts"))
+    largest = (sizes.groupBy("shingle").agg(F.max_by("part", "size").alias("largest"), F.count("*").alias("parts"), F.sum("size").alias("size"))
                .filter("parts > 1").drop("parts"))
     mixed = placed.join(largest, "shingle")
-    small = mixed.filter("part != largest").select("shingle", *[F.col(c).alias(f"{c}_s") for c in ("key", "n", "at", "part")])
-    across = (small.join(mixed, "shingle")
-              .filter((F.col("part") != F.col("part_s")) & ((F.col("part") == F.col("largest")) | (F.col("key") < F.col("key_s"))))
-              .filter(may_link(F.col("n"), F.col("at"), F.col("n_s"), F.col("at_s")))
-              .select(F.least("key", "key_s").alias("a"), F.greatest("key", "key_s").alias("b")).distinct())
-    rest = stage(across.join(to_leader, ["a", "b"], "left_anti"), "pairs")
+
+    def across(rows: DataFrame, also: Column) -> DataFrame:
+        small = rows.filter("part != largest").drop("largest", "size")
+        small = small.select("shingle", *[F.col(c).alias(f"{c}_s") for c in small.columns if c != "shingle"])
+        return (small.join(rows, "shingle")
+                .filter((F.col("part") != F.col("part_s")) & ((F.col("part") == F.col("largest")) | (F.col("key") < F.col("key_s")))
+                        & may_link(F.col("n"), F.col("at"), F.col("n_s"), F.col("at_s")) & also)
+                .select(F.least("key", "key_s").alias("a"), F.greatest("key", "key_s").alias("b")).distinct())
+
+    crowded = mixed.filter(F.col("size") > CROWD).join(names.select("key", *SKETCH), "key")
+    rest = stage(sketched(across(mixed.filter(F.col("size") <= CROWD), F.lit(True)), names)
+                 .union(across(crowded, near_sketches("", "_s"))).distinct(), "pairs")
     if not rest.isEmpty():
         parts = linked_components(links.union(similar_pairs(docs, names, rest)))
 

@@ -93,11 +93,61 @@ def decode_text(df: DataFrame, col: str = "inflated", out: str = "text",
     return df.withColumn(out, text)
 
 
-# Locale for decimals written as JSON strings: "." marks the decimals and "," is not a
-# grouping mark, and the whole string must be a number.  So "12.50" reads as 12.50 while
-# "12,50", " 12.5" or "+1" are not numbers (with the default locale Spark drops commas
-# and would read "12,50" as 1250).  JSON number tokens are read exactly either way.
-DECIMAL_LOCALE = "de-CH"
+#: A JSON string that counts as a decimal.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
+
+
+def _typed_as_written(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with VARIANT where Spark would convert between JSON types: text and decimals, and
+    elements of arrays, where one of another type would lose the whole array."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _typed_as_written(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(T.VariantType())
+    return T.VariantType() if isinstance(dtype, (T.StringType, T.DecimalType)) else dtype
+
+
+def _from_variant(v: Column, dtype: T.DataType) -> Column:
+    """A VARIANT as ``dtype``, null where its JSON type or range is another."""
+    name = dtype.simpleString()
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_from_variant(F.try_variant_get(v, f"$['{f.name}']", "variant"), f.dataType).alias(f.name)
+                          for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda x: _from_variant(x, dtype.elementType))
+    kind = F.schema_of_variant(v)
+    value = F.try_variant_get(v, "$", name)
+    if isinstance(dtype, T.StringType):
+        return F.when(kind == "STRING", value)
+    if isinstance(dtype, T.DecimalType):
+        text = F.try_variant_get(v, "$", "string")
+        return (F.when(kind == "STRING", F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(dtype)))
+                .when(kind != "BOOLEAN", value))
+    return F.when(kind == "BIGINT", value) if isinstance(dtype, T.IntegralType) else value
+
+
+def _convert(parsed: Column, dtype: T.DataType) -> Column:
+    """A value parsed by :func:`_typed_as_written` as ``dtype``."""
+    if isinstance(dtype, T.StructType):
+        fields = [_convert(parsed.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(parsed.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(parsed, lambda x: _from_variant(x, dtype.elementType))
+    return _from_variant(parsed, dtype) if isinstance(dtype, (T.StringType, T.DecimalType)) else parsed
+
+
+def _enclosed(text: Column) -> Column:
+    """The text as the only field of an object.  Spark's parsers stop after the first value, so
+    anything behind a document would go unnoticed; here it breaks the enclosing object."""
+    return F.concat(F.lit('{"d":'), text, F.lit("}"))
+
+
+def is_json_object(text: Column) -> Column:
+    """True where the text is exactly one JSON object, by strict JSON rules."""
+    whole = F.from_json(_enclosed(text), T.StructType([T.StructField("d", T.VariantType()), T.StructField(CORRUPT_FIELD, T.StringType())]),
+                        JSON_OPTIONS)
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & whole.getField(CORRUPT_FIELD).isNull(), F.lit(False))
 
 
 def parse_documents(df: DataFrame, schema: T.StructType, col: str = "text",
@@ -106,22 +156,27 @@ def parse_documents(df: DataFrame, schema: T.StructType, col: str = "text",
     ``flag``, true when the text is one JSON object.
 
     Keys match exactly; unknown keys are ignored; a field that is missing, of another JSON
-    type or out of range is null while its siblings survive.  Decimal fields accept JSON
-    numbers and plain decimal strings, rounded half up (see :data:`DECIMAL_LOCALE`).  Text
-    that is not a JSON object gives a null document.  Pass a narrower schema to parse only
-    the fields a job needs.
+    type or out of range is null while its siblings survive, also inside arrays.  Decimal fields
+    accept JSON numbers and plain decimal strings, rounded half up.  Text that is not exactly one
+    JSON object gives a null document.  Pass a narrower schema to parse only the fields a job
+    needs.
     """
-    pschema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    parsed = F.from_json(F.col(col), pschema, {"columnNameOfCorruptRecord": CORRUPT_FIELD,
-                                               "locale": DECIMAL_LOCALE})
+    pschema = T.StructType([T.StructField("d", _typed_as_written(schema)), T.StructField(CORRUPT_FIELD, T.StringType())])
     raw = "_parsed_raw"
-    df = df.select("*", F.explode_outer(F.array(parsed)).alias(raw))
-    r = F.col(raw)
-    is_object = (F.when(r.isNull(), F.lit(False))
-                 .when(r.getField(CORRUPT_FIELD).isNull(), F.lit(True))
-                 .otherwise(F.json_object_keys(F.col(col)).isNotNull()))
-    doc = F.when(F.col(flag), F.struct(*[r.getField(f.name).alias(f.name) for f in schema.fields]))
-    return df.withColumn(flag, is_object).withColumn(out, doc).drop(raw)
+
+    def judged(r: Column) -> Column:
+        # A field of another type marks the record too, so only marked ones need the second look.
+        fine = r.getField(CORRUPT_FIELD).isNull() & r.getField("d").isNotNull()
+        return F.struct(r.getField("d").alias("d"), F.when(fine, F.lit(True)).otherwise(is_json_object(F.col(col))).alias("ok"))
+
+    parsed = F.from_json(_enclosed(F.col(col)), pschema, JSON_OPTIONS)
+    df = df.select("*", F.explode(F.transform(F.array(parsed), judged)).alias(raw))
+    is_object = F.col(raw).getField("ok")
+    document = _convert(F.col(raw).getField("d"), schema)
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.withColumn(flag, is_object)
+    return df.select(*[c for c in df.columns if c != raw],
+                     F.explode(F.array(F.when(F.col(flag), F.coalesce(document, nothing)))).alias(out))
 
 
 def decode_envelopes(envelopes: DataFrame, schema: T.StructType, payload: str = "compressed_json",

@@ -87,7 +87,7 @@ def _convert(value: Column, spec: ColumnSpec) -> Column:
         return strict_timestamp(value.cast("string"), spec.format)
     if spec.format and t == "date":
         return strict_date(value.cast("string"), spec.format)
-    return value.cast(spec.type)
+    return value.try_cast(spec.type)
 
 
 def shred(docs: DataFrame, spec: TableSpec, doc_col: str = "doc") -> DataFrame:

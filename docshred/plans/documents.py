@@ -12,10 +12,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docshred.functions.text import strict_date, strict_timestamp, trim_white
 from docshred.operators.money import tranche_array
-from docshred.orders import DOCUMENT_KEYS
+from docshred.orders import DOCUMENT_KEYS, TRANCHE_TYPE
 from docshred.plans.common import current
 
 SUM = "decimal(25,2)"
@@ -263,7 +264,9 @@ def tranche_schedule_audit(spark: SparkSession, base: str) -> DataFrame:
     docs = docs.filter((p.method == "credit_card") & n.isNotNull() & (n >= 1)
                        & start.isNotNull() & p.amount.isNotNull())
     expected = tranche_array(p.amount, n, start)
-    actual = F.filter(p.tranches, lambda t: t.isNotNull() & t.installment_number.isNotNull())
+    # A payment without the array misses every expected tranche.
+    given = F.coalesce(p.tranches, F.array().cast(T.ArrayType(TRANCHE_TYPE)))
+    actual = F.filter(given, lambda t: t.isNotNull() & t.installment_number.isNotNull())
     # The first actual tranche of each installment number, as a map: one lookup per
     # expected tranche instead of a scan of all actual tranches.
     keys = F.transform(actual, lambda t: t.installment_number)
@@ -283,7 +286,7 @@ def tranche_schedule_audit(spark: SparkSession, base: str) -> DataFrame:
                         strict_date(a.date_of_payment).alias("actual_date"))
 
     outside = F.transform(
-        F.filter(actual, lambda t: (t.installment_number < 1) | (t.installment_number > n)),
+        F.filter(firsts, lambda t: (t.installment_number < 1) | (t.installment_number > n)),
         lambda t: F.struct(t.installment_number.alias("installment_number"),
                            F.lit(None).cast("decimal(15,2)").alias("expected_value"),
                            t.value.alias("actual_value"),

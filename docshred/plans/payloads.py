@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshred.operators.payload import (decode_envelopes, decode_text, decompress_column,
-                                       sql_decompress)
+                                       is_json_object, sql_decompress)
 from docshred.operators.shred import TableSpec, document_schema_for, shred
 from docshred.orders import (CLIENT_TABLE, ITEMS_WITH_POSITION, ORDER_DOCUMENT_SCHEMA,
                              ORDER_ITEMS_TABLE, ORDER_TABLE, PAYMENT_TABLE, TRANCHES_BY_CLIENT)
@@ -123,7 +123,7 @@ def quarantine_reasons(env: DataFrame, engine: str = "auto") -> DataFrame:
     reason = (F.when(F.col("compressed_json").isNull(), F.lit("null_payload"))
               .when(F.col("_inflated").isNull(), F.lit("bad_gzip"))
               .when(~F.is_valid_utf8(raw), F.lit("bad_utf8"))
-              .when(F.json_object_keys(raw).isNull(), F.lit("bad_json")))
+              .when(~is_json_object(raw), F.lit("bad_json")))
     return (df.withColumn("reason", reason).drop("_inflated")
               .filter(F.col("reason").isNotNull()))
 
@@ -139,24 +139,32 @@ def dedupe_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Documents and order value per payment method, with payloads inflated inside the statement.
-# `gunzip` is the registered GZIP function; the LATERAL VIEW evaluates it once per row.  The
-# locale makes decimal strings read only when they are plain numbers ("12,50" is not).
-PAYLOAD_SQL_METHOD_COUNTS = """
-SELECT doc.payment.method AS method,
+# `gunzip` is the registered GZIP function; the LATERAL VIEW evaluates it once per row.  The text
+# is parsed as the only field of an object, so that anything behind the document breaks it, and as
+# VARIANT, which keeps the JSON types apart.
+PAYLOAD_SQL_METHOD_COUNTS = r"""
+SELECT CASE WHEN schema_of_variant(method) = 'STRING' THEN CAST(method AS STRING) END AS method,
        count(*) AS documents,
-       CAST(sum(doc.order_price) AS DECIMAL(25,2)) AS order_value
+       CAST(sum(CASE WHEN schema_of_variant(price) = 'BOOLEAN' THEN NULL
+                     WHEN schema_of_variant(price) <> 'STRING' THEN try_variant_get(price, '$', 'decimal(15,2)')
+                     WHEN CAST(price AS STRING) RLIKE '^-?[0-9]+([.][0-9]+)?$' THEN try_cast(CAST(price AS STRING) AS DECIMAL(15,2))
+                END) AS DECIMAL(25,2)) AS order_value
 FROM (
-  SELECT from_json(text, 'order_price DECIMAL(15,2), payment STRUCT<method: STRING>',
-                   map('locale', 'de-CH')) AS doc, text
+  SELECT try_variant_get(parsed.d, '$.payment.method', 'variant') AS method,
+         try_variant_get(parsed.d, '$.order_price', 'variant') AS price
   FROM (
-    SELECT make_valid_utf8(CAST(inflated AS STRING)) AS text
-    FROM {envelopes}
-    LATERAL VIEW OUTER explode(array(gunzip(compressed_json))) v AS inflated
-  ) decoded
-  WHERE text IS NOT NULL
-) parsed
-WHERE json_object_keys(text) IS NOT NULL
-GROUP BY doc.payment.method
+    SELECT text, from_json(concat('{{"d":', text, '}}'), 'd VARIANT, _bad STRING',
+                           map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_bad')) AS parsed
+    FROM (
+      SELECT make_valid_utf8(CAST(inflated AS STRING)) AS text
+      FROM {envelopes}
+      LATERAL VIEW OUTER explode(array(gunzip(compressed_json))) v AS inflated
+    ) decoded
+    WHERE text RLIKE '^[ \t\r\n]*[{{]'
+  ) whole
+  WHERE parsed._bad IS NULL
+) fields
+GROUP BY 1
 """
 
 

@@ -88,9 +88,10 @@ def mix_documents(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     the cut point of each source travels to the documents (one row per source), their texts are
     not shuffled.  Documents without words are left out: a mix of words takes none of them."""
     plan = plan_mix(docs, seed, **shares)
-    cuts = (plan.groupBy(F.col("source").alias("_source"))
-            .agg(F.max("whole").alias("_whole"),
-                 F.max(F.when(F.col("taken") > F.col("whole") * F.col("size"), F.struct("key", "doc_id"))).alias("_cut")))
+    # Written first: its size is then known, and the join need not shuffle the documents.
+    cuts = stage(plan.groupBy(F.col("source").alias("_source"))
+                 .agg(F.max("whole").alias("_whole"),
+                      F.max(F.when(F.col("taken") > F.col("whole") * F.col("size"), F.struct("key", "doc_id"))).alias("_cut")), "cuts")
     place = F.struct(_key("doc_id", seed).alias("key"), F.col("doc_id"))
     again = F.col("_whole") + F.when(F.col("_cut").isNotNull() & (place <= F.col("_cut")), 1).otherwise(0)
     return (docs.filter(F.col("text").rlike(NOT_SPACE))

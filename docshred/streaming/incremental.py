@@ -26,6 +26,9 @@ from docshred.streaming.envelopes import shred_batch_writer
 
 COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                               T.StructField("upper", T.TimestampType())])
+# The commit log keeps microseconds; the JSON default drops them, and a restart would then load the
+# last rows again.
+TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -51,7 +54,7 @@ class IncrementalLoader:
             if not _exists(self.spark, self.commits_dir):
                 self._last = (None, None)
             else:
-                row = (self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_dir)
+                row = (self.spark.read.schema(COMMIT_SCHEMA).options(**TIME_OPTIONS).json(self.commits_dir)
                        .orderBy(F.col("batch_id").desc()).limit(1).collect())
                 self._last = (row[0].batch_id, row[0].upper) if row else (None, None)
         return self._last
@@ -79,7 +82,7 @@ class IncrementalLoader:
         if specs is not None and list(specs) != list(self.specs):
             return None
         (self.spark.createDataFrame([(batch_id, upper)], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("overwrite").json(f"{self.commits_dir}/batch={batch_id}"))
+         .write.mode("overwrite").options(**TIME_OPTIONS).json(f"{self.commits_dir}/batch={batch_id}"))
         self._last = (batch_id, upper)
         return batch_id
 

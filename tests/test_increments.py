@@ -1,13 +1,14 @@
 """Incremental loads survive a stop inside a batch; merges keep each order's newest
 version whatever the batch order."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 import brute
 from compare import diff, spark_rows
-from docshred.orders import CLIENT_TABLE, ORDER_TABLE, ORDER_TABLES
+from docshred.orders import CLIENT_TABLE, ENVELOPE_SCHEMA, ORDER_TABLE, ORDER_TABLES
 from docshred.plans import payloads
 from docshred.session import fresh_path
 from docshred.sources.envelopes import scan_envelopes, table_path
@@ -65,3 +66,10 @@ def test_merge_keeps_newest_version_in_any_order(spark, odd):
     assert got_a == want, diff(got_a, want)
     # Item rows of the store are exactly the items of the current versions.
     assert b.table("order_items").count() == sum(k[-1] for k in want.elements())
+
+
+def test_a_new_loader_continues_after_the_last_microsecond(spark, tmp_path):
+    rows = [(1, "", 0.0, 0, None, dt.datetime(2020, 1, 1, 0, 0, 0, 123456))]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{tmp_path}/source")
+    assert IncrementalLoader(spark, f"{tmp_path}/state").run_batch(f"{tmp_path}/source") == 0
+    assert IncrementalLoader(spark, f"{tmp_path}/state").run_batch(f"{tmp_path}/source") is None

@@ -14,14 +14,12 @@ from docshred.streaming.incremental import IncrementalLoader, cut_points
 from docshred.streaming.upsert import OrderVersionStore
 
 
-def incremental_envelope_load(spark: SparkSession, base: str, batches: int = 3,
+def incremental_envelope_load(spark: SparkSession, base: str, files_per_batch: int | None = None,
                               state_dir: str | None = None) -> DataFrame:
-    """Load the envelope table in ``batches`` batches by extraction time (as the rows would
-    arrive), then report the row count of each committed table."""
-    source = table_path(base, ENVELOPES)
+    """Load the envelope files that ``state_dir`` doesn't hold yet, then report the row count of
+    each committed table.  Called again with the same ``state_dir``, it adds only new files."""
     loader = IncrementalLoader(spark, state_dir or fresh_path(spark, "incremental_load"))
-    for until in [*cut_points(loader.pending(source), batches), None]:
-        loader.run_batch(source, until)
+    loader.run(table_path(base, ENVELOPES), files_per_batch)
     for spec in ORDER_TABLES:
         loader.table(spec.name, spec.schema).createOrReplaceTempView(f"incremental_{spec.name}")
     return row_counts(spark, [(s.name, f"incremental_{s.name}") for s in ORDER_TABLES])

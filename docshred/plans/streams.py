@@ -29,43 +29,32 @@ def stream_late_envelopes(spark: SparkSession, base: str, work: str | None = Non
     return spark.read.parquet(f"{work}/out")
 
 
+def _batch_sink(df: DataFrame, work: str, mode: str) -> DataFrame:
+    """Run an aggregation stream into one folder per micro-batch; the rows with ``batch_id``."""
+    q = (df.writeStream.outputMode(mode).option("checkpointLocation", f"{work}/checkpoint")
+         .foreachBatch(st.keyed_batch_writer(f"{work}/out")).trigger(availableNow=True).start())
+    st.run_to_completion(q)
+    return df.sparkSession.read.parquet(f"{work}/out")
+
+
 def stream_hourly_order_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Envelopes and value per hour of order time, late envelopes left out.
 
-    The aggregation runs in update mode; each micro-batch's changed hours are written under
-    its batch id and the newest row per hour is the result.
+    Each micro-batch writes the whole table of hours, so only the last one is read.
     """
     work = work or fresh_path(spark, "hourly_counts")
     stream = st.read_envelope_stream(spark, table_path(base, ENVELOPES))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/out/batch_id={batch_id}")
-
-    q = (st.hourly_order_counts(stream).writeStream.outputMode("update")
-         .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write)
-         .trigger(availableNow=True).start())
-    st.run_to_completion(q)
-    updates = spark.read.parquet(f"{work}/out")
-    latest = updates.groupBy("hour").agg(F.max_by(F.struct("envelopes", "value"), "batch_id").alias("s"))
-    return latest.select("hour", F.col("s.envelopes").alias("envelopes"), F.col("s.value").alias("value"))
-
-
-def _update_sink(df: DataFrame, work: str) -> DataFrame:
-    """Run a per-order aggregation stream in update mode into per-batch folders and return
-    the newest row per order."""
-    q = (df.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
-         .foreachBatch(st.keyed_batch_writer(f"{work}/out")).trigger(availableNow=True).start())
-    st.run_to_completion(q)
-    return st.latest_per_key(df.sparkSession.read.parquet(f"{work}/out"))
+    tables = _batch_sink(st.hourly_order_counts(stream), work, "complete")
+    last = tables.agg(F.max("batch_id")).first()[0]
+    return tables.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
 def stream_dedupe_envelopes(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Each order's first extraction, once per order; later envelopes of the order are
+    """Each order's first extraction, written once per order; later envelopes of the order are
     absorbed by the per-order state, also across restarts."""
     work = work or fresh_path(spark, "first_extractions")
     stream = st.read_envelope_stream(spark, table_path(base, ENVELOPES))
-    out = _update_sink(st.first_extractions(stream), work)
-    return out.select("order_id", "first_extracted_at", "order_date", "order_price", "client_id")
+    return _batch_sink(st.first_extractions(stream), work, "update").drop("batch_id")
 
 
 def stream_running_revenue_by_method(spark: SparkSession, base: str,
@@ -74,7 +63,7 @@ def stream_running_revenue_by_method(spark: SparkSession, base: str,
     each order's current version, so a re-extraction replaces its earlier contribution."""
     work = work or fresh_path(spark, "current_versions")
     stream = st.read_envelope_stream(spark, table_path(base, ENVELOPES))
-    return st.totals_by_method(_update_sink(st.current_versions(stream), work))
+    return st.totals_by_method(st.latest_per_key(_batch_sink(st.current_versions(stream), work, "update")))
 
 
 def stream_envelopes_to_tables(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

@@ -32,8 +32,9 @@ def source_path(spark: SparkSession, path: str) -> str:
 
 
 def read_envelope_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Envelope files under ``path`` as a stream, with the declared envelope schema."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    """Envelope files under ``path`` as a stream, with the declared envelope schema.  Files copied
+    in with an old modification time count too; Spark would ignore those older than a week."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_path(spark, path))
@@ -64,44 +65,41 @@ def late_envelopes(stream: DataFrame, lateness_seconds: int = DAY_SECONDS) -> Da
                     "delay_seconds"))
 
 
-def hourly_order_counts(stream: DataFrame, lateness_seconds: int = DAY_SECONDS,
-                        disorder_seconds: int = DAY_SECONDS) -> DataFrame:
+def hourly_order_counts(stream: DataFrame, lateness_seconds: int = DAY_SECONDS) -> DataFrame:
     """Envelopes and order value per hour of order time, counting only envelopes that
     arrive within ``lateness_seconds`` of their order.
 
-    Lateness is decided per row.  The watermark (lateness plus ``disorder_seconds``, the
-    allowed disorder of arrival) bounds the state: an hour is dropped from state once no on-time
-    envelope can still reach it.
+    Lateness is decided per row from its own two times.  A watermark would follow the latest
+    order time seen, so one order dated in the future would drop rows that are on time.  Without
+    one the state is a row per hour of order time, however many envelopes are read.
     """
-    df = _event_time(stream).filter(F.col("event_time").isNotNull())
-    df = df.filter(_delay_seconds() <= lateness_seconds)
-    delay = f"{lateness_seconds + disorder_seconds} seconds"
-    return (df.withWatermark("event_time", delay)
-            .groupBy(F.window("event_time", "1 hour"))
-            .agg(F.count(F.lit(1)).alias("envelopes"), F.sum("order_price").alias("value"))
-            .select(F.col("window.start").alias("hour"), "envelopes", "value"))
+    df = _event_time(stream).filter(_delay_seconds() <= lateness_seconds)
+    return (df.groupBy(F.date_trunc("hour", "event_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("envelopes"), F.sum("order_price").alias("value")))
 
 
 # --- per-order state ---------------------------------------------------------------------
 
 def first_extractions(stream: DataFrame) -> DataFrame:
-    """Per order id, its earliest extraction, kept in the streaming state store.
+    """Per order id, its earliest extraction in the micro-batch that first holds the order.
 
-    In update mode each micro-batch emits the orders it touched with their earliest row so
-    far; the state lives in the checkpoint, so a restart keeps it.  Read the emitted rows
-    with :func:`latest_per_key` to get one row per order.
+    To be written in update mode.  The state keeps when an order was first seen, so later
+    micro-batches emit nothing for it, also after a restart.  A replayed micro-batch has the time
+    of its first run and emits the same rows.
     """
     row = F.struct(F.col("extracted_at").alias("first_extracted_at"), "order_date", "order_price",
                    "client_id")
-    return (stream.groupBy("order_id").agg(F.min_by(row, "extracted_at").alias("v"))
-            .select("order_id", "v.*"))
+    return (stream.withColumn("_batch_time", F.current_timestamp()).groupBy("order_id")
+            .agg(F.min_by(row, "extracted_at").alias("v"), F.min("_batch_time").alias("_first"),
+                 F.max("_batch_time").alias("_last"))
+            .filter("_first = _last").select("order_id", "v.*"))
 
 
 def current_versions(stream: DataFrame) -> DataFrame:
     """Per order id, its newest decodable version (method trimmed and lower-cased, price),
     kept in the streaming state store; a re-extraction replaces the order's earlier version.
 
-    Emitted in update mode like :func:`first_extractions`; totals over the latest row per
+    Each micro-batch emits the orders it touched (update mode); totals over the latest row per
     order (:func:`totals_by_method`) count each order once, in its current version.
     """
     schema = prune_schema(ORDER_DOCUMENT_SCHEMA, ["order_price", "payment.method"])

@@ -1,15 +1,10 @@
-"""Incremental loading of the order tables from a growing envelope source, in batches cut
-by extraction time.
+"""Incremental loading of the order tables from a folder in which envelope files keep arriving.
 
-Each batch writes its rows of every table under ``batch_id=<n>`` (overwriting that folder)
-and then records a commit ``(batch_id, upper)`` where ``upper`` is the batch's greatest
-``extracted_at``.  The next batch takes rows extracted after ``upper``.  A job stopped
-inside a batch left no commit, so the restart redoes that batch under the same id and
-overwrites whatever part of it was written: every envelope row lands exactly once.
-Readers see only committed batches.
-
-Rows are assumed to arrive in ``extracted_at`` order, all rows of one ``extracted_at``
-together (their order among themselves does not matter).
+Progress is the set of files already loaded, which Spark's file stream keeps in a checkpoint, so
+it doesn't matter in which order rows arrive or whether they share an extraction time.  Each
+batch writes its rows of every table under ``batch_id=<n>``, overwriting that folder.  A job
+stopped inside a batch redoes it under the same id with the same files: every envelope row
+lands exactly once.  Readers see only committed batches.
 """
 
 from __future__ import annotations
@@ -21,14 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshred.orders import ORDER_TABLES
-from docshred.sources.envelopes import scan_envelopes
-from docshred.streaming.envelopes import shred_batch_writer
-
-COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                              T.StructField("upper", T.TimestampType())])
-# The commit log keeps microseconds; the JSON default drops them, and a restart would then load the
-# last rows again.
-TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+from docshred.streaming.envelopes import read_envelope_stream, run_to_completion, shred_batch_writer
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -38,60 +26,38 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class IncrementalLoader:
-    """Batches of envelopes into the four order tables under ``state_dir``."""
+    """Batches of envelope files into the four order tables under ``state_dir``."""
 
     def __init__(self, spark: SparkSession, state_dir: str, specs=ORDER_TABLES):
         self.spark = spark
         self.tables_dir = f"{state_dir}/tables"
-        self.commits_dir = f"{state_dir}/commits"
+        self.checkpoint = f"{state_dir}/checkpoint"
         self.specs = specs
-        self._last = None
-
-    def last_commit(self) -> tuple[int, dt.datetime] | tuple[None, None]:
-        """The newest committed (batch id, upper time), read from the commit log once per
-        loader and then kept current by :meth:`run_batch`."""
-        if self._last is None:
-            if not _exists(self.spark, self.commits_dir):
-                self._last = (None, None)
-            else:
-                row = (self.spark.read.schema(COMMIT_SCHEMA).options(**TIME_OPTIONS).json(self.commits_dir)
-                       .orderBy(F.col("batch_id").desc()).limit(1).collect())
-                self._last = (row[0].batch_id, row[0].upper) if row else (None, None)
-        return self._last
 
-    def pending(self, source: str, until: dt.datetime | None = None) -> DataFrame:
-        """Envelope rows after the last commit, and before ``until`` when given."""
-        env = scan_envelopes(self.spark, source)
-        _, upper = self.last_commit()
-        if upper is not None:
-            env = env.filter(F.col("extracted_at") > F.lit(upper))
-        if until is not None:
-            env = env.filter(F.col("extracted_at") < F.lit(until))
-        return env
-
-    def run_batch(self, source: str, until: dt.datetime | None = None, specs=None) -> int | None:
-        """Load one batch; return its id, or None when nothing is pending.  ``specs``
-        restricts the tables written (a partial batch, which is not committed)."""
-        batch_id, _ = self.last_commit()
-        batch_id = 0 if batch_id is None else batch_id + 1
-        env = self.pending(source, until)
-        upper = env.agg(F.max("extracted_at")).collect()[0][0]
-        if upper is None:
-            return None
-        shred_batch_writer(self.tables_dir, specs or self.specs)(env, batch_id)
-        if specs is not None and list(specs) != list(self.specs):
-            return None
-        (self.spark.createDataFrame([(batch_id, upper)], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("overwrite").options(**TIME_OPTIONS).json(f"{self.commits_dir}/batch={batch_id}"))
-        self._last = (batch_id, upper)
-        return batch_id
+    def run(self, source: str, files_per_batch: int | None = None) -> int:
+        """Load every file of ``source`` that no earlier batch holds, ``files_per_batch`` at a
+        time (all at once by default), and return the last committed batch id."""
+        run_to_completion(
+            read_envelope_stream(self.spark, source, files_per_batch).writeStream
+            .option("checkpointLocation", self.checkpoint)
+            .foreachBatch(shred_batch_writer(self.tables_dir, self.specs))
+            .trigger(availableNow=True).start())
+        return self.last_commit()
+
+    def last_commit(self) -> int:
+        """The newest committed batch id, -1 before the first."""
+        log = f"{self.checkpoint}/commits"
+        if not _exists(self.spark, log):
+            return -1
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        return max((int(f.getPath().getName()) for f in files if f.getPath().getName().isdigit()), default=-1)
 
     def table(self, name: str, schema: T.StructType) -> DataFrame:
         """A loaded table, committed batches only."""
-        last, _ = self.last_commit()
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         df = self.spark.read.schema(full).parquet(f"{self.tables_dir}/{name}")
-        return df.filter(F.col("batch_id") <= (last if last is not None else -1)).drop("batch_id")
+        return df.filter(F.col("batch_id") <= self.last_commit()).drop("batch_id")
 
 
 def cut_points(env: DataFrame, batches: int) -> list[dt.datetime]:
@@ -104,4 +70,3 @@ def cut_points(env: DataFrame, batches: int) -> list[dt.datetime]:
               .approxQuantile("t", probs, 0.001)
     cuts = sorted({int(s) for s in secs})
     return [dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=c) for c in cuts]
-

@@ -1,17 +1,19 @@
 """Incremental loads survive a stop inside a batch; merges keep each order's newest
 version whatever the batch order."""
 
-import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import brute
 from compare import diff, spark_rows
-from docshred.orders import CLIENT_TABLE, ENVELOPE_SCHEMA, ORDER_TABLE, ORDER_TABLES
+from docshred.orders import ORDER_TABLES
 from docshred.plans import payloads
 from docshred.session import fresh_path
 from docshred.sources.envelopes import scan_envelopes, table_path
+from docshred.streaming import incremental
+from docshred.streaming.envelopes import shred_batch_writer
 from docshred.streaming.incremental import IncrementalLoader, cut_points
 from docshred.streaming.upsert import OrderVersionStore
 
@@ -20,18 +22,30 @@ EXTRACTS = {"order": payloads.extract_order_table, "client": payloads.extract_cl
             "payment": payloads.extract_payment_table}
 
 
-def test_stop_inside_a_batch_loses_and_repeats_nothing(spark, odd):
-    source = table_path(odd, "order_envelopes")
-    loader = IncrementalLoader(spark, fresh_path(spark, "incremental"))
-    cuts = cut_points(loader.pending(source), 3)
-    assert loader.run_batch(source, cuts[0]) == 0
-    # The job stops after writing two of the four tables of the second batch.
-    assert loader.run_batch(source, cuts[1], specs=[ORDER_TABLE, CLIENT_TABLE]) is None
-    assert loader.last_commit()[0] == 0
-    # Restarted, it redoes that batch under the same id, then finishes.
-    assert loader.run_batch(source, cuts[1]) == 1
-    assert loader.run_batch(source, None) == 2
-    assert loader.run_batch(source, None) is None
+def test_stops_and_late_rows_lose_and_repeat_nothing(spark, odd, tmp_path, monkeypatch):
+    env = scan_envelopes(spark, table_path(odd, "order_envelopes"))
+    part = F.pmod(F.xxhash64("order_id", "extracted_at", "client_id"), F.lit(3))  # rows of one time in several files
+    source, state = f"{tmp_path}/source", f"{tmp_path}/state"
+    arrive = lambda n: env.filter(part == n).coalesce(1).write.mode("append").parquet(source)
+    arrive(0)
+    assert IncrementalLoader(spark, state).run(source) == 0
+    arrive(1)
+
+    def stopping(tables_dir, specs):
+        def write(batch, batch_id):
+            shred_batch_writer(tables_dir, specs[:2])(batch, batch_id)
+            raise RuntimeError("stopped inside the batch")
+        return write
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "shred_batch_writer", stopping)
+        with pytest.raises(Exception):
+            IncrementalLoader(spark, state).run(source)
+    assert IncrementalLoader(spark, state).last_commit() == 0
+    arrive(2)
+    loader = IncrementalLoader(spark, state)
+    assert loader.run(source, files_per_batch=1) == 2
+    assert loader.run(source) == 2
     for spec in ORDER_TABLES:
         got = spark_rows(loader.table(spec.name, spec.schema))
         want = spark_rows(EXTRACTS[spec.name](spark, odd))
@@ -66,10 +80,3 @@ def test_merge_keeps_newest_version_in_any_order(spark, odd):
     assert got_a == want, diff(got_a, want)
     # Item rows of the store are exactly the items of the current versions.
     assert b.table("order_items").count() == sum(k[-1] for k in want.elements())
-
-
-def test_a_new_loader_continues_after_the_last_microsecond(spark, tmp_path):
-    rows = [(1, "", 0.0, 0, None, dt.datetime(2020, 1, 1, 0, 0, 0, 123456))]
-    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{tmp_path}/source")
-    assert IncrementalLoader(spark, f"{tmp_path}/state").run_batch(f"{tmp_path}/source") == 0
-    assert IncrementalLoader(spark, f"{tmp_path}/state").run_batch(f"{tmp_path}/source") is None

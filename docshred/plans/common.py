@@ -3,7 +3,7 @@ documents, each parsed with only the document fields a report reads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from docshred.operators.payload import current_documents, decode_envelopes, spread_partitions
@@ -35,10 +35,17 @@ def decoded(spark: SparkSession, base: str, fields: list[str] | None = None,
 
 
 def current(spark: SparkSession, base: str, fields: list[str] | None = None,
-            keep_text: bool = False, keys: bool = False) -> DataFrame:
+            keep_text: bool = False, keys: bool = False, derive: dict[str, Column] | None = None) -> DataFrame:
     """Current documents: for each envelope order_id, its newest version whose payload
-    parses to a JSON object."""
-    return current_documents(decoded(spark, base, fields, keep_text=keep_text, keys=keys))
+    parses to a JSON object.
+
+    ``derive`` names expressions over ``doc`` that replace it.  They are computed before versions
+    are compared, so the shuffle carries their values and not, say, whole item arrays."""
+    docs = decoded(spark, base, fields, keep_text=keep_text, keys=keys)
+    if derive:
+        docs = docs.filter("is_object").select("order_id", "extracted_at", "is_object", "inflated_bytes",
+                                               *[e.alias(n) for n, e in derive.items()])
+    return current_documents(docs)
 
 
 def flat(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshred.functions.text import strict_date, strict_timestamp, trim_white
-from docshred.operators.money import tranche_array
+from docshred.operators.money import (CENTS, div_half_up, from_cents, rejected_installments, schedule_installments,
+                                      to_cents, tranche_array)
 from docshred.orders import DOCUMENT_KEYS, TRANCHE_TYPE
 from docshred.plans.common import current
+from docshred.session import fresh_path, stage
 
 SUM = "decimal(25,2)"
 
@@ -121,9 +123,8 @@ def _item_count(doc: Column) -> Column:
 
 def items_per_order_histogram(spark: SparkSession, base: str) -> DataFrame:
     """How many current documents have each number of items."""
-    docs = current(spark, base, ["order_items"])
-    return (docs.groupBy(_item_count(F.col("doc")).alias("items"))
-            .agg(F.count(F.lit(1)).alias("documents")))
+    docs = current(spark, base, ["order_items"], derive={"items": _item_count(F.col("doc"))})
+    return docs.groupBy("items").agg(F.count(F.lit(1)).alias("documents"))
 
 
 AGE_BANDS = [(18, "under_18"), (25, "18_24"), (35, "25_34"), (45, "35_44"), (55, "45_54"),
@@ -205,22 +206,21 @@ def credit_exposure_by_client(spark: SparkSession, base: str,
 
 def largest_documents(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """The ``n`` largest current documents by inflated size (ties: smaller order id)."""
-    docs = current(spark, base, ["order_items"])
-    sized = docs.select("order_id", "inflated_bytes", _item_count(F.col("doc")).alias("item_count"))
+    docs = current(spark, base, ["order_items"], derive={"item_count": _item_count(F.col("doc"))})
+    sized = docs.select("order_id", "inflated_bytes", "item_count")
     top = _ranked(sized, [F.col("inflated_bytes").desc(), F.col("order_id").asc()], n)
     return top.select(F.col("rank"), "order_id", "inflated_bytes", "item_count")
 
 
 def orders_without_items(spark: SparkSession, base: str) -> DataFrame:
     """Current documents with no non-null item: missing list, empty list or only nulls."""
-    docs = current(spark, base, ["order_items", "order_price"])
     items = F.col("doc.order_items")
     state = (F.when(items.isNull(), F.lit("missing"))
              .when(F.size(items) == 0, F.lit("empty"))
              .when(F.forall(items, lambda x: x.isNull()), F.lit("only_nulls")))
-    return (docs.select("order_id", state.alias("items_state"),
-                        F.col("doc.order_price").alias("order_price"))
-            .filter(F.col("items_state").isNotNull()))
+    docs = current(spark, base, ["order_items", "order_price"],
+                   derive={"items_state": state, "order_price": F.col("doc.order_price")})
+    return docs.select("order_id", "items_state", "order_price").filter(F.col("items_state").isNotNull())
 
 
 def _array_sum(values: Column) -> Column:
@@ -230,23 +230,71 @@ def _array_sum(values: Column) -> Column:
     return F.when(F.size(present) > 0, total)
 
 
+def _totals(doc: Column) -> dict[str, Column]:
+    """Price, amount, the sums that should equal them, and whether they do."""
+    tranches = doc.payment.tranches
+    items_total = _array_sum(F.transform(doc.order_items, lambda x: x.item_price))
+    tranches_total = _array_sum(F.transform(tranches, lambda x: x.value))
+    return {
+        "order_price": doc.order_price, "amount": doc.payment.amount,
+        "items_total": items_total, "tranches_total": tranches_total,
+        "items_ok": F.coalesce(items_total == doc.order_price, F.lit(False)),
+        "tranches_ok": F.when(tranches.isNull() | (F.size(tranches) == 0), F.lit(True))
+                        .otherwise(F.coalesce(tranches_total == doc.payment.amount, F.lit(False)))}
+
+
 def order_total_check(spark: SparkSession, base: str) -> DataFrame:
     """Current documents whose item prices do not sum to the order price, or whose tranche
     values do not sum to the payment amount."""
+    totals = _totals(F.col("doc"))
     docs = current(spark, base, ["order_price", "order_items.item_price", "payment.amount",
-                                 "payment.tranches.value"])
+                                 "payment.tranches.value"], derive=totals)
+    return docs.filter("NOT items_ok OR NOT tranches_ok").select("order_id", *totals)
+
+
+def order_total_repairs(spark: SparkSession, base: str, unrepaired_path: str | None = None) -> DataFrame:
+    """Corrected item prices and installments for the documents that :func:`order_total_check`
+    lists: with them in place of the old ones, the totals agree.
+
+    Item prices are scaled to the order price, the last item taking the remainder; payments are
+    scheduled anew by the payment-method rules.  Documents with a side that can't be recomputed
+    (no price or amount, items worth nothing, a credit payment without installments) are
+    written to a side table, under the checkpoint folder unless ``unrepaired_path`` is given.
+    """
     d = F.col("doc")
-    tranches = d.payment.tranches
-    items_total = _array_sum(F.transform(d.order_items, lambda x: x.item_price))
-    tranches_total = _array_sum(F.transform(tranches, lambda x: x.value))
-    out = docs.select(
-        "order_id", d.order_price.alias("order_price"), d.payment.amount.alias("amount"),
-        items_total.alias("items_total"), tranches_total.alias("tranches_total"),
-        F.coalesce(items_total == d.order_price, F.lit(False)).alias("items_ok"),
-        F.when(tranches.isNull() | (F.size(tranches) == 0), F.lit(True))
-         .otherwise(F.coalesce(tranches_total == d.payment.amount, F.lit(False)))
-         .alias("tranches_ok"))
-    return out.filter(~F.col("items_ok") | ~F.col("tranches_ok"))
+    totals = _totals(d)
+    items = F.transform(d.order_items, lambda x, i: F.struct(
+        x.id.alias("id"), (i + 1).alias("number"), to_cents(x.item_price).alias("cents")))
+    docs = stage(current(spark, base, ["order_date", "order_price", "order_items.id", "order_items.item_price", "payment"],
+                         derive={**totals, "start_date": F.to_date(_order_time(d)), "payment_id": d.payment.id,
+                                 "method": d.payment.method, "installments": d.payment.installments,
+                                 "items": F.when(~totals["items_ok"], F.filter(items, lambda x: x.cents.isNotNull()))})
+                 .filter("NOT items_ok OR NOT tranches_ok"), "failing_totals")
+
+    scalable = F.coalesce(F.col("order_price").isNotNull() & (F.col("items_total") != 0), F.lit(False))
+    payable = F.col("amount").isNotNull()
+    rejected = rejected_installments(docs.filter(~F.col("tranches_ok") & payable))
+    (docs.filter((~F.col("items_ok") & ~scalable) | (~F.col("tranches_ok") & ~payable))
+     .unionByName(rejected).select("order_id", *totals).distinct()
+     .write.parquet(unrepaired_path or fresh_path(spark, "unrepaired_orders")))
+
+    price, whole = to_cents("order_price"), to_cents("items_total")
+    sign = F.when(whole < 0, -1).otherwise(1).cast(CENTS)
+    scaled = F.transform("items", lambda x: F.struct(
+        x.id.alias("id"), x.number.alias("number"),
+        div_half_up((price * x.cents).cast(CENTS) * sign, F.abs(whole)).alias("cents")))
+    # The explode computes the shares once; they are used three times below.
+    shares = docs.filter(~F.col("items_ok") & scalable).select("order_id", price.alias("price"), F.explode(F.array(scaled)).alias("s"))
+    others, last = F.slice("s", 1, F.size("s") - 1), F.element_at("s", -1)
+    rest = F.col("price") - F.aggregate(others, F.lit(0).cast(CENTS), lambda total, x: (total + x.cents).cast(CENTS))
+    every = F.concat(others, F.array(F.struct(last.id.alias("id"), last.number.alias("number"), rest.cast(CENTS).alias("cents"))))
+    new_items = shares.select("order_id", F.inline(every)).select(
+        "order_id", F.lit("item").alias("part"), "id", "number", from_cents(F.col("cents")).alias("value"),
+        F.lit(None).cast("date").alias("due_date"))
+    new_tranches = schedule_installments(docs.filter(~F.col("tranches_ok") & payable)).select(
+        "order_id", F.lit("tranche").alias("part"), F.col("payment_id").alias("id"),
+        F.col("installment_number").cast("int").alias("number"), F.col("tranche_value").alias("value"), "due_date")
+    return new_items.unionByName(new_tranches)
 
 
 def tranche_schedule_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -254,14 +254,15 @@ def item_pair_counts(spark: SparkSession, base: str, min_orders: int = 20) -> Da
 
 
 def item_description_word_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Occurrences and distinct lines per word of product descriptions (lower case, NFC)."""
+    """Occurrences and distinct lines per word of product descriptions (lower case, NFC).
+
+    Each line sorts its words, so the first of equal ones can be told without a shuffle."""
     lines = distinct_flat(spark, base, "order_lines")
-    line = F.struct(*[F.col(c) for c in lines.columns])
-    per_line = (lines.select(line.alias("line"),
-                             F.explode(words(nfc(F.lower("item_description"), spark))).alias("word"))
-                .groupBy("word", "line").agg(F.count(F.lit(1)).alias("n")))
-    return per_line.groupBy("word").agg(F.sum("n").cast("bigint").alias("occurrences"),
-                                        F.count(F.lit(1)).alias("lines"))
+    ordered = F.array_sort(words(nfc(F.lower("item_description"), spark)))
+    marked = F.transform("ws", lambda w, i: F.struct(
+        w.alias("word"), ((i == 0) | (F.get("ws", i - 1) != w)).alias("first")))
+    return (lines.select(F.explode(F.array(ordered)).alias("ws")).select(F.inline(marked))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("lines")))
 
 
 def normalized_item_name_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -291,28 +292,20 @@ def order_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Versions of each order (distinct extraction times) with validity intervals and
     whether the payload changed from the previous version.
 
-    Payloads are compared through their MD5 and length, so only a few bytes per version
-    move.  Version numbers, the previous digest and the next version's time come from the
-    day-bucketed ordered operators, so an order with a great many versions is still spread
-    over many tasks.
+    Payloads are compared through their MD5 and length, so one shuffle by order moves a few bytes
+    per version; removing copies and ordering versions both use it.
     """
     digest = F.when(F.col("compressed_json").isNotNull(),
                     F.concat(F.md5("compressed_json"),
                              F.lpad(F.octet_length("compressed_json").cast("string"), 12, "0")))
     env = (envelopes(spark, base)
-           .select("order_id", "extracted_at", "order_price", digest.alias("digest")).distinct()
-           .withColumn("_one", F.lit(1))
-           .withColumn("_desc", -F.unix_micros("extracted_at")))
-    day = F.to_date("extracted_at")
-    env = running_totals(env, "order_id", day, ["extracted_at"], "_one",
-                         total="_count", number="version")
-    env = previous_in_order(env, "order_id", day, ["extracted_at"], ["digest"])
-    env = previous_in_order(env, "order_id", -F.unix_date(day), ["_desc"], ["extracted_at"],
-                            prefix="next_")
-    changed = F.when(F.col("version") == 1, F.lit(False)).otherwise(
-        ~F.col("digest").eqNullSafe(F.col("previous_digest")))
-    return env.select("order_id", "version", F.col("extracted_at").alias("valid_from"),
-                      F.col("next_extracted_at").alias("valid_to"), "order_price",
+           .select("order_id", "extracted_at", "order_price", digest.alias("digest"))
+           .repartition("order_id").distinct())
+    versions = Window.partitionBy("order_id").orderBy("extracted_at")
+    number = F.row_number().over(versions)
+    changed = (number > 1) & ~F.col("digest").eqNullSafe(F.lag("digest").over(versions))
+    return env.select("order_id", number.alias("version"), F.col("extracted_at").alias("valid_from"),
+                      F.lead("extracted_at").over(versions).alias("valid_to"), "order_price",
                       changed.alias("payload_changed"))
 
 

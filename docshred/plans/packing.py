@@ -50,12 +50,13 @@ def nest_order_documents(spark: SparkSession, base: str) -> DataFrame:
             F.when(credit, n).otherwise(F.lit(1)).cast("int").alias("installments"),
             F.when(credit, tranches).otherwise(F.array()).alias("tranches")).alias("payment"))
 
+    slim = orders.select("order_id", "client_id", "order_date",
+                         F.col("order_price").cast("decimal(38,2)").cast(MONEY).alias("order_price"))
+    # Items come last, so the shuffle by client moves order rows and not whole documents.
     docs = nest_children(
-        orders.select("order_id", "client_id", "order_date",
-                      F.col("order_price").cast("decimal(38,2)").cast(MONEY).alias("order_price")),
+        slim.join(clients, "client_id", "left").join(payment, "order_id", "left"),
         priced, "order_id", "order_items", ["line_number", "item_id"],
         [F.col("item_id").cast("int").alias("id"), "item_name", "item_price", "item_description"])
-    docs = docs.join(clients, "client_id", "left").join(payment, "order_id", "left")
     doc = F.struct(F.col("order_id").cast("int").alias("order_id"), "order_date", "order_price",
                    "client", "order_items", "payment")
     return docs.select("order_id", doc.alias("doc"))

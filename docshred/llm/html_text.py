@@ -168,8 +168,10 @@ def template_texts(pages: DataFrame, share: float = 0.8, least_pages: int = 5) -
     found = stage(pages.mapInPandas(
         trees, "host string, tree string, page long, nodes array<string>, texts array<long>")
         .dropDuplicates(["host", "page"]), "page-trees")
-    reference = (found.groupBy("host").agg(F.min_by("tree", F.struct("page", "tree")).alias("reference"), F.count("*").alias("pages"))
-                 .filter(F.col("pages") >= least_pages))
+    # Both results have one row per host.  Written first, their size is known, and joining them
+    # shuffles neither trees nor pages, of which one host may hold a large share.
+    reference = stage(found.groupBy("host").agg(F.min_by("tree", F.struct("page", "tree")).alias("reference"), F.count("*").alias("pages"))
+                      .filter(F.col("pages") >= least_pages), "page-references")
 
     def align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from ast import literal_eval
@@ -185,9 +187,9 @@ def template_texts(pages: DataFrame, share: float = 0.8, least_pages: int = 5) -
                 rows |= {(host, to[n], h, pages_, i) for n, h in zip(batch["nodes"].iloc[i], batch["texts"].iloc[i]) if n in to}
             yield pd.DataFrame([r[:4] for r in rows], columns=["host", "node", "text", "pages"])
 
-    return (found.join(reference, "host").mapInPandas(align, "host string, node string, text long, pages long")
-            .groupBy("host", "node", "text").agg(F.count("*").alias("n"), F.max("pages").alias("pages"))
-            .filter(F.col("n") >= share * F.col("pages")).groupBy("host").agg(F.collect_set("text").alias("fixed")))
+    return stage(found.join(reference, "host").mapInPandas(align, "host string, node string, text long, pages long")
+                 .groupBy("host", "node", "text").agg(F.count("*").alias("n"), F.max("pages").alias("pages"))
+                 .filter(F.col("n") >= share * F.col("pages")).groupBy("host").agg(F.collect_set("text").alias("fixed")), "page-templates")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -120,6 +120,18 @@ def test_vector_links_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 905))
 
 
+def test_vector_search_reaches_its_recall(spark):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(1500, 64))
+    rows = np.concatenate([rows, rows + rng.normal(size=rows.shape) * 0.37])  # cosines around the threshold
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    data = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vector_links.linked_vectors(data.withColumn("embedding", F.col("embedding").cast("array<float>"))).collect()}
+    have = np.array([found[i] for i in range(len(rows))])
+    assert want.sum() > 1000 and have.sum() >= 0.99 * want.sum() and (have <= want).all()
+
+
 def test_token_counts_equal_the_tokenizer(spark, sf001):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer, models

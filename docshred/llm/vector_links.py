@@ -140,9 +140,11 @@ def linked_vectors(vectors: DataFrame, similar: float = 0.93, recall: float = 0.
     members = indexed.select("label", "vector", "id", "copies", F.col("home").alias("cell"), F.lit(False).alias("visits"), F.lit(False).alias("guest"))
     rows = visits.union(members)
     # A full cell is cut into blocks: visitors meet every part of the members, and members every part of the visitors.
+    # Written first, so a short list joins without a shuffle by cell, which would keep a cell's blocks together.
     blocks = (rows.groupBy("label", "cell").agg(*[F.ceil(F.count_if(F.col("visits") == v) / (BLOCK / 2)).cast("int").alias(n)
                                                   for v, n in ((True, "parts_v"), (False, "parts_m"))])
               .filter("parts_m > 0"))
+    blocks = stage(blocks, "cell-blocks")
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     spread = (rows.join(blocks, ["label", "cell"])

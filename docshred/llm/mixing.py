@@ -45,7 +45,8 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
 
 
 def _key(doc_id: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col(doc_id))
+    """63 random bits, never negative, so that buckets of leading bits are in the order of the keys."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 1)
 
 
 def plan_mix(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
@@ -61,7 +62,7 @@ def plan_mix(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
         F.col("doc_id"), F.col("source"), _key("doc_id", seed).alias("key"),
         F.coalesce(F.regexp_count("text", F.lit(NOT_SPACE + "+")), F.lit(0)).cast("long").alias("size")), "mix")
     bits = min(30, max(0, math.ceil(math.log2(max(1, narrow.count()) / BUCKET_ROWS))))
-    placed = narrow.withColumn("bucket", F.shiftrightunsigned(F.col("key"), 63 - bits + 1) if bits else F.lit(0))
+    placed = narrow.withColumn("bucket", F.shiftright("key", 63 - bits))
     sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("n"))
     budget = targets(sums.groupBy("source").agg(F.sum("n").alias("source_size")), **shares)
     ahead = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

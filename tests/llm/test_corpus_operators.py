@@ -88,6 +88,16 @@ def test_mix_takes_each_target_exactly_and_repeats(spark, sf001):
     assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_mixed_documents_meet_their_targets_over_many_buckets(spark):
+    docs = spark.range(5 * mixing.BUCKET_ROWS).select(
+        F.col("id").alias("doc_id"), F.lit("two words").alias("text"),
+        F.when(F.col("id") % 10 < 2, "a").when(F.col("id") % 10 < 7, "b").otherwise("c").alias("source"))
+    sizes = docs.groupBy("source").agg((2 * F.count("*")).alias("source_size"))
+    want = {r.source: r.target for r in mixing.targets(sizes).collect()}
+    found = {r["source"]: 2 * r["count"] for r in mixing.mix_documents(docs).groupBy("source").count().collect()}
+    assert found == pytest.approx(want, abs=2)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = [f"w{i}" for i in range(60)]
     rows = [(0, " ".join(base)), (1, " ".join(base).upper()), (2, " ".join(base[:30] + ["new"] + base[30:])),

@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 from docshred.session import stage
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"(class|id|role|hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 RAW = frozenset("script style template noscript textarea title iframe svg math object canvas select".split())
@@ -39,12 +39,21 @@ CLOSES = {**{t: {"p"} for t in BLOCKS}, "li": {"p", "li"}, "dt": {"p", "dt", "dd
           "tr": {"p", "td", "th", "tr"}, "td": {"p", "td", "th"}, "th": {"p", "td", "th"}}
 SCOPES = frozenset("ul ol dl table article main section div body html td th".split())
 ASIDE = frozenset("nav footer aside form button dialog menu head".split()) | RAW
-ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sidebar|side-?bar|menu|nav|navbar|navigation|footer|comments?|comment-?list|"
-    r"disqus|replies|cookies?|consent|notice|notification|alert|newsletter|subscribe|promo\w*|sponsor\w*|share|sharing|"
-    r"social|related|recommended|breadcrumbs?|popup|modal|overlay|login|search|widget|complementary|contentinfo|dialog|toolbar)"
-    r"(?:$|[\s_-])", re.I)
-PAGE_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
+#: Classes, ids and roles of side matter.  Only whole names count: "no-sidebar" or "comments-open"
+#: tell how a page looks, not what an element holds.
+ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertisements advertising ad-container ad-slot ad-wrapper
+banner sidebar side-bar left-sidebar right-sidebar sidebar-left sidebar-right menu main-menu nav navbar nav-bar nav-menu
+main-nav site-nav navigation main-navigation site-navigation post-navigation footer site-footer page-footer comment
+comments comment-list commentlist comments-area comments-section comment-section comment-form comment-respond
+disqus disqus_thread replies cookie cookies cookie-notice cookie-banner cookie-bar cookie-consent consent
+consent-banner notice notification notifications alert newsletter newsletter-signup newsletter-form subscribe
+subscribe-form promo promos promotion sponsor sponsors sponsored share share-buttons share-bar sharing social
+social-share social-links social-media related related-posts related-articles related-content related-links
+recommended recommended-posts breadcrumb breadcrumbs popup modal overlay login login-form search search-form
+search-box searchform widget widget-area complementary contentinfo dialog toolbar""".split())
+#: The same outside of articles.
+PAGE_HEADERS = frozenset("header site-header page-header main-header masthead topbar top-bar".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 Tree = tuple[str, tuple]  # label, children
 
@@ -101,8 +110,12 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], lis
             found = {a[0].lower(): a[1] or a[2] or a[3] for a in ATTRIBUTE.findall(tag[3])}
             names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
             side = side or "hidden" in found or "display:none" in found.get("style", "").replace(" ", "").lower()
-        marked = bool(names) and bool(ASIDE_NAME.search(names) or not article and PAGE_HEADER.search(names))
-        side = side or name in ASIDE or marked and name not in ("html", "body") or name == "header" and not article
+            if not side and name not in ("html", "body", "main", "article"):
+                # The id of a heading or of an article's section is a link target made from its title.
+                anchor = name in HEADINGS or name == "section" and article
+                said = {x for k in ("class", "role", *(() if anchor else ("id",))) for x in found.get(k, "").lower().split()}
+                side = not said.isdisjoint(ASIDE_NAMES) or not article and not said.isdisjoint(PAGE_HEADERS)
+        side = side or name in ASIDE or name == "header" and not article
         article = article or (name in ("article", "main") and not side)
         if name in BLOCKS:
             label = f"{name}.{names}".strip(".")

@@ -167,6 +167,18 @@ def test_articles_lose_side_matter_and_template_texts(spark):
     assert found[8] == "" and found[9] == "plain < text"
 
 
+def page_text(html):
+    return [text for text, *_ in html_text.page_blocks(html)[0]]
+
+
+def test_only_whole_names_mark_side_matter():
+    for tag in ('article class="post comments-open"', 'div class="content no-sidebar"', 'main class="has-sidebar"',
+                'article class="related"', 'p data-id="menu" title="a hidden menu"'):
+        assert page_text(f"<body><{tag}>Text</{tag.split()[0]}>") == ["Text"], tag
+    assert page_text('<article><h2 id="search">Search</h2><section id="related">Others</section>'
+                     '<div class="box Comments">First!</div></article><div id="sidebar">Links</div>') == ["Search", "Others"]
+
+
 def test_held_out_language_toxicity_and_quality(spark, sf001):
     folder = sf001.replace("sf0.01", "sf0.1")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").join(

@@ -31,6 +31,9 @@ ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 RAW = frozenset("script style template noscript textarea title iframe svg math object canvas select".split())
+RAW_END = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>", re.I) for t in RAW}
+#: Raw elements that hold characters only: without a closing tag they reach to the page's end.
+PLAIN = frozenset("script style textarea title iframe".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot
 th thead tr ul""".split())
@@ -63,7 +66,7 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], lis
     elements as nested ``[label, children]`` lists.  ``node`` holds child positions from the root."""
     root = ["", []]
     stack = [("", False, False, root, ())]  # tag, side matter, article, tree node, its position
-    blocks, parts, at, raw = [], [], 0, None
+    blocks, parts, at, unclosed = [], [], 0, set()
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
@@ -71,11 +74,7 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], lis
             blocks.append((text, stack[-1][2], stack[-1][4]))
         parts.clear()
 
-    for tag in MARKUP.finditer(html):
-        if raw is not None:
-            if tag[2] and tag[1] and tag[2].lower() == raw:
-                raw, at = None, tag.end()
-            continue
+    while tag := MARKUP.search(html, at):
         if tag.start() > at and not stack[-1][1]:
             parts.append(html[at:tag.start()])
         at = tag.end()
@@ -96,7 +95,14 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], lis
         if name in VOID:
             continue
         if name in RAW:
-            raw = name if not tag[3].endswith("/") else None
+            # What it holds is not markup of the page, so its end is looked for directly.
+            if not tag[3].endswith("/") and name not in unclosed:
+                if end := RAW_END[name].search(html, at):
+                    at = end.end()
+                elif name in PLAIN:
+                    at = len(html)
+                else:
+                    unclosed.add(name)
             continue
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in CLOSES.get(name, ()):
@@ -125,10 +131,9 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], lis
             node = node[1][-1]
         if len(stack) < 200:
             stack.append((name, side, article, node, place))
-    if raw is None:
-        if not stack[-1][1]:
-            parts.append(html[at:].partition("<")[0])
-        end_block()
+    if not stack[-1][1]:
+        parts.append(html[at:].partition("<")[0])
+    end_block()
     return blocks, root
 
 

@@ -179,6 +179,13 @@ def test_only_whole_names_mark_side_matter():
                      '<div class="box Comments">First!</div></article><div id="sidebar">Links</div>') == ["Search", "Others"]
 
 
+def test_scripts_end_at_their_closing_tag():
+    for code in ("for(var i=0;i<n;i++){f(i)}", "x = '<!--'", 'if (a<b) s = "'):
+        assert page_text(f"<p>Before</p><script>{code}</script><p>After</p>") == ["Before", "After"], code
+    assert page_text("<p>Before<canvas><p>After") == ["Before", "After"]
+    assert page_text("<p>Before<script>f(") == ["Before"]
+
+
 def test_held_out_language_toxicity_and_quality(spark, sf001):
     folder = sf001.replace("sf0.01", "sf0.1")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").join(

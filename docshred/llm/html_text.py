@@ -15,6 +15,7 @@ and once for the extraction and are not grouped by host.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
@@ -58,22 +59,28 @@ search-box searchform widget widget-area complementary contentinfo dialog toolba
 PAGE_HEADERS = frozenset("header site-header page-header main-header masthead topbar top-bar".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-Tree = tuple[str, tuple]  # label, children
+#: The nodes of a page in document order, each with its depth and label.
+Tree = list[tuple[int, str]]
 
 
-def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], list]:
+def page_blocks(html: str) -> tuple[list[tuple[str, bool, int]], Tree]:
     """Text blocks ``(text, in article, node)`` outside of side matter, and the tree of all block
-    elements as nested ``[label, children]`` lists.  ``node`` holds child positions from the root."""
-    root = ["", []]
-    stack = [("", False, False, root, ())]  # tag, side matter, article, tree node, its position
+    elements.  ``node`` is a position in the tree."""
+    tree, last = [(0, "")], [0]  # last: each node's last child, 0 for none
+    stack = [("", False, False, 0)]  # tag, side matter, article, tree node
+    opened = Counter()  # tags on the stack
     blocks, parts, at, unclosed = [], [], 0, set()
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
-            blocks.append((text, stack[-1][2], stack[-1][4]))
+            blocks.append((text, stack[-1][2], stack[-1][3]))
         parts.clear()
 
+    def close(depth: int) -> None:
+        opened.subtract(s[0] for s in stack[depth:])
+        del stack[depth:]
+
     while tag := MARKUP.search(html, at):
         if tag.start() > at and not stack[-1][1]:
             parts.append(html[at:tag.start()])
@@ -84,11 +91,11 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], lis
         if name in BLOCKS:
             end_block()
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0) if opened[name] else 0
             if depth and name != "p" or depth and not any(s[0] in SCOPES for s in stack[depth:]):
                 if any(s[0] in BLOCKS for s in stack[depth:]):
                     end_block()
-                del stack[depth:]
+                close(depth)
             continue
         if name == "br":
             parts.append(" ")
@@ -104,13 +111,13 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], lis
                 else:
                     unclosed.add(name)
             continue
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i][0] in CLOSES.get(name, ()):
-                del stack[i:]
+        for i in range(len(stack) - 1, 0, -1) if name in CLOSES else ():
+            if stack[i][0] in CLOSES[name]:
+                close(i)
                 break
             if stack[i][0] in SCOPES:
                 break
-        _, side, article, node, place = stack[-1]
+        _, side, article, node = stack[-1]
         names = ""
         if tag[3]:
             found = {a[0].lower(): a[1] or a[2] or a[3] for a in ATTRIBUTE.findall(tag[3])}
@@ -124,50 +131,70 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], lis
         side = side or name in ASIDE or name == "header" and not article
         article = article or (name in ("article", "main") and not side)
         if name in BLOCKS:
-            label = f"{name}.{names}".strip(".")
-            if not node[1] or node[1][-1][0] != label:
-                node[1].append([label, []])
-            place = (*place, len(node[1]) - 1)
-            node = node[1][-1]
-        if len(stack) < 200:
-            stack.append((name, side, article, node, place))
+            label = f"{name}.{' '.join(names.split())}".strip(".")
+            if not last[node] or tree[last[node]][1] != label:
+                tree.append((tree[node][0] + 1, label))
+                last[node] = len(last)
+                last.append(0)
+            node = last[node]
+        stack.append((name, side, article, node))
+        opened[name] += 1
     if not stack[-1][1]:
         parts.append(html[at:].partition("<")[0])
     end_block()
-    return blocks, root
-
-
-def freeze(node: list) -> Tree:
-    return node[0], tuple(freeze(c) for c in node[1])
-
-
-@lru_cache(maxsize=20_000)
-def match(a: Tree, b: Tree) -> tuple[int, tuple]:
-    """Simple tree matching: size of the largest match and its pairs of child positions, nested."""
-    if a[0] != b[0]:
-        return 0, ()
-    rows = [[(0, None)] * (len(b[1]) + 1)]
-    for i, x in enumerate(a[1]):
-        row = [(0, None)]
-        for j, y in enumerate(b[1]):
-            size, inner = match(x, y)
-            row.append(max((rows[i][j + 1][0], (i, j + 1, None)), (row[j][0], (i + 1, j, None)),
-                           (rows[i][j][0] + size, (i, j, inner)) if size else (-1, None), key=lambda v: v[0]))
-        rows.append(row)
-    pairs, i, j = [], len(a[1]), len(b[1])
-    while i and j:
-        up, left, inner = rows[i][j][1]
-        if inner is not None:
-            pairs.append((up, left, inner))
-        i, j = up, left
-    return 1 + rows[-1][-1][0], tuple(reversed(pairs))
-
-
-def aligned(pairs: tuple, page: tuple = (), reference: tuple = ()) -> Iterator[tuple[tuple, tuple]]:
-    """Positions of matched nodes in the page and in the reference."""
-    yield page, reference
-    for i, j, inner in pairs:
-        yield from aligned(inner, (*page, i), (*reference, j))
+    return blocks, tree
+
+
+def written(tree: Tree) -> str:
+    return "\n".join(f"{depth} {label}" for depth, label in tree)
+
+
+def read_tree(text: str) -> tuple[list[str], list[list[int]]]:
+    """Labels and children of the nodes of a written tree."""
+    labels, children, path = [], [], []
+    for line in text.split("\n"):
+        depth, _, label = line.partition(" ")
+        del path[int(depth):]
+        if path:
+            children[path[-1]].append(len(labels))
+        path.append(len(labels))
+        labels.append(label)
+        children.append([])
+    return labels, children
+
+
+def aligned(page: str, reference: str) -> dict[int, int]:
+    """Nodes of the page and the reference nodes they match, by simple tree matching.  Works
+    through lists of node pairs, so trees may have any depth."""
+    (names, inner), (others, outer) = read_tree(page), read_tree(reference)
+    pairs, sizes = [(0, 0)], {}
+
+    def best(a: int, b: int) -> list[list[int]]:
+        """Sizes of the largest matches between the first children of both."""
+        rows = [[0] * (len(outer[b]) + 1)]
+        for x in inner[a]:
+            row = [0]
+            for j, y in enumerate(outer[b]):
+                row.append(max(rows[-1][j + 1], row[j], rows[-1][j] + sizes.get((x, y), 0)))
+            rows.append(row)
+        return rows
+
+    for a, b in pairs:  # grows while it is read
+        pairs.extend((x, y) for x in inner[a] for y in outer[b] if names[x] == others[y])
+    for a, b in reversed(pairs):
+        sizes[a, b] = 1 + best(a, b)[-1][-1]
+    found = [(0, 0)]
+    for a, b in found:  # grows while it is read
+        rows, i, j = best(a, b), len(inner[a]), len(outer[b])
+        while i and j:
+            if rows[i][j] == rows[i - 1][j]:
+                i -= 1
+            elif rows[i][j] == rows[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                found.append((inner[a][i], outer[b][j]))
+    return dict(found)
 
 
 def template_texts(pages: DataFrame, share: float = 0.8, least_pages: int = 5) -> DataFrame:
@@ -177,14 +204,14 @@ def template_texts(pages: DataFrame, share: float = 0.8, least_pages: int = 5) -
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
-                blocks, root = page_blocks(html)
-                texts = [(repr(node), xxh3_64_intdigest(text) - (1 << 63)) for text, _, node in blocks]
-                rows.append((host, repr(freeze(root)), xxh3_64_intdigest(repr(texts)) - (1 << 63),
+                blocks, tree = page_blocks(html)
+                texts = [(node, xxh3_64_intdigest(text) - (1 << 63)) for text, _, node in blocks]
+                rows.append((host, written(tree), xxh3_64_intdigest(repr(texts)) - (1 << 63),
                              [n for n, _ in texts], [h for _, h in texts]))
             yield pd.DataFrame(rows, columns=["host", "tree", "page", "nodes", "texts"])
 
     found = stage(pages.mapInPandas(
-        trees, "host string, tree string, page long, nodes array<string>, texts array<long>")
+        trees, "host string, tree string, page long, nodes array<int>, texts array<long>")
         .dropDuplicates(["host", "page"]), "page-trees")
     # Both results have one row per host.  Written first, their size is known, and joining them
     # shuffles neither trees nor pages, of which one host may hold a large share.
@@ -192,12 +219,7 @@ def template_texts(pages: DataFrame, share: float = 0.8, least_pages: int = 5) -
                       .filter(F.col("pages") >= least_pages), "page-references")
 
     def align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from ast import literal_eval
-
-        @lru_cache(maxsize=5_000)
-        def places(tree: str, reference: str) -> dict[str, str]:
-            return {repr(a): repr(b) for a, b in aligned(match(literal_eval(tree), literal_eval(reference))[1])}
-
+        places = lru_cache(maxsize=5_000)(aligned)
         for batch in batches:
             rows = set()
             for i, (host, tree, other, pages_) in enumerate(zip(batch["host"], batch["tree"], batch["reference"], batch["pages"])):
@@ -205,7 +227,7 @@ def template_texts(pages: DataFrame, share: float = 0.8, least_pages: int = 5) -
                 rows |= {(host, to[n], h, pages_, i) for n, h in zip(batch["nodes"].iloc[i], batch["texts"].iloc[i]) if n in to}
             yield pd.DataFrame([r[:4] for r in rows], columns=["host", "node", "text", "pages"])
 
-    return stage(found.join(reference, "host").mapInPandas(align, "host string, node string, text long, pages long")
+    return stage(found.join(reference, "host").mapInPandas(align, "host string, node int, text long, pages long")
                  .groupBy("host", "node", "text").agg(F.count("*").alias("n"), F.max("pages").alias("pages"))
                  .filter(F.col("n") >= share * F.col("pages")).groupBy("host").agg(F.collect_set("text").alias("fixed")), "page-templates")
 

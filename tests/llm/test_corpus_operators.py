@@ -186,6 +186,14 @@ def test_scripts_end_at_their_closing_tag():
     assert page_text("<p>Before<script>f(") == ["Before"]
 
 
+def test_deep_pages_keep_their_text_and_align(spark):
+    page = ("<article><div><p>First {0}</p>" + "<div>" * 1500 + "<nav>Menu</nav><p>Deep {0}</p><p>Printed by us</p>" + "</div>" * 1500
+            + "<p>Last {0}</p></div></article><p>Outside</p>")
+    rows = [(i, "https://deep.example/", page.format(i)) for i in range(6)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"First {i}\n\nDeep {i}\n\nLast {i}" for i in range(6)}
+
+
 def test_held_out_language_toxicity_and_quality(spark, sf001):
     folder = sf001.replace("sf0.01", "sf0.1")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").join(

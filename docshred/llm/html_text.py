@@ -1,15 +1,18 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from few templates.  Every page is reduced to its element tree, in which
-runs of equal siblings count as one, and aligned with a reference page of its host by simple
-tree matching (the largest set of matched nodes that keeps parents and order).  Texts that
-stay the same at an aligned node over nearly all of the host's pages belong to the template;
-nodes whose text varies are content slots.  Elements that by their kind hold no article text,
-such as menus, forms or reader comments, are left out as well, so a host with a single page
-gives its article too.
-
-Trees are small and most repeat, so alignment is cheap; page texts are read once for the trees
-and once for the extraction and are not grouped by host.
+runs of equal siblings count as one, and aligned by simple tree matching (the largest set of
+matched nodes that keeps parents and order) with a reference page of its host and with one of
+the host's pages of the same frame: the containers around the content, which tell templates
+apart.  Texts that stay the same at an aligned node over nearly all of these pages belong to the
+template; nodes whose text varies are content slots.  Elements that by their kind hold no article
+text, such as menus, forms or reader comments, are left out as well, so a host with a single
+page gives its article too.
+
+Copies of one article agree in its text as pages agree in their template.  A page therefore
+counts as one part in as many as share at least half of its text: copies together count once.
+
+Pages are read once; trees and hashes of texts are compared without being grouped by host.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from docshred.session import stage
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+#: Numbers in names count pages or elements and do not tell templates apart.
+NUMBER = re.compile(r"\d+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 RAW = frozenset("script style template noscript textarea title iframe svg math object canvas select".split())
@@ -38,6 +43,9 @@ PLAIN = frozenset("script style textarea title iframe".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot
 th thead tr ul""".split())
+#: Blocks that articles of one template hold or not.
+CONTENT = frozenset("""address blockquote caption center dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p
+pre summary table tbody td tfoot th thead tr ul""".split())
 #: An opening tag closes an open element of the group it is in.
 CLOSES = {**{t: {"p"} for t in BLOCKS}, "li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"},
           "tr": {"p", "td", "th", "tr"}, "td": {"p", "td", "th"}, "th": {"p", "td", "th"}}
@@ -131,7 +139,7 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, int]], Tree]:
         side = side or name in ASIDE or name == "header" and not article
         article = article or (name in ("article", "main") and not side)
         if name in BLOCKS:
-            label = f"{name}.{' '.join(names.split())}".strip(".")
+            label = f"{name}.{NUMBER.sub('0', ' '.join(names.split()))}".strip(".")
             if not last[node] or tree[last[node]][1] != label:
                 tree.append((tree[node][0] + 1, label))
                 last[node] = len(last)
@@ -149,6 +157,21 @@ def written(tree: Tree) -> str:
     return "\n".join(f"{depth} {label}" for depth, label in tree)
 
 
+def frame(tree: Tree) -> int:
+    """A hash of the containers of a page, without content elements and what is in them."""
+    kept, content = {}, None
+    for depth, label in tree:
+        if content is None or depth <= content:
+            content = depth if label.partition(".")[0] in CONTENT else None
+            if content is None:
+                kept[f"{depth} {label}"] = None
+    return digest("\n".join(kept))
+
+
+def digest(text: str) -> int:
+    return xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
 def read_tree(text: str) -> tuple[list[str], list[list[int]]]:
     """Labels and children of the nodes of a written tree."""
     labels, children, path = [], [], []
@@ -163,6 +186,7 @@ def read_tree(text: str) -> tuple[list[str], list[list[int]]]:
     return labels, children
 
 
+@lru_cache(maxsize=10_000)
 def aligned(page: str, reference: str) -> dict[int, int]:
     """Nodes of the page and the reference nodes they match, by simple tree matching.  Works
     through lists of node pairs, so trees may have any depth."""
@@ -197,39 +221,43 @@ def aligned(page: str, reference: str) -> dict[int, int]:
     return dict(found)
 
 
-def template_texts(pages: DataFrame, share: float = 0.8, least_pages: int = 5) -> DataFrame:
-    """``host, fixed``: hashes of the texts that an aligned node carries on at least ``share`` of a
-    host's differing pages, of which there must be ``least_pages``.  Input: ``host, html``."""
-    def trees(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for host, html in zip(batch["host"], batch["html"]):
-                blocks, tree = page_blocks(html)
-                texts = [(node, xxh3_64_intdigest(text) - (1 << 63)) for text, _, node in blocks]
-                rows.append((host, written(tree), xxh3_64_intdigest(repr(texts)) - (1 << 63),
-                             [n for n, _ in texts], [h for _, h in texts]))
-            yield pd.DataFrame(rows, columns=["host", "tree", "page", "nodes", "texts"])
-
-    found = stage(pages.mapInPandas(
-        trees, "host string, tree string, page long, nodes array<int>, texts array<long>")
-        .dropDuplicates(["host", "page"]), "page-trees")
-    # Both results have one row per host.  Written first, their size is known, and joining them
+def page_weights(pages: DataFrame) -> DataFrame:
+    """``pages`` (one row per ``host, page``; ``hashes, lengths`` of its texts) with ``weight``: one
+    part in the number of the host's pages that share at least half of the page's text."""
+    texts = pages.select("host", "page", F.explode(F.array_distinct(F.arrays_zip("hashes", "lengths"))).alias("t")).select(
+        "host", "page", F.col("t.hashes").alias("text"), F.col("t.lengths").alias("length"))
+    # Most texts are on one page only; the others are few and are written first, so that joining
+    # them need not shuffle the pages.
+    shared = stage(texts.groupBy("host", "text").agg(F.count("*").alias("n")).filter("n > 1"), "shared-texts")
+    copies = stage(texts.join(shared, ["host", "text"], "left").groupBy("host", "page")
+                   .agg(F.percentile(F.coalesce("n", F.lit(1)), F.lit(0.5), F.col("length")).alias("copies"))
+                   .filter("copies > 1"), "page-copies")
+    return pages.join(copies, ["host", "page"], "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1.0)))
+
+
+def template_texts(pages: DataFrame, keys: list[str], share: float = 0.8, least_pages: int = 5) -> DataFrame:
+    """``*keys, reference, fixed`` for each group of ``pages`` that counts as ``least_pages``: the
+    tree of its reference page, and node and hash of the texts that an aligned node carries on at
+    least ``share`` of the group."""
+    # Results have one row per group.  Written first, their size is known, and joining them
     # shuffles neither trees nor pages, of which one host may hold a large share.
-    reference = stage(found.groupBy("host").agg(F.min_by("tree", F.struct("page", "tree")).alias("reference"), F.count("*").alias("pages"))
-                      .filter(F.col("pages") >= least_pages), "page-references")
+    reference = stage(pages.groupBy(*keys).agg(F.min_by("tree", F.struct("page", "tree")).alias("reference"), F.sum("weight").alias("total"))
+                      .filter(F.col("total") >= least_pages - 1e-6), "page-references")
 
     def align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = lru_cache(maxsize=5_000)(aligned)
         for batch in batches:
-            rows = set()
-            for i, (host, tree, other, pages_) in enumerate(zip(batch["host"], batch["tree"], batch["reference"], batch["pages"])):
-                to = places(tree, other)
-                rows |= {(host, to[n], h, pages_, i) for n, h in zip(batch["nodes"].iloc[i], batch["texts"].iloc[i]) if n in to}
-            yield pd.DataFrame([r[:4] for r in rows], columns=["host", "node", "text", "pages"])
+            rows = []
+            for *group, tree, other, nodes, hashes, weight in batch.itertuples(index=False):
+                to = aligned(tree, other)
+                rows += [(*group, text, weight) for text in {f"{to[n]} {h}" for n, h in zip(nodes, hashes) if n in to}]
+            yield pd.DataFrame(rows, columns=[*keys, "text", "weight"])
 
-    return stage(found.join(reference, "host").mapInPandas(align, "host string, node int, text long, pages long")
-                 .groupBy("host", "node", "text").agg(F.count("*").alias("n"), F.max("pages").alias("pages"))
-                 .filter(F.col("n") >= share * F.col("pages")).groupBy("host").agg(F.collect_set("text").alias("fixed")), "page-templates")
+    types = ", ".join(f"{k} {pages.schema[k].dataType.simpleString()}" for k in keys)
+    fixed = (pages.join(reference, keys).select(*keys, "tree", "reference", "nodes", "hashes", "weight")
+             .mapInPandas(align, f"{types}, text string, weight double")
+             .groupBy(*keys, "text").agg(F.sum("weight").alias("n")).join(reference, keys)
+             .filter(F.col("n") >= share * F.col("total") - 1e-6))
+    return stage(fixed.groupBy(*keys).agg(F.first("reference").alias("reference"), F.collect_set("text").alias("fixed")), "page-templates")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -238,24 +266,45 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks are joined in page order by an empty line; inside a block, white space runs are one
     space.  If a page marks an article, only blocks inside it count.  Null and empty pages and
     pages without article text give an empty text; pages with a null url share one host, as do
-    all whose url names none; repeated pages are extracted each and count once for the template."""
+    all whose url names none; repeated pages are extracted each and count once for the template.
+    Where template texts make up more than half of nearly every article, they look like copies
+    and stay."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://([^/?#]+)", 1))
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    fixed = template_texts(pages.select("host", "html"))
+    id_type = pages.schema["page_id"].dataType.simpleString()
 
-    def extract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = []
-            for html, constant in zip(batch["html"], batch["fixed"]):
-                blocks, _ = page_blocks(html)
+            rows = []
+            for page_id, url, name, html in batch.itertuples(index=False):
+                blocks, tree = page_blocks(html)
                 if any(article for _, article, _ in blocks):
                     blocks = [b for b in blocks if b[1]]
-                drop = set() if constant is None else set(constant)
-                texts.append("\n\n".join(t for t, _, _ in blocks
-                                         if not drop or xxh3_64_intdigest(t) - (1 << 63) not in drop))
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
-                                "n_chars": [len(t) for t in texts]})
+                texts, nodes = [b[0] for b in blocks], [b[2] for b in blocks]
+                hashes = [digest(t) for t in texts]
+                rows.append((page_id, url, name, frame(tree), written(tree), digest(repr((nodes, hashes))), nodes, hashes,
+                             [len(t) for t in texts], texts))
+            yield pd.DataFrame(rows, columns=["page_id", "url", "host", "frame", "tree", "page", "nodes", "hashes", "lengths", "texts"])
 
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    return (pages.join(fixed, "host", "left")
+    found = stage(pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html")).mapInPandas(
+        read, f"page_id {id_type}, url string, host string, frame long, tree string, page long, nodes array<int>, "
+              "hashes array<long>, lengths array<int>, texts array<string>"), "page-texts")
+    distinct = stage(found.select("host", "frame", "tree", "page", "nodes", "hashes", "lengths").dropDuplicates(["host", "page"]), "page-trees")
+    weighed = page_weights(distinct)
+    of_host = template_texts(weighed, ["host"])
+    of_frame = template_texts(weighed, ["host", "frame"]).withColumnsRenamed({"reference": "reference_2", "fixed": "fixed_2"})
+
+    def extract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for tree, nodes, hashes, texts, *templates in batch[columns].itertuples(index=False):
+                drop = set()
+                for reference, fixed in (templates[:2], templates[2:]):
+                    if fixed is not None:
+                        to, constant = aligned(tree, reference), set(fixed)
+                        drop |= {i for i, (n, h) in enumerate(zip(nodes, hashes)) if f"{to.get(n)} {h}" in constant}
+                out.append("\n\n".join(t for i, t in enumerate(texts) if i not in drop))
+            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": out, "n_chars": [len(t) for t in out]})
+
+    columns = ["tree", "nodes", "hashes", "texts", "reference", "fixed", "reference_2", "fixed_2"]
+    return (found.join(of_host, "host", "left").join(of_frame, ["host", "frame"], "left").select("page_id", "url", *columns)
             .mapInPandas(extract, f"page_id {id_type}, url string, text string, n_chars long"))

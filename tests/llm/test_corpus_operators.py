@@ -194,6 +194,26 @@ def test_deep_pages_keep_their_text_and_align(spark):
     assert {r.page_id: r.text for r in found} == {i: f"First {i}\n\nDeep {i}\n\nLast {i}" for i in range(6)}
 
 
+def test_templates_are_told_from_copies_and_from_each_other(spark):
+    words = lambda i: " ".join(f"w{i}x{j}" for j in range(12))
+    page = lambda kind, texts: f'<div class="{kind}"><article>' + "".join(f"<p>{t}</p>" for t in texts) + "</article></div>"
+    story = [words(f"s{k}") for k in range(6)]
+    bodies, wanted = [], []
+    for i in range(30):  # copies of one story, each with another paragraph edited
+        texts = [f"{t} edit{i}" if k == i % 6 else t for k, t in enumerate(story)]
+        bodies.append(("copies", page("news", texts)))
+        wanted.append(texts)
+    for i in range(20):  # two templates, each with a line of its own; one article quotes the other's
+        kind, line = ("blog", "Written for the blog") if i % 5 < 3 else ("shop", "Sent within a day")
+        texts = [words(f"a{i}"), words(f"b{i}")]
+        quote = "<blockquote>Written for the blog</blockquote>" if i == 0 else ""
+        bodies.append(("two", page(kind, [*texts, line]).replace("</article>", f"{quote}</article>")))
+        wanted.append([*texts, "Written for the blog"] if quote else texts)
+    rows = [(i, f"https://{host}.example/{i}", html) for i, (host, html) in enumerate(bodies)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text.split("\n\n") for r in found} == dict(enumerate(wanted))
+
+
 def test_held_out_language_toxicity_and_quality(spark, sf001):
     folder = sf001.replace("sf0.01", "sf0.1")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").join(

@@ -18,7 +18,7 @@ NO_LETTERS = re.compile(r"[\W\d_]+")
 def gram_buckets(text: str | None, n: int, bits: int, letters: bool = False) -> Iterator[np.ndarray]:
     """Bucket numbers below ``2**bits`` of all ``n``-grams (``n`` up to 6) of the lower-cased text
     with its white space runs as single spaces and one space at either end.  With ``letters``,
-    runs of anything but letters count as white space."""
+    runs of anything but letters count as white space.  With 64 bits they are signed."""
     if not isinstance(text, str):
         return
     plain = f" {' '.join((NO_LETTERS.sub(' ', text) if letters else text).lower().split())} "

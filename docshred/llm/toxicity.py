@@ -10,8 +10,8 @@ its two log-likelihoods per character, and a one-variable logistic regression fi
 same training documents turns that into a score.
 
 Counting covers every labelled training document; counts are summed per task before the
-shuffle.  The n-gram space is hashed to ``2**BITS`` buckets, which bounds the table that scoring
-tasks receive.
+shuffle.  N-grams are told apart by 64-bit hashes, however many there are.  Scoring tasks receive
+those with a difference, which are few.
 """
 
 from __future__ import annotations
@@ -29,39 +29,58 @@ from docshred.llm.chargrams import gram_buckets
 from docshred.llm.common import fold
 from docshred.session import stage
 
-GRAM, BITS = 5, 22
+GRAM, BITS = 5, 64
+#: N-grams a task holds before it sums them, and sums it holds before it passes them on.
+HELD = 4_000_000
 
 
 def class_counts(labelled: DataFrame) -> DataFrame:
-    """``bucket, toxic, ordinary``: documents of each class with the n-gram; bucket -1 counts
+    """``gram, toxic, ordinary``: documents of each class with the n-gram; the null n-gram counts
     all.  Input: ``text, label`` (1 is toxic)."""
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, total = np.zeros((2, 1 << BITS), dtype=np.int32), [0, 0]
+        none = np.zeros(0, dtype=np.int64)
+        total, held, size, sums = [0, 0], ([none], [none]), 0, (none, none, none)
+
+        def summed() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """``sums`` and the held n-grams of both classes."""
+            (ordinary, n), (toxic, m) = (np.unique(np.concatenate(h), return_counts=True) for h in held)
+            grams, at = np.unique(np.concatenate([sums[0], toxic, ordinary]), return_inverse=True)
+            add = lambda *parts: np.bincount(at, np.concatenate(parts), len(grams)).astype(np.int64)
+            return grams, add(sums[1], m, 0 * n), add(sums[2], 0 * m, n)
+
+        def rows() -> Iterator[pd.DataFrame]:
+            for i in range(0, len(sums[0]), 100_000):
+                yield pd.DataFrame(dict(zip(("gram", "toxic", "ordinary"), (x[i:i + 100_000] for x in sums))))
+
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
                 total[label] += 1
                 parts = list(gram_buckets(text, GRAM, BITS))
                 if parts:
-                    seen[label][np.unique(np.concatenate(parts))] += 1
-        used = np.flatnonzero(seen.any(axis=0))
-        yield pd.DataFrame({"bucket": [-1], "toxic": [total[1]], "ordinary": [total[0]]})
-        for at in range(0, len(used), 100_000):
-            part = used[at:at + 100_000]
-            yield pd.DataFrame({"bucket": part, "toxic": seen[1][part], "ordinary": seen[0][part]})
+                    held[label].append(np.unique(np.concatenate(parts)))
+                    size += len(held[label][-1])
+                if size > HELD:
+                    sums, held, size = summed(), ([none], [none]), 0
+                    if len(sums[0]) > HELD:
+                        yield from rows()
+                        sums = (none, none, none)
+        sums = summed()
+        yield from rows()
+        yield pd.DataFrame({"gram": pd.array([None], dtype="Int64"), "toxic": [total[1]], "ordinary": [total[0]]})
 
-    return (labelled.mapInPandas(count, "bucket long, toxic long, ordinary long")
-            .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    return (labelled.mapInPandas(count, "gram long, toxic long, ordinary long")
+            .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def likelihood_ratios(counts: DataFrame, discount: float = 5.0) -> np.ndarray:
-    """log P(n-gram | toxic) - log P(n-gram | ordinary) by bucket, from :func:`class_counts`.
+def likelihood_ratios(counts: DataFrame, discount: float = 5.0) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams, sorted, and their log P(n-gram | toxic) - log P(n-gram | ordinary), from
+    :func:`class_counts`.
 
     ``discount`` is in standard deviations of the expected count.  Only n-grams with a difference
-    leave the executors, at most ``2**BITS``."""
-    table = np.zeros(1 << BITS, dtype=np.float32)
-    total = counts.filter("bucket = -1").first()
+    leave the executors; that of all others is 0."""
+    total = counts.filter("gram IS NULL").first()
     if total is None or not total["toxic"] or not total["ordinary"]:
-        return table
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32)
     nt, no = float(total["toxic"]), float(total["ordinary"])
     both = F.col("toxic") + F.col("ordinary")
     shared = both * (nt / (nt + no))
@@ -69,10 +88,11 @@ def likelihood_ratios(counts: DataFrame, discount: float = 5.0) -> np.ndarray:
         F.lit(0.0), F.abs(F.col("toxic") - shared) - discount * F.sqrt(shared) - 1)
     ratio = (F.log((shared + F.col("excess") + 0.5) / nt)
              - F.log((F.greatest(F.lit(0.0), both - shared - F.col("excess")) + 0.5) / no))
-    found = (counts.filter("bucket >= 0").withColumn("excess", excess).filter("excess != 0")
-             .select("bucket", ratio.alias("ratio")).toPandas())
-    table[found["bucket"].to_numpy(dtype=np.int64)] = found["ratio"].to_numpy(dtype=np.float32)
-    return table
+    found = (counts.filter("gram IS NOT NULL").withColumn("excess", excess).filter("excess != 0")
+             .select("gram", ratio.cast("float").alias("ratio")).toArrow())
+    grams, ratios = found["gram"].to_numpy(), found["ratio"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order], ratios[order]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_fold: int = 0,
@@ -86,16 +106,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_fold
     learn = (labels.filter(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id"), folds) != held_fold))
              .select("doc_id", F.col("toxic").cast("int").alias("label")))
     counts = stage(class_counts(docs.join(learn, "doc_id").select("text", "label")), "toxicity-counts")
-    found = likelihood_ratios(counts)
-    used = np.flatnonzero(found)
-    sent = docs.sparkSession.sparkContext.broadcast((used, found[used]))
+    sent = docs.sparkSession.sparkContext.broadcast(likelihood_ratios(counts))
 
     def measure(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(1 << BITS, dtype=np.float32)
-        table[sent.value[0]] = sent.value[1]
+        grams, ratios = sent.value
+
+        def total(found: np.ndarray) -> float:
+            if not len(grams):
+                return 0.0
+            at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+            return ratios[at[grams[at] == found]].sum(dtype=np.float64)
 
         def mean(text: str | None) -> float:
-            parts = [(table[g].sum(dtype=np.float64), len(g)) for g in gram_buckets(text, GRAM, BITS)]
+            parts = [(total(g), len(g)) for g in gram_buckets(text, GRAM, BITS)]
             return float(sum(s for s, _ in parts) / max(1, sum(n for _, n in parts)))
 
         for batch in batches:

@@ -224,6 +224,15 @@ def test_held_out_language_toxicity_and_quality(spark, sf001):
     assert hits(queries.modelled_quality(spark, folder), "quality = predicted") > 0.97
 
 
+def test_toxicity_counts_tell_all_ngrams_apart(spark):
+    letters = np.random.default_rng(7).integers(97, 123, size=(300, 2000), dtype=np.uint8)
+    texts = [row.tobytes().decode() for row in letters]
+    want = Counter(g for t in texts for g in {f" {t} "[j:j + 5] for j in range(len(t) - 2)})
+    docs = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, label int")
+    counts = toxicity.class_counts(docs).filter("gram IS NOT NULL").agg(F.count("*"), F.sum(F.col("toxic") + F.col("ordinary"))).first()
+    assert tuple(counts) == (len(want), sum(want.values()))
+
+
 def test_pipeline_packs_what_the_stages_keep(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for name, apply in corpus_pipeline.STAGES[:-1]:

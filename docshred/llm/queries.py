@@ -4,9 +4,10 @@ and a folder of Parquet tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docshred.llm import (html_text, language, mixing, packing, quality_model, quality_rules,
-                           shingle_join, token_counts, toxicity, vector_links)
+from docshred.llm import (html_text, language, line_dedup, mixing, packing, pivot_clusters, quality_model,
+                           quality_rules, shingle_join, token_counts, toxicity, vector_links)
 from docshred.llm.common import table
 
 
@@ -59,3 +60,14 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every embedding."""
     return vector_links.linked_vectors(table(spark, folder, "embeddings"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The k-means cluster of every embedding, in exact integer arithmetic."""
+    return pivot_clusters.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document loses to earlier ones, and the digest of what it keeps."""
+    found = line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -9,7 +9,6 @@ centroid than the documents that formed it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from docshred.llm.common import fold
 from docshred.session import stage
 
 GRAM, BITS = 3, 12
-LETTER = re.compile(r"[^\W\d_]")
 #: Documents per language that the centroids are clustered from.
 SAMPLE = 600
 
@@ -110,7 +108,7 @@ def identify_language(docs: DataFrame, folds: int = 4, held_fold: int = 2, per_l
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                lettered = np.array([isinstance(t, str) and bool(LETTER.search(t)) for t in part["text"]]) & (len(names) > 0)
+                lettered = np.array([isinstance(t, str) and any(map(str.isalpha, t)) for t in part["text"]]) & (len(names) > 0)
                 out = pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": "und", "score": 0.0, "rejected": True})
                 if lettered.any():
                     cosines = weigh(np.stack([gram_counts(t) for t in part["text"][lettered]]), idf) @ centres

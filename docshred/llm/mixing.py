@@ -90,12 +90,12 @@ def mix_documents(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     not shuffled.  Documents without words are left out: a mix of words takes none of them."""
     plan = plan_mix(docs, seed, **shares)
     # Written first: its size is then known, and the join need not shuffle the documents.
-    cuts = stage(plan.groupBy(F.col("source").alias("_source"))
-                 .agg(F.max("whole").alias("_whole"),
-                      F.max(F.when(F.col("taken") > F.col("whole") * F.col("size"), F.struct("key", "doc_id"))).alias("_cut")), "cuts")
-    place = F.struct(_key("doc_id", seed).alias("key"), F.col("doc_id"))
-    again = F.col("_whole") + F.when(F.col("_cut").isNotNull() & (place <= F.col("_cut")), 1).otherwise(0)
-    return (docs.filter(F.col("text").rlike(NOT_SPACE))
-            .join(cuts, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("_again", F.explode(F.array_repeat(F.lit(0), again.cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    cuts = stage(plan.groupBy("source")
+                 .agg(F.max("whole").alias("whole"),
+                      F.max(F.when(F.col("taken") > F.col("whole") * F.col("size"), F.struct("key", "doc_id"))).alias("cut")), "cuts")
+    # The documents travel as one column, so that none of theirs can have the name of a column of the cuts.
+    rows = docs.filter(F.col("text").rlike(NOT_SPACE)).select(F.struct(*docs.columns).alias("doc"))
+    place = F.struct(_key("doc.doc_id", seed).alias("key"), F.col("doc.doc_id").alias("doc_id"))
+    again = F.col("whole") + F.when(F.col("cut").isNotNull() & (place <= F.col("cut")), 1).otherwise(0)
+    return (rows.join(cuts, F.col("doc.source").eqNullSafe(cuts["source"]))
+            .select("doc", F.explode(F.array_repeat(F.lit(0), again.cast("int"))).alias("time")).select("doc.*"))

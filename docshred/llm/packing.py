@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections import defaultdict
@@ -26,6 +27,8 @@ from pyspark.sql import DataFrame
 #: How byte-level BPE splits a text before merging: contractions, words and numbers with their
 #: leading space, runs of other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space on which the fast encoder may run out of stack.
+LONG_SPACE = re.compile(r"\s{10000}")
 TIERS = (128, 256, 512, 1024)
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, window int, step_group long")
@@ -41,15 +44,25 @@ def byte_values() -> dict[str, int]:
 
 def text_encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
     """Text to token ids for a byte-level BPE ``tokenizer.json`` whose ids rank its merges.
-    Special tokens written in a text are ordinary text."""
+
+    The ids are those of ``tokenizers``, which itself encodes the few texts that hold a special token or
+    a very long run of white space."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = json.load(f)
     special, code = {t["content"] for t in spec["added_tokens"]}, byte_values()
     ranks = {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     coder = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(coder.encode_ordinary(text), dtype="<u4")
+    exact = Tokenizer.from_file(tokenizer_file)
+
+    def encode(text: str) -> np.ndarray:
+        if any(token in text for token in special) or LONG_SPACE.search(text):
+            return np.array(exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(coder.encode_ordinary(text), dtype="<u4")
+
+    return encode
 
 
 class Packer:

@@ -38,6 +38,10 @@ COMMON = 12
 MOST_COMMON = 4_000_000
 #: Bits of the filter that picks the documents whose sets are compared.
 FILTER_BITS = 27
+#: Bits of the filter of rare shingles that several documents hold.
+SHARED_BITS = 29
+#: Shingles a task holds before it counts them.
+HELD = 4_000_000
 #: A shingle where more documents meet carries their sketches into the join.
 CROWD = 64
 SKETCH = tuple(f"s{i}" for i in range(8))
@@ -77,25 +81,41 @@ def prefix_length(n: int) -> int:
     return n - (SIMILAR * n + 99) // 100 + 1
 
 
+PACKED = "fragment int, once binary, shingles binary, counts binary"
+
+
+def packed_counts(held: list[np.ndarray], spread: int) -> list[tuple]:
+    """Rows as :data:`PACKED`: the shingles of each of ``spread`` fragments of the hash range, those held once
+    and those held several times, with their counts.  A shingle takes 40 bits, after the 8 that
+    the fragment says at least."""
+    pack = lambda shingles: (shingles >> np.uint64(16)).astype("<u8").view("u1").reshape(-1, 8)[:, :5].tobytes()
+    shingles, counts = np.unique(np.concatenate(held), return_counts=True)
+    cuts = np.searchsorted(shingles, np.arange(1, spread, dtype=np.uint64) * np.uint64((1 << 64) // spread))
+    return [(i, pack(x[n == 1]), pack(x[n > 1]), np.minimum(n[n > 1], 65535).astype("<u2").tobytes())
+            for i, (x, n) in enumerate(zip(np.split(shingles, cuts), np.split(counts, cuts)))]
+
+
+def unpacked_counts(group: pd.DataFrame, spread: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of one fragment, as their 48 leading bits, and their counts over all tasks."""
+    parts = np.frombuffer(b"".join([*group["once"], *group["shingles"]]), dtype="u1").reshape(-1, 5)
+    wide = np.zeros((len(parts), 8), dtype="u1")
+    wide[:, :5] = parts
+    many = np.frombuffer(b"".join(group["counts"]), dtype="<u2")
+    shingles, at = np.unique(wide.view("<i8").ravel(), return_inverse=True)
+    n = np.bincount(at, weights=np.concatenate([np.ones(len(parts) - len(many)), many]), minlength=len(shingles))
+    return shingles + (int(group["fragment"].iloc[0]) * ((1 << 48) // spread) >> 40 << 40), n
+
+
 def document_sets(docs: DataFrame, spread: int) -> DataFrame:
     """Two kinds of rows from one reading of the texts: ``doc_id, n, key`` and the sketch of every document, and
     per task ``fragment, once, shingles, counts``: shingles near the start of the order, those of
     one document and those of several with their counts.  There are ``spread`` fragments (a power
     of two from 256 up), so none grows with the corpus."""
-    def packed(shingles: np.ndarray) -> bytes:
-        """40 bits each, after the 8 that the fragment says at least."""
-        return (shingles >> np.uint64(16)).astype("<u8").view("u1").reshape(-1, 8)[:, :5].tobytes()
-
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, seen = [], 0, set()
 
         def counted() -> pd.DataFrame:
-            shingles, counts = np.unique(np.concatenate(held), return_counts=True)
-            starts = np.arange(1, spread, dtype=np.uint64) * np.uint64((1 << 64) // spread)
-            cuts = np.searchsorted(shingles, starts)
-            rows = [(i, packed(x[n == 1]), packed(x[n > 1]), np.minimum(n[n > 1], 65535).astype("<u2").tobytes())
-                    for i, (x, n) in enumerate(zip(np.split(shingles, cuts), np.split(counts, cuts)))]
-            return (pd.DataFrame(rows, columns=["fragment", "once", "shingles", "counts"])
+            return (pd.DataFrame(packed_counts(held, spread), columns=["fragment", "once", "shingles", "counts"])
                     .assign(**dict.fromkeys(("doc_id", "n", "key", *SKETCH)))[columns])
 
         columns = ["doc_id", "n", "key", *SKETCH, "fragment", "once", "shingles", "counts"]
@@ -114,7 +134,7 @@ def document_sets(docs: DataFrame, spread: int) -> DataFrame:
                                 "key": pd.array([r[2] for r in rows], dtype="Int64"),
                                 **dict(zip(SKETCH, np.stack(sketches).T if rows else [[]] * len(SKETCH)))})
             yield out.assign(fragment=None, once=None, shingles=None, counts=None)[columns]
-            if size > 4_000_000:
+            if size > HELD:
                 yield counted()
                 held, size = [], 0
         if held:
@@ -123,7 +143,7 @@ def document_sets(docs: DataFrame, spread: int) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return stage(docs.select("doc_id", "text").mapInPandas(
         run, f"doc_id {id_type}, n long, key long, {', '.join(f'{x} long' for x in SKETCH)}, "
-             "fragment int, once binary, shingles binary, counts binary"), "shingle-sets")
+             f"{PACKED}"), "shingle-sets")
 
 
 def common_shingles(sets: DataFrame, spread: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,14 +154,8 @@ def common_shingles(sets: DataFrame, spread: int) -> tuple[np.ndarray, np.ndarra
     least = max(COMMON, math.ceil(total / MOST_COMMON))
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        parts = np.frombuffer(b"".join([*group["once"], *group["shingles"]]), dtype="u1").reshape(-1, 5)
-        wide = np.zeros((len(parts), 8), dtype="u1")
-        wide[:, :5] = parts
-        many = np.frombuffer(b"".join(group["counts"]), dtype="<u2")
-        shingles, at = np.unique(wide.view("<i8").ravel(), return_inverse=True)
-        n = np.bincount(at, weights=np.concatenate([np.ones(len(parts) - len(many)), many]), minlength=len(shingles))
-        top = int(group["fragment"].iloc[0]) * ((1 << 48) // spread) >> 40 << 40
-        return pd.DataFrame({"shingle": shingles[n >= least] + top, "level": np.log2(n[n >= least]).astype(np.int32)})
+        shingles, n = unpacked_counts(group, spread)
+        return pd.DataFrame({"shingle": shingles[n >= least], "level": np.log2(n[n >= least]).astype(np.int32)})
 
     found = parts.groupBy("fragment").applyInPandas(count, "shingle long, level int").toPandas().sort_values("shingle")
     return found["shingle"].to_numpy(dtype=np.uint64), found["level"].to_numpy(dtype=np.int8)
@@ -174,6 +188,54 @@ def postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFram
     return stage(docs.filter("doc_id IS NOT NULL").select("text").mapInPandas(run, "key long, n int, rare int, first array<long>"), "postings")
 
 
+def shared_shingles(posted: DataFrame, spread: int) -> np.ndarray:
+    """A filter of fixed size, as bytes of bits: a bit for the leading bits of every rare shingle that occurs in
+    several rows of ``posted``.  Others may pass it too, more of them the larger the corpus."""
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            held += [np.asarray(first[:rare], dtype=np.int64).view(np.uint64) for first, rare in zip(batch["first"], batch["rare"])]
+            size += int(batch["rare"].clip(upper=batch["first"].map(len)).sum())
+            if size > HELD:
+                yield pd.DataFrame(packed_counts(held, spread), columns=["fragment", "once", "shingles", "counts"])
+                held, size = [], 0
+        if held:
+            yield pd.DataFrame(packed_counts(held, spread), columns=["fragment", "once", "shingles", "counts"])
+
+    def mark(group: pd.DataFrame) -> pd.DataFrame:
+        shingles, n = unpacked_counts(group, spread)
+        slots = (shingles[n > 1] >> (48 - SHARED_BITS)) % ((1 << SHARED_BITS) // spread)
+        return pd.DataFrame({"fragment": group["fragment"].iloc[:1].to_numpy(),
+                             "bits": [np.packbits(np.bincount(slots, minlength=(1 << SHARED_BITS) // spread) > 0).tobytes()]})
+
+    bits = np.zeros((spread, (1 << SHARED_BITS) // spread // 8), dtype=np.uint8)
+    marked = posted.select("rare", "first").mapInPandas(count, PACKED).groupBy("fragment").applyInPandas(mark, "fragment int, bits binary")
+    for row in marked.toLocalIterator():
+        bits[row["fragment"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits.ravel()
+
+
+def meeting_places(posted: DataFrame, shared: np.ndarray) -> DataFrame:
+    """``shingle, key, place, is_rare`` for the posted shingles, without rare ones that only one set holds.
+    ``place`` has the size of the set and, in its lower half, the shingle's place in the order."""
+    sent = posted.sparkSession.sparkContext.broadcast(shared)
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            length = batch["first"].map(len).to_numpy()
+            shingles = np.concatenate(batch["first"].to_numpy()).astype(np.int64)
+            at = np.arange(len(shingles)) - np.repeat(np.cumsum(length) - length, length)
+            rare = at < np.repeat(batch["rare"].to_numpy(), length)
+            slot = (shingles.view(np.uint64) >> np.uint64(64 - SHARED_BITS)).astype(np.int64)
+            kept = ~rare | ((sent.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0)
+            yield pd.DataFrame({"shingle": shingles, "key": np.repeat(batch["key"].to_numpy(), length),
+                                "place": (np.repeat(batch["n"].to_numpy(dtype=np.int64), length) << 32) + at, "is_rare": rare})[kept]
+
+    return posted.mapInPandas(run, "shingle long, key long, place long, is_rare boolean")
+
+
 def may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
     """False where two sets cannot be similar if this is the first shingle they share: their sizes
     differ too much, or too few shingles follow."""
@@ -245,10 +307,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = sets.filter("fragment IS NULL")
     names = stage(members.filter("key IS NOT NULL").groupBy("key")
                   .agg(F.min("doc_id").alias("doc_id"), *[F.max(c).alias(c) for c in ("n", *SKETCH)]), "set-names")
-    first = (postings(docs, common_shingles(sets, spread))
-             .select("key", "n", "rare", F.posexplode("first").alias("at", "shingle"))
-             .select("shingle", "key", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("at")).alias("place"),
-                     (F.col("at") < F.col("rare")).alias("is_rare")))
+    posted = postings(docs, common_shingles(sets, spread))
+    first = meeting_places(posted, shared_shingles(posted, spread))
 
     # The leader is the document where the shingle comes first in the order: it has the fewest rare
     # shingles of its own, so in a group of edited copies it is nearest to what they have in common.

@@ -32,6 +32,9 @@ from docshred.session import stage
 GRAM, BITS = 5, 64
 #: N-grams a task holds before it sums them, and sums it holds before it passes them on.
 HELD = 4_000_000
+#: Labels that travel to the documents at most, about 40 bytes each.  More labels than that are joined by
+#: shuffling the texts.
+SENT_LABELS = 4_000_000
 
 
 def class_counts(labelled: DataFrame) -> DataFrame:
@@ -105,7 +108,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_fold
     docs = docs.select("doc_id", "text")
     learn = (labels.filter(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id"), folds) != held_fold))
              .select("doc_id", F.col("toxic").cast("int").alias("label")))
-    counts = stage(class_counts(docs.join(learn, "doc_id").select("text", "label")), "toxicity-counts")
+    sent_labels = F.broadcast(learn) if learn.count() <= SENT_LABELS else learn
+    counts = stage(class_counts(docs.join(sent_labels, "doc_id").select("text", "label")), "toxicity-counts")
     sent = docs.sparkSession.sparkContext.broadcast(likelihood_ratios(counts))
 
     def measure(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -64,6 +64,27 @@ def test_packed_pieces_rebuild_every_document(odd_docs):
     assert all(n <= 1024 for n in filled.values())
 
 
+def test_long_space_and_special_tokens_get_the_ids_of_tokenizers():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, tokenizer = packing.text_encoder(path), Tokenizer.from_file(path)
+    for text in ("a" + " " * 1_000_000 + "b", "one<|endoftext|> two", " " * 9_999 + "\n\nx", "plain text, it's 12"):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_without_letters_have_no_language(spark, odd_docs):
+    docs = odd_docs.unionByName(spark.createDataFrame([(50, "\u00bd \u00b2 12", "en", "a", "x"), (51, "\u00e9", "en", "a", "x")], odd_docs.schema))
+    found = {r.doc_id: r.lang_pred for r in language.identify_language(docs).collect()}
+    assert found[50] == "und" and found[51] != "und"
+
+
+def test_mix_keeps_columns_named_like_its_own(odd_docs):
+    names = ["source_size", "cut", "whole", "_source", "doc", "time"]
+    docs = odd_docs.select("*", *[F.lit(n).alias(n) for n in names])
+    rows = mixing.mix_documents(docs).collect()
+    assert rows and all(r[n] == n for r in rows for n in names)
+
+
 def test_targets_reshare_what_small_sources_cannot_take(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 5000), ("c", 900), (None, 10)], "source string, source_size long")
     weight, size = {"a": 5, "b": 2, "c": 1, None: 5}, {"a": 100, "b": 5000, "c": 900, None: 10}

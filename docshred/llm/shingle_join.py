@@ -39,7 +39,7 @@ MOST_COMMON = 4_000_000
 #: Bits of the filter that picks the documents whose sets are compared.
 FILTER_BITS = 27
 #: Bits of the filter of rare shingles that several documents hold.
-SHARED_BITS = 29
+SHARED_BITS = 27
 #: Shingles a task holds before it counts them.
 HELD = 4_000_000
 #: A shingle where more documents meet carries their sketches into the join.
@@ -210,8 +210,8 @@ def shared_shingles(posted: DataFrame, spread: int) -> np.ndarray:
 
     bits = np.zeros((spread, (1 << SHARED_BITS) // spread // 8), dtype=np.uint8)
     marked = posted.select("rare", "first").mapInPandas(count, PACKED).groupBy("fragment").applyInPandas(mark, "fragment int, bits binary")
-    for row in marked.toLocalIterator():
-        bits[row["fragment"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    for fragment, part in marked.collect():
+        bits[fragment] = np.frombuffer(part, dtype=np.uint8)
     return bits.ravel()
 
 

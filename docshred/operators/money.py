@@ -111,8 +111,7 @@ def schedule_installments(df: DataFrame, method: str = "method", amount: str = "
     out = (df.withColumn(method, m)
              .withColumn(count, F.when(credit, n).otherwise(F.lit(1)))
              .select("*", F.explode_outer(tranches).alias("_tranche")))
-    return (out.withColumn("installment_number",
-                           F.col("_tranche.installment_number").try_cast("smallint"))
+    return (out.withColumn("installment_number", F.col("_tranche.installment_number"))
                .withColumn("tranche_value", F.col("_tranche.value"))
                .withColumn("due_date", F.col("_tranche.due_date"))
                .drop("_tranche"))

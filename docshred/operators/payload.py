@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from docshred.functions import gzip as gz
 
-CORRUPT_FIELD = "_corrupt_record"
 DECODE_MODES = ("replace", "null", "raise")
 
 
@@ -67,6 +66,7 @@ def sql_decompress(spark: SparkSession, query: str, engine: str = "auto",
     DataFrames, each registered as a temporary view under its keyword name; ``{name}`` in
     the query is replaced by it."""
     gz.register_sql_functions(spark, engine=engine)
+    keep_last_of_repeated_keys(spark)
     names = {}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
@@ -95,7 +95,9 @@ def decode_text(df: DataFrame, col: str = "inflated", out: str = "text",
 
 #: A JSON string that counts as a decimal.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Key of the number that follows a document while it is parsed.
+END_KEY = "\0end"
 
 
 def _typed_as_written(dtype: T.DataType) -> T.DataType:
@@ -137,17 +139,33 @@ def _convert(parsed: Column, dtype: T.DataType) -> Column:
     return _from_variant(parsed, dtype) if isinstance(dtype, (T.StringType, T.DecimalType)) else parsed
 
 
-def _enclosed(text: Column) -> Column:
-    """The text as the only field of an object.  Spark's parsers stop after the first value, so
-    anything behind a document would go unnoticed; here it breaks the enclosing object."""
-    return F.concat(F.lit('{"d":'), text, F.lit("}"))
+def _documents_in(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as the first of two objects in an array, each with the fields of ``schema`` and
+    :data:`END_KEY`.
+
+    Spark's parsers stop after the first value, so anything behind a document would go unnoticed.  Here
+    the second object holds a hash of the text: it is only found there if the text before it is exactly one
+    value, since no text can hold its own hash."""
+    element = T.StructType([*schema.fields, T.StructField(END_KEY, T.LongType())])
+    enclosed = F.concat(F.lit('{"d":['), text, F.lit(',{"\\u0000end":'), F.xxhash64(text).cast("string"), F.lit("}]}"))
+    return F.from_json(enclosed, T.StructType([T.StructField("d", T.ArrayType(element))]), JSON_OPTIONS).getField("d")
+
+
+def _is_whole(documents: Column, text: Column) -> Column:
+    """Whether :func:`_documents_in` found one object and nothing else."""
+    end = F.get(documents, F.lit(1)).getField(END_KEY)
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (end == F.xxhash64(text)), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True where the text is exactly one JSON object, by strict JSON rules."""
-    whole = F.from_json(_enclosed(text), T.StructType([T.StructField("d", T.VariantType()), T.StructField(CORRUPT_FIELD, T.StringType())]),
-                        JSON_OPTIONS)
-    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & whole.getField(CORRUPT_FIELD).isNull(), F.lit(False))
+    return _is_whole(_documents_in(text, T.StructType([])), text)
+
+
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT values hold objects that repeat a key, as JSON allows; the last one counts, as in
+    typed fields.  Without this session setting such objects fail to parse."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_documents(df: DataFrame, schema: T.StructType, col: str = "text",
@@ -156,25 +174,18 @@ def parse_documents(df: DataFrame, schema: T.StructType, col: str = "text",
     ``flag``, true when the text is one JSON object.
 
     Keys match exactly; unknown keys are ignored; a field that is missing, of another JSON
-    type or out of range is null while its siblings survive, also inside arrays.  Decimal fields
+    type or out of range is null while its siblings survive, also inside arrays; of a repeated key the
+    last one counts.  Decimal fields
     accept JSON numbers and plain decimal strings, rounded half up.  Text that is not exactly one
     JSON object gives a null document.  Pass a narrower schema to parse only the fields a job
     needs.
     """
-    pschema = T.StructType([T.StructField("d", _typed_as_written(schema)), T.StructField(CORRUPT_FIELD, T.StringType())])
-    raw = "_parsed_raw"
-
-    def judged(r: Column) -> Column:
-        # A field of another type marks the record too, so only marked ones need the second look.
-        fine = r.getField(CORRUPT_FIELD).isNull() & r.getField("d").isNotNull()
-        return F.struct(r.getField("d").alias("d"), F.when(fine, F.lit(True)).otherwise(is_json_object(F.col(col))).alias("ok"))
-
-    parsed = F.from_json(_enclosed(F.col(col)), pschema, JSON_OPTIONS)
-    df = df.select("*", F.explode(F.transform(F.array(parsed), judged)).alias(raw))
-    is_object = F.col(raw).getField("ok")
-    document = _convert(F.col(raw).getField("d"), schema)
+    keep_last_of_repeated_keys(df.sparkSession)
+    text, raw = F.col(col), "_parsed_raw"
+    df = df.select("*", F.explode(F.array(_documents_in(text, _typed_as_written(schema)))).alias(raw))
+    document = _convert(F.get(raw, F.lit(0)), schema)
     nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    df = df.withColumn(flag, is_object)
+    df = df.withColumn(flag, _is_whole(F.col(raw), text))
     return df.select(*[c for c in df.columns if c != raw],
                      F.explode(F.array(F.when(F.col(flag), F.coalesce(document, nothing)))).alias(out))
 

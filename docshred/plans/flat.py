@@ -71,7 +71,7 @@ def schedule_payment_tranches(spark: SparkSession, base: str,
         rejects_path or fresh_path(spark, "rejected_payments"))
     out = schedule_installments(payments)
     return out.select("payment_id", "order_id", "method", "installments",
-                      "installment_number", "tranche_value", "due_date")
+                      F.col("installment_number").try_cast("smallint").alias("installment_number"), "tranche_value", "due_date")
 
 
 def flat_receivables_by_due_month(spark: SparkSession, base: str) -> DataFrame:

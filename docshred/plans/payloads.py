@@ -140,8 +140,8 @@ def dedupe_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 # Documents and order value per payment method, with payloads inflated inside the statement.
 # `gunzip` is the registered GZIP function; the LATERAL VIEW evaluates it once per row.  The text
-# is parsed as the only field of an object, so that anything behind the document breaks it, and as
-# VARIANT, which keeps the JSON types apart.
+# is parsed as the first of two array elements, the second being a hash of the text, so that anything
+# behind the document is noticed; VARIANT keeps the JSON types apart.
 PAYLOAD_SQL_METHOD_COUNTS = r"""
 SELECT CASE WHEN schema_of_variant(method) = 'STRING' THEN CAST(method AS STRING) END AS method,
        count(*) AS documents,
@@ -150,11 +150,11 @@ SELECT CASE WHEN schema_of_variant(method) = 'STRING' THEN CAST(method AS STRING
                      WHEN CAST(price AS STRING) RLIKE '^-?[0-9]+([.][0-9]+)?$' THEN try_cast(CAST(price AS STRING) AS DECIMAL(15,2))
                 END) AS DECIMAL(25,2)) AS order_value
 FROM (
-  SELECT try_variant_get(parsed.d, '$.payment.method', 'variant') AS method,
-         try_variant_get(parsed.d, '$.order_price', 'variant') AS price
+  SELECT try_variant_get(parsed[0], '$.payment.method', 'variant') AS method,
+         try_variant_get(parsed[0], '$.order_price', 'variant') AS price
   FROM (
-    SELECT text, from_json(concat('{{"d":', text, '}}'), 'd VARIANT, _bad STRING',
-                           map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_bad')) AS parsed
+    SELECT text, from_json(concat('[', text, ',', xxhash64(text), ']'), 'ARRAY<VARIANT>',
+                           map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) AS parsed
     FROM (
       SELECT make_valid_utf8(CAST(inflated AS STRING)) AS text
       FROM {envelopes}
@@ -162,7 +162,7 @@ FROM (
     ) decoded
     WHERE text RLIKE '^[ \t\r\n]*[{{]'
   ) whole
-  WHERE parsed._bad IS NULL
+  WHERE try_variant_get(get(parsed, 1), '$', 'bigint') = xxhash64(text)
 ) fields
 GROUP BY 1
 """

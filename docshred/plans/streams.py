@@ -84,16 +84,17 @@ def stream_envelopes_to_tables(spark: SparkSession, base: str, work: str | None
 _EVENT = (r"CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') "
           r"THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S') END")
 _DELAY = f"CAST(floor(epoch(extracted_at)) AS BIGINT) - CAST(epoch({_EVENT}) AS BIGINT)"
+_LATE = f"epoch_us(extracted_at) - epoch_us({_EVENT}) > 86400000000"
 
 STREAM_LATE_ENVELOPES_SQL = f"""
 SELECT order_id, CAST({_EVENT} AS TIMESTAMPTZ) AS order_date, extracted_at, {_DELAY} AS delay_seconds
-FROM order_envelopes WHERE {_DELAY} > 86400
+FROM order_envelopes WHERE {_LATE}
 """
 
 STREAM_HOURLY_ORDER_COUNTS_SQL = f"""
 SELECT CAST(date_trunc('hour', {_EVENT}) AS TIMESTAMPTZ) AS hour, count(*) AS envelopes,
        sum(order_price) AS value
-FROM order_envelopes WHERE {_EVENT} IS NOT NULL AND {_DELAY} <= 86400 GROUP BY 1
+FROM order_envelopes WHERE {_EVENT} IS NOT NULL AND NOT ({_LATE}) GROUP BY 1
 """
 
 STREAM_DEDUPE_ENVELOPES_SQL = """

@@ -8,7 +8,7 @@ batch replayed after a failure replaces its own earlier output instead of adding
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,16 +51,17 @@ def _event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", strict_timestamp(F.col("order_date")))
 
 
-def _delay_seconds() -> F.Column:
-    return F.unix_timestamp("extracted_at") - F.unix_timestamp("event_time")
+def _delay() -> Column:
+    """Microseconds from the order to its extraction."""
+    return F.unix_micros("extracted_at") - F.unix_micros("event_time")
 
 
 def late_envelopes(stream: DataFrame, lateness_seconds: int = DAY_SECONDS) -> DataFrame:
     """Stateless side stream: envelopes arriving more than ``lateness_seconds`` after their
     order time, with the delay."""
     df = _event_time(stream)
-    return (df.withColumn("delay_seconds", _delay_seconds().cast("bigint"))
-            .filter(F.col("delay_seconds") > lateness_seconds)
+    return (df.filter(_delay() > lateness_seconds * 1_000_000)
+            .withColumn("delay_seconds", F.unix_timestamp("extracted_at") - F.unix_timestamp("event_time"))
             .select("order_id", F.col("event_time").alias("order_date"), "extracted_at",
                     "delay_seconds"))
 
@@ -73,7 +74,7 @@ def hourly_order_counts(stream: DataFrame, lateness_seconds: int = DAY_SECONDS)
     order time seen, so one order dated in the future would drop rows that are on time.  Without
     one the state is a row per hour of order time, however many envelopes are read.
     """
-    df = _event_time(stream).filter(_delay_seconds() <= lateness_seconds)
+    df = _event_time(stream).filter(_delay() <= lateness_seconds * 1_000_000)
     return (df.groupBy(F.date_trunc("hour", "event_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("envelopes"), F.sum("order_price").alias("value")))
 

@@ -7,11 +7,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from docshred.operators.money import schedule_installments
 from docshred.operators.payload import decode_envelopes, sql_decompress
 from docshred.operators.shred import shred
 from docshred.orders import ENVELOPE_SCHEMA, ORDER_DOCUMENT_SCHEMA, ORDER_ITEMS_TABLE, PAYMENT_TABLE
 from docshred.plans.documents import tranche_schedule_audit
 from docshred.plans.payloads import PAYLOAD_SQL_METHOD_COUNTS, quarantine_reasons
+from docshred.streaming.envelopes import hourly_order_counts, late_envelopes
 
 # Made-up documents, one fault each.
 TEXTS = {
@@ -25,9 +27,12 @@ TEXTS = {
     "number": '{"order_id":8,"order_price":12.345}',
     "large": '{"order_id":9,"payment":{"id":1,"method":"credit_card","tranches":[{"value":1,"installment_number":40000}]}}',
     "client": '{"order_id":10,"client":"nobody"}',
+    "brace": '{"order_id":20}}', "brace and text": '{"order_id":21}} more', "key": '{"order_id":22},"x":{"a":1}',
+    "nan": '{"order_id":23,"order_price":NaN}', "bracket": '{"order_id":24}]}', "element": '{"order_id":25},1]',
+    "repeated": '{"order_id":26,"order_items":[{"id":1,"id":2}]}', "repeated unknown": '{"order_id":27,"u":1,"u":2}',
     "array": '[{"order_id":11}]', "null": "null", "two": '{"order_id":12}{}', "space": ' \n{"order_id":13} \n',
 }
-BAD = {"behind", "quotes", "array", "null", "two"}
+BAD = {"behind", "quotes", "array", "null", "two", "brace", "brace and text", "key", "nan", "bracket", "element"}
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +47,7 @@ def test_fields_of_another_type_are_null(packed):
     client = docs["types"].doc.client
     assert (client.id, client.cpf, client.first_name, client.last_name) == (5, None, None, "Lee")
     assert docs["client"].doc.order_id == 10 and docs["client"].doc.client is None
+    assert [x.id for x in docs["repeated"].doc.order_items] == [2] and docs["repeated unknown"].doc.order_id == 27
     prices = [docs[k].doc.order_price for k in ("power", "marks", "plain", "number")]
     assert prices == [None, None, Decimal("12.50"), Decimal("12.35")]
 
@@ -70,3 +76,12 @@ def test_schedule_audit_lists_every_missing_tranche_once(spark, tmp_path):
     spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{tmp_path}/order_envelopes.parquet")
     found = tranche_schedule_audit(spark, str(tmp_path)).collect()
     assert sorted((r.order_id, r.installment_number) for r in found) == [(0, 1), (0, 2), (1, 1), (1, 2), (1, 5)]
+
+
+def test_lateness_is_exact_and_long_schedules_keep_their_numbers(spark):
+    rows = [(1, "2020-01-01 00:00:00", dt.datetime(2020, 1, 2)), (2, "2020-01-01 00:00:00", dt.datetime(2020, 1, 2, 0, 0, 0, 500_000))]
+    env = spark.createDataFrame(rows, "order_id long, order_date string, extracted_at timestamp").withColumn("order_price", F.lit(1.0))
+    assert [(r.order_id, r.delay_seconds) for r in late_envelopes(env).collect()] == [(2, 86400)]
+    assert [r.envelopes for r in hourly_order_counts(env).collect()] == [1]
+    payment = spark.sql("SELECT 'credit_card' AS method, 9.0 AS amount, 40000 AS installments, DATE'2020-01-01' AS start_date")
+    assert schedule_installments(payment).agg(F.max("installment_number")).first()[0] == 40000

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docshred.orders import PAYMENT_TABLE
 from docshred.pipeline import load_order_tables as _load
-from docshred.plans.common import ENVELOPES
+from docshred.plans.common import ENVELOPES, current
 from docshred.plans.payloads import extract_payment_table
 from docshred.session import fresh_path, work_dir
 from docshred.sources.envelopes import copy_envelope_folder as _copy
 from docshred.sources.envelopes import table_path
 from docshred.sources.tables import append_table, create_table
+from docshred.warehouse import Warehouse
 
 NAMESPACE = "docshred_orders"
 # Appends go to their own namespace so they never touch the loaded order tables.
@@ -42,3 +43,11 @@ def append_rows_by_position(spark: SparkSession, base: str) -> DataFrame:
 def copy_envelope_folder(spark: SparkSession, base: str) -> DataFrame:
     """Copy the envelope table to a new folder and return the rows read back from it."""
     return _copy(spark, table_path(base, ENVELOPES), fresh_path(spark, "envelope_copy"))
+
+
+def load_order_warehouse(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Load the current documents into client, item and calendar dimensions and a sales fact table under
+    ``path``, and return every sale read back through its keys."""
+    warehouse = Warehouse(spark, path or fresh_path(spark, "order_warehouse"))
+    warehouse.load(current(spark, base, ["order_date", "client", "order_items.item_name", "order_items.item_price"]))
+    return warehouse.sales()

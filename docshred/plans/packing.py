@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docshred.operators.money import tranche_array
+from docshred.operators.money import rejected_installments, tranche_array
 from docshred.operators.names import with_derived_email
 from docshred.operators.nest import nest_children, pack_envelopes
 from docshred.operators.payload import decode_envelopes
@@ -25,7 +25,7 @@ def nest_order_documents(spark: SparkSession, base: str) -> DataFrame:
 
     Items are the order's distinct lines in line order, priced by their exact share of the
     order total; the client comes from people (e-mail derived from the names when
-    missing); the payment is the order's first payment plan by id, with its installment
+    missing); the payment is the order's first valid payment plan by id, with its installment
     schedule built in place as the tranche array (``[]`` for other methods).
     """
     orders = distinct_flat(spark, base, "shop_orders")
@@ -35,16 +35,16 @@ def nest_order_documents(spark: SparkSession, base: str) -> DataFrame:
         F.col("client_id").cast("int").alias("id"), "first_name", "last_name", "cpf", "rg",
         F.coalesce("email", "derived_email").alias("email"), "birth_date").alias("client"))
 
-    first_payment = Window.partitionBy("order_id").orderBy("payment_id")
-    plans = (_payments_with_start(spark, base)
-             .withColumn("_n", F.row_number().over(first_payment)).filter(F.col("_n") == 1))
     method = F.lower("method")
     n = F.col("installments")
     credit = (method == "credit_card") & n.isNotNull() & (n >= 1)
+    first_payment = Window.partitionBy("order_id").orderBy("payment_id")
+    plans = (_payments_with_start(spark, base).filter(~(method == "credit_card") | credit | method.isNull())
+             .withColumn("_n", F.row_number().over(first_payment)).filter(F.col("_n") == 1))
     tranches = F.transform(tranche_array(F.col("amount"), n, F.col("start_date")), lambda t: F.struct(
         t.value.alias("value"), F.date_format(t.due_date, "yyyy-MM-dd").alias("date_of_payment"),
         t.installment_number.alias("installment_number")))
-    payment = plans.filter(~(method == "credit_card") | credit | method.isNull()).select(
+    payment = plans.select(
         "order_id", F.struct(
             F.col("payment_id").cast("int").alias("id"), method.alias("method"), "amount",
             F.when(credit, n).otherwise(F.lit(1)).cast("int").alias("installments"),
@@ -106,3 +106,46 @@ def roundtrip_order_documents(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _left_over(flat_rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of either side without a partner on the other, each pairing with one row equal in ``keys``
+    (nulls are equal): ``keys``, ``row_id`` and ``is_flat``.  Rows are paired in the order of ``row_id``."""
+    both = flat_rows.select(*keys, "row_id", F.lit(True).alias("is_flat")).unionByName(
+        found.select(*keys, "row_id", F.lit(False).alias("is_flat")))
+    turn = Window.partitionBy(*keys, "is_flat").orderBy("row_id")
+    return (both.withColumn("turn", F.row_number().over(turn)).groupBy(*keys, "turn")
+            .agg(F.count("*").alias("sides"), F.first("row_id").alias("row_id"), F.first("is_flat").alias("is_flat"))
+            .filter("sides = 1").drop("sides", "turn"))
+
+
+def document_source_check(spark: SparkSession, base: str, docs: DataFrame | None = None) -> DataFrame:
+    """Flat lines and payments that reached no order document, with the reason, and items and payments in
+    documents that come from no flat row (``extra``).
+
+    ``docs`` holds ``(order_id, doc)``, by default the documents of :func:`nest_order_documents`.  A payment
+    that belongs to no order (``no_order``), that the payment rules reject (``rejected``) or whose order
+    carries another one (``other_payment``) is rightly absent; ``lost`` rows should have been there."""
+    docs = stage(docs if docs is not None else nest_order_documents(spark, base), "checked_documents")
+    items = docs.select("order_id", F.posexplode("doc.order_items").alias("row_id", "item")).select(
+        "order_id", F.col("row_id").cast("bigint").alias("row_id"), F.col("item.id").cast("bigint").alias("item_id"),
+        "item.item_name", "item.item_description")
+    lines = distinct_flat(spark, base, "order_lines").withColumn("row_id", F.col("line_number").cast("bigint"))
+    payments = flat(spark, base, "payment_plans").withColumn("row_id", F.col("payment_id"))
+    paid = docs.filter("doc.payment.id IS NOT NULL").select("order_id", F.col("doc.payment.id").cast("bigint").alias("payment_id"))
+
+    lost_lines = _left_over(lines, items, ["order_id", "item_id", "item_name", "item_description"]).select(
+        F.lit("order_lines").alias("source"), "order_id", F.when(F.col("is_flat"), F.col("row_id")).alias("row_id"), "item_id", "is_flat")
+    lost_payments = _left_over(payments, paid.withColumn("row_id", F.col("payment_id")), ["order_id", "payment_id"]).select(
+        F.lit("payment_plans").alias("source"), "order_id", "row_id", F.lit(None).cast("bigint").alias("item_id"), "is_flat")
+    rejected = rejected_installments(payments).select("payment_id", F.lit(True).alias("rejected"))
+    orders = (flat(spark, base, "shop_orders").select("order_id").distinct()
+              .join(paid.groupBy("order_id").agg(F.lit(True).alias("has_payment")), "order_id", "left")
+              .withColumn("known", F.lit(True)))
+    of_payment = F.col("source") == "payment_plans"
+    reason = (F.when(~F.col("is_flat"), "extra").when(F.col("known").isNull(), "no_order")
+              .when(of_payment & F.col("rejected"), "rejected")
+              .when(of_payment & F.col("has_payment"), "other_payment").otherwise("lost"))
+    return (lost_lines.unionByName(lost_payments).join(orders, "order_id", "left")
+            .join(rejected, of_payment & (F.col("row_id") == F.col("payment_id")), "left")
+            .select("source", "order_id", "row_id", "item_id", reason.alias("reason")))

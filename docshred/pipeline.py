@@ -1,9 +1,9 @@
 """Full refresh of the order tables from an envelope folder.
 
 The envelopes are read, inflated, decoded and parsed once, and the result is written to a
-staging table in the session's checkpoint folder.  Only then are the target tables dropped
-and recreated, so an unreadable input leaves the old tables as they were, and each target
-is filled from the staged documents with one narrow scan (no shuffle).
+staging table in the session's checkpoint folder.  New tables are filled from it beside the old
+ones, each with one narrow scan (no shuffle), and take their names only when all are complete: a
+load that fails anywhere leaves the old tables as they were.
 
 Command line::
 
@@ -71,19 +71,16 @@ def run_pipeline(spark: SparkSession, input_path: str, specs=ORDER_TABLES,
     quarantine null and damaged payloads, and return ``(table_name, row_count)`` per
     loaded table.  A rerun over the same input leaves the same contents."""
     staged = stage_documents(spark, scan_envelopes(spark, input_path), engine)
-    recreate_tables(spark, [*specs, QUARANTINE_TABLE], namespace, provider, location)
     docs = staged.filter(F.col("payload_ok"))
-    names = []
-    for spec in specs:
-        table = qualified(spec.name, namespace)
-        try:
-            replace_table(spark, shred(docs, spec), table)
-        except Exception:
-            print(f"loading table {spec.name} failed")
-            raise
-        names.append((spec.name, table))
-    replace_table(spark, quarantine_rows(staged), qualified(QUARANTINE_TABLE.name, namespace))
-    return row_counts(spark, names)
+    with recreate_tables(spark, [*specs, QUARANTINE_TABLE], namespace, provider, location) as tables:
+        for spec in specs:
+            try:
+                replace_table(spark, shred(docs, spec), tables[spec.name])
+            except Exception:
+                print(f"loading table {spec.name} failed")
+                raise
+        replace_table(spark, quarantine_rows(staged), tables[QUARANTINE_TABLE.name])
+    return row_counts(spark, [(spec.name, qualified(spec.name, namespace)) for spec in specs])
 
 
 def main(argv: list[str] | None = None) -> None:

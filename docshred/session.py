@@ -59,6 +59,12 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that the session can read."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def stage(df, label: str):
     """Write ``df`` to a fresh Parquet folder under :func:`work_dir` and return it read
     back: later passes read the written table instead of recomputing the plan, and the

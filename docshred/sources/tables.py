@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docshred.operators.shred import TableSpec
@@ -12,17 +17,30 @@ def qualified(name: str, namespace: str | None) -> str:
     return f"`{namespace}`.`{name}`" if namespace else f"`{name}`"
 
 
-def recreate_tables(spark: SparkSession, specs, namespace: str | None = None,
-                    provider: str = "parquet", location: str | None = None) -> None:
-    """Drop each table of ``specs`` and create it empty with its columns and properties.
+@contextmanager
+def recreate_tables(spark: SparkSession, specs, namespace: str | None = None, provider: str = "parquet",
+                    location: str | None = None) -> Iterator[dict[str, str]]:
+    """Build new tables for ``specs`` beside the old ones, and let them take the old ones' names at the end.
 
-    With ``location``, table ``t`` is stored at ``<location>/<t>`` (an external table whose
-    old files are cleared by the first overwrite); without it the catalog places it.
-    """
+    Gives the identifier of each new, empty table by the spec's name, to be filled inside the ``with`` block.
+    If the block fails, the new tables are dropped and the old ones stay as they were.  With ``location``, the
+    files of table ``t`` lie in a folder ``<location>/t__<load>``; those of earlier loads stay there
+    for readers that still use them.  Without it the catalog places them."""
     if namespace:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    for spec in specs:
-        create_table(spark, spec, namespace, provider, location, replace=True)
+    load = uuid.uuid4().hex[:12]
+    made = {}
+    try:
+        for spec in specs:
+            made[spec.name] = create_table(spark, replace(spec, name=f"{spec.name}__{load}"), namespace, provider, location)
+        yield dict(made)
+    except BaseException:
+        for table in made.values():
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        raise
+    for name, table in made.items():
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(name, namespace)}")
+        spark.sql(f"ALTER TABLE {table} RENAME TO {qualified(name, namespace)}")
 
 
 def create_table(spark: SparkSession, spec: TableSpec, namespace: str | None = None,

@@ -16,15 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshred.orders import ORDER_TABLES
+from docshred.session import path_exists
 from docshred.streaming.envelopes import read_envelope_stream, run_to_completion, shred_batch_writer
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class IncrementalLoader:
     """Batches of envelope files into the four order tables under ``state_dir``."""
 
@@ -47,7 +42,7 @@ class IncrementalLoader:
     def last_commit(self) -> int:
         """The newest committed batch id, -1 before the first."""
         log = f"{self.checkpoint}/commits"
-        if not _exists(self.spark, log):
+        if not path_exists(self.spark, log):
             return -1
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
         files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)

@@ -28,8 +28,7 @@ from pyspark.sql import types as T
 from docshred.operators.payload import current_documents, decode_envelopes, spread_partitions
 from docshred.operators.shred import ColumnSpec, TableSpec, shred
 from docshred.orders import ORDER_DOCUMENT_SCHEMA, ORDER_TABLES
-from docshred.session import fresh_path
-from docshred.streaming.incremental import _exists
+from docshred.session import fresh_path, path_exists
 
 KEY = "envelope_order_id"
 DOCUMENTS = "documents"
@@ -57,7 +56,7 @@ class OrderVersionStore:
 
     def documents(self) -> DataFrame:
         """The stored current documents, one row per envelope order id."""
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.SCHEMA)
         return self.spark.read.schema(self.SCHEMA).parquet(self.path)
 
@@ -82,7 +81,7 @@ class OrderVersionStore:
         touched = [r.bucket for r in winners.select("bucket").distinct().collect()]
         if not touched:
             return 0
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             winners.write.partitionBy("bucket").parquet(self.path)
         else:
             old = self.documents().filter(F.col("bucket").isin(touched))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import diff, duckdb_rows, spark_rows
-from docshred.pipeline import load_order_tables
+from docshred.operators.shred import ColumnSpec, TableSpec
+from docshred.orders import CLIENT_TABLE, ORDER_TABLE, PAYMENT_TABLE
+from docshred.pipeline import load_order_tables, run_pipeline
 from docshred.plans import documents, flat, loads, packing, payloads
 from docshred.session import fresh_path
 from docshred.sources.envelopes import copy_envelope_folder, table_path
+from docshred.sources.tables import append_table, create_table
 
 EXTRACTS = {"order": payloads.extract_order_table, "client": payloads.extract_client_table,
             "order_items": payloads.extract_order_item_table,
@@ -112,6 +115,25 @@ def test_full_refresh_load(spark, odd):
     assert spark.table(f"`{ns}`.`order`").count() == first["order"]
 
 
+@pytest.mark.parametrize("located", [True, False])
+def test_a_load_that_fails_midway_leaves_the_old_tables(spark, odd, located):
+    ns, location = f"failed_load_{located}", fresh_path(spark, "tables") if located else None
+    source = table_path(odd, "order_envelopes")
+    before = {r.table_name: r.row_count for r in run_pipeline(spark, source, namespace=ns, location=location).collect()}
+    broken = TableSpec("order_items", (ColumnSpec("no_such_field", "x", "int"),))
+    with pytest.raises(Exception):
+        run_pipeline(spark, source, [ORDER_TABLE, CLIENT_TABLE, broken, PAYMENT_TABLE], ns, location=location)
+    assert {name: spark.table(f"`{ns}`.`{name}`").count() for name in before} == before
+    assert {r.tableName for r in spark.sql(f"SHOW TABLES IN `{ns}`").collect()} == {*before, "envelope_quarantine"}
+
+
+def test_append_by_name_ignores_the_order_of_columns(spark):
+    spec = TableSpec("named", (ColumnSpec("a", "a", "int"), ColumnSpec("b", "b", "string")))
+    table = create_table(spark, spec, location=fresh_path(spark, "named_table"), replace=True)
+    append_table(spark, spark.sql("SELECT 'x' AS b, 1 AS a"), table, by_name=True)
+    assert [tuple(r) for r in spark.table(table).collect()] == [(1, "x")]
+
+
 def test_append_by_position_twice(spark, sf001):
     got = spark_rows(loads.append_rows_by_position(spark, sf001))
     once = spark_rows(payloads.extract_payment_table(spark, sf001))

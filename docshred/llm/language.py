@@ -74,7 +74,10 @@ def fit_centroids(known: DataFrame, idf: np.ndarray, per_language: int, sample:
     ``doc_id, text, lang``.  Clusters at most ``sample`` documents of each language, those with
     the smallest hash of their id."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    few = known.withColumn("_at", F.row_number().over(order)).filter(F.col("_at") <= sample).select("lang", "text")
+    # The ids are chosen first, so that no task reads the texts of a whole language.
+    ids = (known.select("doc_id", "lang").withColumn("_at", F.row_number().over(order)).filter(F.col("_at") <= sample)
+           .select("doc_id").distinct())
+    few = known.join(F.broadcast(ids), "doc_id", "left_semi").select("lang", "text")
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         rows = weigh(np.stack([gram_counts(t) for t in group["text"]]), idf)

@@ -18,6 +18,7 @@ import zlib
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -55,11 +56,11 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
     special, code = {t["content"] for t in spec["added_tokens"]}, byte_values()
     ranks = {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     coder = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    exact = Tokenizer.from_file(tokenizer_file)
+    exact = cache(lambda: Tokenizer.from_file(tokenizer_file))
 
     def encode(text: str) -> np.ndarray:
         if any(token in text for token in special) or LONG_SPACE.search(text):
-            return np.array(exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
+            return np.array(exact().encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.array(coder.encode_ordinary(text), dtype="<u4")
 
     return encode

@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -185,7 +186,9 @@ def postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFram
                 rows.append((key, n, rare, found[:prefix_length(n)].view(np.int64)))
             yield pd.DataFrame(rows, columns=["key", "n", "rare", "first"])
 
-    return stage(docs.filter("doc_id IS NOT NULL").select("text").mapInPandas(run, "key long, n int, rare int, first array<long>"), "postings")
+    posted = stage(docs.filter("doc_id IS NOT NULL").select("text").mapInPandas(run, "key long, n int, rare int, first array<long>"), "postings")
+    sent.destroy()
+    return posted
 
 
 def shared_shingles(posted: DataFrame, spread: int) -> np.ndarray:
@@ -215,10 +218,10 @@ def shared_shingles(posted: DataFrame, spread: int) -> np.ndarray:
     return bits.ravel()
 
 
-def meeting_places(posted: DataFrame, shared: np.ndarray) -> DataFrame:
-    """``shingle, key, place, is_rare`` for the posted shingles, without rare ones that only one set holds.
-    ``place`` has the size of the set and, in its lower half, the shingle's place in the order."""
-    sent = posted.sparkSession.sparkContext.broadcast(shared)
+def meeting_places(posted: DataFrame, shared: Broadcast) -> DataFrame:
+    """``shingle, key, place, is_rare`` for the posted shingles, without rare ones that only one set holds, by
+    the filter from :func:`shared_shingles`.  ``place`` has the size of the set and, in its lower half, the
+    shingle's place in the order."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -229,9 +232,10 @@ def meeting_places(posted: DataFrame, shared: np.ndarray) -> DataFrame:
             at = np.arange(len(shingles)) - np.repeat(np.cumsum(length) - length, length)
             rare = at < np.repeat(batch["rare"].to_numpy(), length)
             slot = (shingles.view(np.uint64) >> np.uint64(64 - SHARED_BITS)).astype(np.int64)
-            kept = ~rare | ((sent.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0)
-            yield pd.DataFrame({"shingle": shingles, "key": np.repeat(batch["key"].to_numpy(), length),
-                                "place": (np.repeat(batch["n"].to_numpy(dtype=np.int64), length) << 32) + at, "is_rare": rare})[kept]
+            kept = ~rare | ((shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0)
+            row = np.repeat(np.arange(len(batch)), length)[kept]
+            yield pd.DataFrame({"shingle": shingles[kept], "key": batch["key"].to_numpy()[row],
+                                "place": (batch["n"].to_numpy(dtype=np.int64)[row] << 32) + at[kept], "is_rare": rare[kept]})
 
     return posted.mapInPandas(run, "shingle long, key long, place long, is_rare boolean")
 
@@ -286,6 +290,7 @@ def similar_pairs(docs: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFr
 
     cuts = stage(docs.filter("doc_id IS NOT NULL").select("text", slot.alias("place"))
                  .mapInPandas(cut, "key long, n int, fragment int, part array<int>"), "fragments")
+    sent.destroy()
     side = lambda x: cuts.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), "fragment", F.col("part").alias(f"part_{x}"))
     # The largest per fragment and not the sum: a set may have come from several documents.
     overlap = (pairs.join(side("b"), "b").join(side("a"), ["a", "fragment"]).groupBy("a", "b", "n_a", "n_b", "fragment")
@@ -308,7 +313,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     names = stage(members.filter("key IS NOT NULL").groupBy("key")
                   .agg(F.min("doc_id").alias("doc_id"), *[F.max(c).alias(c) for c in ("n", *SKETCH)]), "set-names")
     posted = postings(docs, common_shingles(sets, spread))
-    first = meeting_places(posted, shared_shingles(posted, spread))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_shingles(posted, spread))
+    first = meeting_places(posted, shared)
 
     # The leader is the document where the shingle comes first in the order: it has the fewest rare
     # shingles of its own, so in a group of edited copies it is nearest to what they have in common.
@@ -323,6 +329,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = (many.groupBy("shingle").agg(early.alias("leader"), F.min("key").alias("least"), F.max("key").alias("last"))
                .filter("least != last").select("shingle", "leader"))
     met = stage(few.union(many.join(leaders, "shingle").select("shingle", "key", "place", "leader")), "meetings")
+    shared.destroy()
     to_leader = met.filter("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
     links = stage(similar_pairs(docs, names, stage(sketched(to_leader, names), "pairs")), "links")
 

@@ -30,7 +30,10 @@ from xxhash import xxh3_64_intdigest
 
 from docshred.session import stage
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Markup as browsers read it: a quote matters only directly after "=", and what is never closed reaches to
+#: the end.  No part is read twice, however a page is broken.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)""", re.S | re.X)
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 #: Numbers in names count pages or elements and do not tell templates apart.
 NUMBER = re.compile(r"\d+")
@@ -63,6 +66,8 @@ subscribe-form promo promos promotion sponsor sponsors sponsored share share-but
 social-share social-links social-media related related-posts related-articles related-content related-links
 recommended recommended-posts breadcrumb breadcrumbs popup modal overlay login login-form search search-form
 search-box searchform widget widget-area complementary contentinfo dialog toolbar""".split())
+#: Classes of articles that are reader comments.
+COMMENT_NAMES = frozenset("comment comment-body comment-content reply".split())
 #: The same outside of articles.
 PAGE_HEADERS = frozenset("header site-header page-header main-header masthead topbar top-bar".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -136,6 +141,8 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, int]], Tree]:
                 anchor = name in HEADINGS or name == "section" and article
                 said = {x for k in ("class", "role", *(() if anchor else ("id",))) for x in found.get(k, "").lower().split()}
                 side = not said.isdisjoint(ASIDE_NAMES) or not article and not said.isdisjoint(PAGE_HEADERS)
+            elif name == "article":
+                side = side or not COMMENT_NAMES.isdisjoint(found.get("class", "").lower().split())
         side = side or name in ASIDE or name == "header" and not article
         article = article or (name in ("article", "main") and not side)
         if name in BLOCKS:
@@ -189,27 +196,59 @@ def read_tree(text: str) -> tuple[list[str], list[list[int]]]:
 @lru_cache(maxsize=10_000)
 def aligned(page: str, reference: str) -> dict[int, int]:
     """Nodes of the page and the reference nodes they match, by simple tree matching.  Works
-    through lists of node pairs, so trees may have any depth."""
-    (names, inner), (others, outer) = read_tree(page), read_tree(reference)
-    pairs, sizes = [(0, 0)], {}
+    through lists of node pairs, so trees may have any depth.
 
-    def best(a: int, b: int) -> list[list[int]]:
-        """Sizes of the largest matches between the first children of both."""
-        rows = [[0] * (len(outer[b]) + 1)]
-        for x in inner[a]:
+    Children that are equal in both, with all they hold, at the start or end of their rows belong to a best
+    match and are matched at once; only what is between them is compared pair by pair."""
+    (names, inner), (others, outer) = read_tree(page), read_tree(reference)
+    known: dict[tuple, int] = {}
+
+    def kinds(labels: list[str], children: list[list[int]]) -> tuple[list[int], list[int]]:
+        """A number for what each node holds, the same for equal nodes, and its number of nodes."""
+        kind, size = [0] * len(labels), [1] * len(labels)
+        for i in range(len(labels) - 1, -1, -1):
+            kind[i] = known.setdefault((labels[i], *[kind[c] for c in children[i]]), len(known))
+            size[i] += sum(size[c] for c in children[i])
+        return kind, size
+
+    (kind, size), (other_kind, _) = kinds(names, inner), kinds(others, outer)
+
+    def split(a: int, b: int) -> tuple[list[tuple[int, int]], list[int], list[int]]:
+        """The children of both that are equal at either end, as pairs, and those between."""
+        left, right, start = inner[a], outer[b], 0
+        most = min(len(left), len(right))
+        while start < most and kind[left[start]] == other_kind[right[start]]:
+            start += 1
+        end = 0
+        while end < most - start and kind[left[-1 - end]] == other_kind[right[-1 - end]]:
+            end += 1
+        ends = [*zip(left[:start], right[:start]), *zip(left[len(left) - end:], right[len(right) - end:])]
+        return ends, left[start:len(left) - end], right[start:len(right) - end]
+
+    pairs, sizes, parts = [(0, 0)], {}, {}
+
+    def best(left: list[int], right: list[int]) -> list[list[int]]:
+        """Sizes of the largest matches between the first nodes of both."""
+        rows = [[0] * (len(right) + 1)]
+        for x in left:
             row = [0]
-            for j, y in enumerate(outer[b]):
+            for j, y in enumerate(right):
                 row.append(max(rows[-1][j + 1], row[j], rows[-1][j] + sizes.get((x, y), 0)))
             rows.append(row)
         return rows
 
     for a, b in pairs:  # grows while it is read
-        pairs.extend((x, y) for x in inner[a] for y in outer[b] if names[x] == others[y])
+        parts[a, b] = split(a, b)
+        pairs.extend((x, y) for x in parts[a, b][1] for y in parts[a, b][2] if names[x] == others[y])
     for a, b in reversed(pairs):
-        sizes[a, b] = 1 + best(a, b)[-1][-1]
-    found = [(0, 0)]
+        ends, left, right = parts[a, b]
+        sizes[a, b] = 1 + sum(size[x] for x, _ in ends) + best(left, right)[-1][-1]
+    found, equal = [(0, 0)], {}
     for a, b in found:  # grows while it is read
-        rows, i, j = best(a, b), len(inner[a]), len(outer[b])
+        ends, left, right = parts[a, b]
+        for x, y in ends:  # nodes are numbered in document order, so equal ones have equal numbers inside
+            equal.update(zip(range(x, x + size[x]), range(y, y + size[x])))
+        rows, i, j = best(left, right), len(left), len(right)
         while i and j:
             if rows[i][j] == rows[i - 1][j]:
                 i -= 1
@@ -217,8 +256,8 @@ def aligned(page: str, reference: str) -> dict[int, int]:
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                found.append((inner[a][i], outer[b][j]))
-    return dict(found)
+                found.append((left[i], right[j]))
+    return equal | dict(found)
 
 
 def page_weights(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -261,3 +262,23 @@ def test_pipeline_packs_what_the_stages_keep(spark, sf001):
         assert kept.columns == docs.columns, name
         assert 0 < kept.count(), name
     assert corpus_pipeline.run(spark, sf001).count() > 0
+
+
+def test_broken_tags_lose_no_text():
+    texts = lambda html: [b[0] for b in html_text.page_blocks(html)[0]]
+    assert texts("<p>One</p><a title='it's'>link</a><p>Two</p><p>don't</p><p>Three</p>") == ["One", "link", "Two", "don't", "Three"]
+    assert texts('<p>a <img alt="5" tall"> b</p><p title="x > y">c</p>') == ["a b", "c"]
+    assert texts('<article>Story</article><article class="comment">Me too</article><article class="post comments-open">Next</article>') == ["Story", "Next"]
+    start = time.time()
+    for part in ("<a ", "<a b=", '<a b="', "<p>x</p><h2>y</h2>", "<!", "<div>"):
+        texts(part * 20_000)
+    assert time.time() - start < 20
+
+
+def test_long_trees_align_quickly():
+    tree = lambda n, odd: "\n".join(["0 ", "1 div", *(f"2 {'p' if i % 2 else 'h2'}" for i in range(n)), "3 b", "1 ul"] if not odd else
+                                    ["0 ", "1 div", *(f"2 {'p' if i % 2 else 'h2'}" for i in range(n)), "2 table", *(f"2 {'p' if i % 2 else 'h2'}" for i in range(n)), "1 ul"])
+    start = time.time()
+    found = html_text.aligned(tree(20_000, True), tree(20_000, False))
+    assert found[0] == 0 and found[1] == 1 and found[2] == 2 and len(found) >= 20_000
+    assert time.time() - start < 20

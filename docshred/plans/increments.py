@@ -25,13 +25,12 @@ def incremental_envelope_load(spark: SparkSession, base: str, files_per_batch: i
     return row_counts(spark, [(s.name, f"incremental_{s.name}") for s in ORDER_TABLES])
 
 
-def upsert_latest_order_versions(spark: SparkSession, base: str, buckets: int = 16,
-                                 root: str | None = None) -> DataFrame:
+def upsert_latest_order_versions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Merge the envelope table into versioned order tables in two batches split by
     extraction time, the newer batch first (so the older one must leave newer versions in
     place), and return each order's current version."""
     env = scan_envelopes(spark, table_path(base, ENVELOPES))
-    store = OrderVersionStore(spark, root or fresh_path(spark, "order_versions"), buckets)
+    store = OrderVersionStore(spark, root or fresh_path(spark, "order_versions"))
     cuts = cut_points(env, 2)
     if cuts:
         newer = env.filter(F.col("extracted_at") >= F.lit(cuts[0]))

@@ -12,6 +12,7 @@ from docshred.plans.common import ENVELOPES
 from docshred.session import fresh_path
 from docshred.sources.envelopes import table_path
 from docshred.sources.tables import row_counts
+from docshred.sources.versioned import VersionedTable
 from docshred.streaming import envelopes as st
 
 
@@ -62,8 +63,12 @@ def stream_running_revenue_by_method(spark: SparkSession, base: str,
     """Orders and revenue per payment method over current documents: per-order state holds
     each order's current version, so a re-extraction replaces its earlier contribution."""
     work = work or fresh_path(spark, "current_versions")
-    stream = st.read_envelope_stream(spark, table_path(base, ENVELOPES))
-    return st.totals_by_method(st.latest_per_key(_batch_sink(st.current_versions(stream), work, "update")))
+    versions = st.current_versions(st.read_envelope_stream(spark, table_path(base, ENVELOPES)))
+    table = VersionedTable(spark, f"{work}/orders", versions.schema, "order_id", "version")
+    q = (versions.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
+         .foreachBatch(lambda rows, _: table.merge(rows)).trigger(availableNow=True).start())
+    st.run_to_completion(q)
+    return st.totals_by_method(table.rows())
 
 
 def stream_envelopes_to_tables(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

@@ -59,10 +59,45 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, any that the session can read."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any file system that the session can read."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    hadoop_path, files = _hadoop_path(spark, path)
+    return files.exists(hadoop_path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    hadoop_path, files = _hadoop_path(spark, folder)
+    return [f.getPath().getName() for f in files.listStatus(hadoop_path)] if files.exists(hadoop_path) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    hadoop_path, files = _hadoop_path(spark, path)
+    stream = files.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers see whole or not at all."""
+    final, files = _hadoop_path(spark, path)
+    partial, _ = _hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.partial")
+    stream = files.create(partial, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if files.exists(final) or not files.rename(partial, final):
+        raise FileExistsError(path)
 
 
 def stage(df, label: str):

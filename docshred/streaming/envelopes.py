@@ -100,8 +100,8 @@ def current_versions(stream: DataFrame) -> DataFrame:
     """Per order id, its newest decodable version (method trimmed and lower-cased, price),
     kept in the streaming state store; a re-extraction replaces the order's earlier version.
 
-    Each micro-batch emits the orders it touched (update mode); totals over the latest row per
-    order (:func:`totals_by_method`) count each order once, in its current version.
+    Each micro-batch emits the orders it touched (update mode).  Merged into a table with a row per order,
+    they give totals (:func:`totals_by_method`) that count each order once, in its current version.
     """
     schema = prune_schema(ORDER_DOCUMENT_SCHEMA, ["order_price", "payment.method"])
     docs = decode_envelopes(stream, schema).filter(F.col("is_object"))
@@ -120,14 +120,6 @@ def keyed_batch_writer(out_dir: str):
     return write
 
 
-def latest_per_key(updates: DataFrame, key: str = "order_id") -> DataFrame:
-    """Each key's row from the last micro-batch that emitted it: the state's current value
-    (a key is emitted at most once per batch)."""
-    cols = [c for c in updates.columns if c not in (key, "batch_id")]
-    best = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return updates.groupBy(key).agg(best.alias("v")).select(key, "v.*")
-
-
 def totals_by_method(current: DataFrame) -> DataFrame:
     """Orders and revenue per method over one current version per order."""
     return (current.groupBy("method")

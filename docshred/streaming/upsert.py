@@ -1,22 +1,13 @@
 """Keeping only the newest decodable version of each order across the order tables.
 
-The store is one table of current documents, ``(envelope_order_id, extracted_at, doc)``,
-kept as Parquet partitioned by ``bucket = pmod(xxhash64(envelope_order_id), n)``.  The
-order, client, order_items and payment tables are views that shred it by their specs, so
-an order's rows in all four are replaced together, as a unit, when its document is.
-
-A merge:
-
-1. decodes the batch and keeps, per order id, its newest version that parses to an object;
-2. keeps the candidates newer than the stored version (a join with the stored keys), and
-   stages them once in the checkpoint folder;
-3. rewrites only the buckets the winners fall in: stored documents of the winning orders
-   are dropped (anti-join) and the winners added, written with dynamic partition
-   overwrite, so untouched buckets are never read or written.
-
-Merging a batch twice, or batches in any order, ends in the same state, since a version
-replaces another only when it is newer; a merge that stopped midway is repaired by running
-it again.
+The store is one table of current documents, ``(envelope_order_id, extracted_at, doc)``, kept as a
+:class:`~docshred.sources.versioned.VersionedTable`.  The order, client, order_items and payment tables are
+views that shred it by their specs, so an order's rows in all four are replaced together, as a
+unit, when its document is.
+
+A merge decodes the batch, keeps per order id its newest version that parses to an object, and adds those
+that are newer than the stored ones.  It writes about as much as the batch holds, however large the
+store is.  Merging a batch twice, or batches in any order, ends in the same state.
 """
 
 from __future__ import annotations
@@ -28,7 +19,7 @@ from pyspark.sql import types as T
 from docshred.operators.payload import current_documents, decode_envelopes, spread_partitions
 from docshred.operators.shred import ColumnSpec, TableSpec, shred
 from docshred.orders import ORDER_DOCUMENT_SCHEMA, ORDER_TABLES
-from docshred.session import fresh_path, path_exists
+from docshred.sources.versioned import VersionedTable
 
 KEY = "envelope_order_id"
 DOCUMENTS = "documents"
@@ -45,20 +36,15 @@ class OrderVersionStore:
 
     SCHEMA = T.StructType([T.StructField(KEY, T.LongType()),
                            T.StructField("extracted_at", T.TimestampType()),
-                           T.StructField("doc", ORDER_DOCUMENT_SCHEMA),
-                           T.StructField("bucket", T.IntegerType())])
+                           T.StructField("doc", ORDER_DOCUMENT_SCHEMA)])
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, specs=ORDER_TABLES):
-        self.spark = spark
-        self.path = f"{root}/{DOCUMENTS}"
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, root: str, specs=ORDER_TABLES):
+        self.store = VersionedTable(spark, f"{root}/{DOCUMENTS}", self.SCHEMA, KEY, "extracted_at")
         self.specs = {s.name: _keyed(s) for s in specs}
 
     def documents(self) -> DataFrame:
         """The stored current documents, one row per envelope order id."""
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        return self.store.rows()
 
     def table(self, name: str) -> DataFrame:
         """An order table (a spec name) over the current documents, keyed by
@@ -68,30 +54,7 @@ class OrderVersionStore:
     def merge(self, envelopes: DataFrame) -> int:
         """Merge a batch of envelopes; return the number of orders whose version changed."""
         decoded = decode_envelopes(spread_partitions(envelopes), ORDER_DOCUMENT_SCHEMA)
-        candidates = (current_documents(decoded)
-                      .select(F.col("order_id").alias(KEY), "extracted_at", "doc"))
-        stored = self.documents().select(KEY, F.col("extracted_at").alias("_stored_at"))
-        winners = (candidates.join(stored, KEY, "left")
-                   .filter(F.col("_stored_at").isNull() | (F.col("extracted_at") > F.col("_stored_at")))
-                   .drop("_stored_at")
-                   .withColumn("bucket", F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")))
-        stage = fresh_path(self.spark, "merge_winners")
-        winners.write.parquet(stage)
-        winners = self.spark.read.schema(self.SCHEMA).parquet(stage)
-        touched = [r.bucket for r in winners.select("bucket").distinct().collect()]
-        if not touched:
-            return 0
-        if not path_exists(self.spark, self.path):
-            winners.write.partitionBy("bucket").parquet(self.path)
-        else:
-            old = self.documents().filter(F.col("bucket").isin(touched))
-            merged = old.join(winners.select(KEY), KEY, "left_anti").unionByName(winners)
-            rewrite = fresh_path(self.spark, "merge_buckets")
-            merged.write.partitionBy("bucket").parquet(rewrite)
-            (self.spark.read.schema(self.SCHEMA).parquet(rewrite).write
-             .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-             .partitionBy("bucket").parquet(self.path))
-        return winners.count()
+        return self.store.merge(current_documents(decoded).select(F.col("order_id").alias(KEY), "extracted_at", "doc"))
 
     def current_versions(self) -> DataFrame:
         """Per stored order: its version time, its order row and its number of item rows."""

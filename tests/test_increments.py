@@ -68,10 +68,10 @@ def test_merge_keeps_newest_version_in_any_order(spark, odd):
     cut = cut_points(env, 2)[0]
     newer = env.filter(F.col("extracted_at") >= F.lit(cut))
     older = env.filter(F.col("extracted_at") < F.lit(cut))
-    a = OrderVersionStore(spark, fresh_path(spark, "versions_a"), buckets=4)
+    a = OrderVersionStore(spark, fresh_path(spark, "versions_a"))
     for batch in (older, newer):
         a.merge(batch)
-    b = OrderVersionStore(spark, fresh_path(spark, "versions_b"), buckets=4)
+    b = OrderVersionStore(spark, fresh_path(spark, "versions_b"))
     for batch in (newer, older, newer):
         b.merge(batch)
     got_a, got_b = spark_rows(a.current_versions()), spark_rows(b.current_versions())

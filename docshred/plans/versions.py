@@ -10,9 +10,11 @@ from docshred.functions.text import strict_timestamp
 from docshred.operators.changes import version_changes
 from docshred.operators.payload import (current_documents, decode_envelopes, decode_text, decompress_column,
                                         spread_partitions)
+from docshred.operators.relational import load_tables
 from docshred.operators.structure import describe_documents
 from docshred.orders import ORDER_DOCUMENT_SCHEMA
 from docshred.plans.common import decoded, document_schema, envelopes
+from docshred.session import fresh_path, stage
 
 SUM = "decimal(25,2)"
 
@@ -30,6 +32,15 @@ def infer_document_schema(spark: SparkSession, base: str) -> DataFrame:
     return describe_documents(current_texts(spark, base))
 
 
+def load_undeclared_documents(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load the current documents into relational tables under ``root``, one per nested list, without a declared
+    schema, so that new fields and new kinds of document need no change here.  Returns one row per
+    column with its type, the table's rows and the column's values."""
+    texts = stage(current_texts(spark, base), "current_texts")
+    return (load_tables(texts, root or fresh_path(spark, "undeclared_tables"), "order_id")
+            .select("table_name", "column_name", "column_type", "row_count", "filled"))
+
+
 def order_change_log(spark: SparkSession, base: str) -> DataFrame:
     """What changed between consecutive extractions of an order: one row per field, with both values.
 

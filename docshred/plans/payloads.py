@@ -6,12 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docshred.functions.gzip import deflate
+from docshred.functions.text import strict_timestamp
 from docshred.operators.payload import (decode_envelopes, decode_text, decompress_column,
-                                       is_json_object, sql_decompress)
+                                       is_json_object, parse_documents, sql_decompress)
+from docshred.operators.recovery import recover_documents
 from docshred.operators.shred import TableSpec, document_schema_for, shred
-from docshred.orders import (CLIENT_TABLE, ITEMS_WITH_POSITION, ORDER_DOCUMENT_SCHEMA,
+from docshred.orders import (CLIENT_TABLE, ENVELOPE_SCHEMA, ITEMS_WITH_POSITION, ORDER_DOCUMENT_SCHEMA,
                              ORDER_ITEMS_TABLE, ORDER_TABLE, PAYMENT_TABLE, TRANCHES_BY_CLIENT)
-from docshred.plans.common import decoded, envelopes
+from docshred.plans.common import decoded, document_schema, envelopes
+from docshred.session import fresh_path, stage
+from docshred.sources.envelopes import write_envelopes
 
 # Why a payload cannot become a document, in the order they are tested.
 QUARANTINE_REASONS = ("null_payload", "bad_gzip", "bad_utf8", "bad_json")
@@ -133,6 +138,30 @@ def quarantine_bad_payloads(spark: SparkSession, base: str) -> DataFrame:
     return quarantine_reasons(envelopes(spark, base, spread=True)).select("order_id", "extracted_at", "reason")
 
 
+def recover_damaged_documents(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """What damaged payloads still hold, one row per quarantined envelope, so that fewer orders need extracting again.
+
+    Writes three folders under ``root``: ``whole`` and ``part`` with the recovered documents as valid envelopes,
+    ready for the table loads, and ``extract_again`` with the envelopes of which something is lost."""
+    root = root or fresh_path(spark, "recovered")
+    damaged = quarantine_reasons(envelopes(spark, base, spread=True)).dropDuplicates(["order_id", "extracted_at"])
+    found = stage(recover_documents(damaged), "recovered_documents")
+    payload = deflate(F.col("text").cast("binary"), spark=spark).alias("compressed_json")
+    for status in ("whole", "part"):
+        write_envelopes(found.filter(F.col("status") == status)
+                        .select(*[payload if c == "compressed_json" else c for c in ENVELOPE_SCHEMA.names]), f"{root}/{status}")
+    (found.filter("status != 'whole'").select("order_id", "extracted_at", "reason", "status")
+     .write.parquet(f"{root}/extract_again"))
+    schema = document_schema(["order_date", "order_price", "client.id", "client.first_name", "client.last_name", "order_items"])
+    d = F.col("doc")
+    # An element in which the document breaks off is in the list, but not complete.
+    items = F.coalesce(F.size(d.order_items), F.lit(0)) - F.coalesce((F.col("broken_list") == "order_items").cast("int"), F.lit(0))
+    return parse_documents(found, schema).select(
+        "order_id", "extracted_at", "reason", "status", strict_timestamp(d.order_date).alias("order_date"),
+        d.order_price.alias("order_price"), d.client.id.alias("client_id"), d.client.first_name.alias("first_name"),
+        d.client.last_name.alias("last_name"), F.greatest(items, F.lit(0)).alias("items"))
+
+
 def dedupe_envelopes(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct envelope row once; re-extractions at other times all stay."""
     return envelopes(spark, base).distinct()

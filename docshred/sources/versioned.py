@@ -40,29 +40,31 @@ class VersionedTable:
 
     def rows(self) -> DataFrame:
         """The newest row of each key."""
-        return self._newest([name for name, _ in self.segments()])
+        return self._newest([self._read(name) for name, _ in self.segments()])
 
     def merge(self, rows: DataFrame) -> int:
         """Take in ``rows``, at most one per key, where they are newer than the table's; return how many were.
         So merging rows twice, or in another order, gives the same table."""
         segments = self.segments()
         name = self._write(rows)
+        new, outdated = self._read(name), 0
         if segments:
             # Only keys and versions are read here, and the new ones are few enough to be sent to the others.
-            new = self._read(name).select(self.key, F.col(self.version).alias("_new"))
+            versions = new.select(self.key, F.col(self.version).alias("_new"))
             known = reduce(DataFrame.unionByName, [self._read(s).select(self.key, self.version) for s, _ in segments])
-            old = stage(known.join(new, self.key).filter(F.col(self.version) >= F.col("_new")).select(self.key).distinct(),
+            old = stage(known.join(versions, self.key).filter(F.col(self.version) >= F.col("_new")).select(self.key).distinct(),
                         "outdated_keys")
-            if not old.isEmpty():
-                name = self._write(self._read(name).join(old, self.key, "left_anti"))
-        added = size = self._read(name).count()
+            outdated = old.count()
+        added = size = new.count() - outdated
         if not added:
             return 0
         kept = list(segments)
         while kept and kept[-1][1] < 2 * size:
             size += kept.pop()[1]
-        if len(kept) < len(segments):
-            name = self._write(self._newest([s for s, _ in segments[len(kept):]] + [name]))
+        if outdated or len(kept) < len(segments):
+            if outdated:
+                new = new.join(old, self.key, "left_anti")
+            name = self._write(self._newest([*[self._read(s) for s, _ in segments[len(kept):]], new]))
             size = self._read(name).count()
         write_text(self.spark, f"{self.root}/merges/{self._merges() + 1}", json.dumps([*kept, (name, size)]))
         return added
@@ -78,10 +80,10 @@ class VersionedTable:
         rows.select(*self.schema.names).write.parquet(f"{self.root}/segments/{name}")
         return name
 
-    def _newest(self, names: list[str]) -> DataFrame:
-        parts = []
-        for i, name in enumerate(names):
-            later = [self._read(n).select(self.key) for n in names[i + 1:]]
-            rows = self._read(name)
-            parts.append(rows.join(reduce(DataFrame.union, later), self.key, "left_anti") if later else rows)
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema)
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        """The rows of all parts, oldest first, without those whose key is in a later part."""
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        left = [rows.join(reduce(DataFrame.union, [p.select(self.key) for p in parts[i:]]), self.key, "left_anti")
+                for i, rows in enumerate(parts[:-1], 1)]
+        return reduce(DataFrame.unionByName, [*left, parts[-1]])

@@ -129,7 +129,7 @@ def document_sets(docs: DataFrame, spread: int) -> DataFrame:
                 rows.append((doc_id, len(found), key))
                 if key is not None and key not in seen:
                     seen.add(key)
-                    held.append(found[:3 * prefix_length(len(found)) // 2])
+                    held.append(found[:counted_length(len(found))])
                     size += len(held[-1])
             out = pd.DataFrame({"doc_id": [r[0] for r in rows], "n": [r[1] for r in rows],
                                 "key": pd.array([r[2] for r in rows], dtype="Int64"),
@@ -147,24 +147,42 @@ def document_sets(docs: DataFrame, spread: int) -> DataFrame:
              f"{PACKED}"), "shingle-sets")
 
 
-def common_shingles(sets: DataFrame, spread: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles (48 leading bits) in many documents, sorted, and their level: the binary logarithm
-    of their count.  At most MOST_COMMON leave the executors."""
+def counted_length(n: int) -> int:
+    """How many of a set's ``n`` shingles, by hash, are counted over the corpus."""
+    return 3 * prefix_length(n) // 2
+
+
+def slot_bits(shingles: np.ndarray, spread: int) -> bytes:
+    """One fragment of the filter of shared shingles: a bit for each of ``shingles``, given as 48 leading bits."""
+    slots = (shingles >> (48 - SHARED_BITS)) % ((1 << SHARED_BITS) // spread)
+    return np.packbits(np.bincount(slots, minlength=(1 << SHARED_BITS) // spread) > 0).tobytes()
+
+
+def common_shingles(sets: DataFrame, spread: int) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """Shingles (48 leading bits) in many documents, sorted, with their level, the binary logarithm
+    of their count; at most MOST_COMMON leave the executors.  And a filter of fixed size, a row of bits for
+    each fragment: a bit for the leading bits of every counted shingle that occurs in several documents."""
     parts = sets.filter("fragment IS NOT NULL").select("fragment", "once", "shingles", "counts")
     total = parts.agg(F.sum(F.length("once") / 5 + F.length("shingles") / 5)).first()[0] or 0
     least = max(COMMON, math.ceil(total / MOST_COMMON))
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         shingles, n = unpacked_counts(group, spread)
-        return pd.DataFrame({"shingle": shingles[n >= least], "level": np.log2(n[n >= least]).astype(np.int32)})
+        return pd.DataFrame({"fragment": group["fragment"].iloc[:1].to_numpy(), "bits": [slot_bits(shingles[n > 1], spread)],
+                             "names": [shingles[n >= least].astype("<i8").tobytes()],
+                             "levels": [np.log2(n[n >= least]).astype("i1").tobytes()]})
 
-    found = parts.groupBy("fragment").applyInPandas(count, "shingle long, level int").toPandas().sort_values("shingle")
-    return found["shingle"].to_numpy(dtype=np.uint64), found["level"].to_numpy(dtype=np.int8)
+    found = sorted(parts.groupBy("fragment").applyInPandas(count, "fragment int, bits binary, names binary, levels binary").collect())
+    shared = np.zeros((spread, (1 << SHARED_BITS) // spread // 8), dtype=np.uint8)
+    for row in found:
+        shared[row.fragment] = np.frombuffer(row.bits, dtype=np.uint8)
+    return ((np.frombuffer(b"".join(r.names for r in found), dtype="<u8"), np.frombuffer(b"".join(r.levels for r in found), dtype="i1")),
+            shared)
 
 
 def postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``key, n, rare, first``: for every distinct set its first shingles in the global order, of
-    which the first ``rare`` are not common."""
+    """``key, n, rare, counted, first``: for every distinct set its first shingles in the global order, of
+    which the first ``rare`` are not common and the first ``counted`` of these were counted."""
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,49 +196,45 @@ def postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFram
                     continue
                 seen.add(key)
                 n = rare = len(found)
+                counted = counted_length(n)
                 if len(names):
                     short = found >> np.uint64(16)
                     near = np.minimum(np.searchsorted(names, short), len(names) - 1)
                     level = np.where(names[near] == short, levels[near], 0)
+                    counted = int((level[:counted] == 0).sum())
                     found, rare = found[np.argsort(level, kind="stable")], int((level == 0).sum())
-                rows.append((key, n, rare, found[:prefix_length(n)].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["key", "n", "rare", "first"])
+                rows.append((key, n, min(rare, prefix_length(n)), min(counted, prefix_length(n)), found[:prefix_length(n)].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["key", "n", "rare", "counted", "first"])
 
-    posted = stage(docs.filter("doc_id IS NOT NULL").select("text").mapInPandas(run, "key long, n int, rare int, first array<long>"), "postings")
+    posted = stage(docs.filter("doc_id IS NOT NULL").select("text").mapInPandas(run, "key long, n int, rare int, counted int, first array<long>"), "postings")
     sent.destroy()
     return posted
 
 
-def shared_shingles(posted: DataFrame, spread: int) -> np.ndarray:
-    """A filter of fixed size, as bytes of bits: a bit for the leading bits of every rare shingle that occurs in
-    several rows of ``posted``.  Others may pass it too, more of them the larger the corpus."""
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
+def uncounted_shingles(posted: DataFrame, spread: int) -> np.ndarray:
+    """A filter like that of :func:`common_shingles` for the posted shingles that were not counted, as sets
+    with many common shingles have.  Any of them may be in several sets."""
+    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held += [np.asarray(first[:rare], dtype=np.int64).view(np.uint64) for first, rare in zip(batch["first"], batch["rare"])]
-            size += int(batch["rare"].clip(upper=batch["first"].map(len)).sum())
-            if size > HELD:
+            held = [np.asarray(first[counted:rare], dtype=np.int64).view(np.uint64)
+                    for first, counted, rare in zip(batch["first"], batch["counted"], batch["rare"])]
+            if held:
                 yield pd.DataFrame(packed_counts(held, spread), columns=["fragment", "once", "shingles", "counts"])
-                held, size = [], 0
-        if held:
-            yield pd.DataFrame(packed_counts(held, spread), columns=["fragment", "once", "shingles", "counts"])
 
     def mark(group: pd.DataFrame) -> pd.DataFrame:
-        shingles, n = unpacked_counts(group, spread)
-        slots = (shingles[n > 1] >> (48 - SHARED_BITS)) % ((1 << SHARED_BITS) // spread)
-        return pd.DataFrame({"fragment": group["fragment"].iloc[:1].to_numpy(),
-                             "bits": [np.packbits(np.bincount(slots, minlength=(1 << SHARED_BITS) // spread) > 0).tobytes()]})
+        return pd.DataFrame({"fragment": group["fragment"].iloc[:1].to_numpy(), "bits": [slot_bits(unpacked_counts(group, spread)[0], spread)]})
 
     bits = np.zeros((spread, (1 << SHARED_BITS) // spread // 8), dtype=np.uint8)
-    marked = posted.select("rare", "first").mapInPandas(count, PACKED).groupBy("fragment").applyInPandas(mark, "fragment int, bits binary")
-    for fragment, part in marked.collect():
-        bits[fragment] = np.frombuffer(part, dtype=np.uint8)
-    return bits.ravel()
+    late = posted.filter("counted < rare").select("counted", "rare", "first")
+    if not late.isEmpty():
+        for fragment, part in late.mapInPandas(pack, PACKED).groupBy("fragment").applyInPandas(mark, "fragment int, bits binary").collect():
+            bits[fragment] = np.frombuffer(part, dtype=np.uint8)
+    return bits
 
 
 def meeting_places(posted: DataFrame, shared: Broadcast) -> DataFrame:
     """``shingle, key, place, is_rare`` for the posted shingles, without rare ones that only one set holds, by
-    the filter from :func:`shared_shingles`.  ``place`` has the size of the set and, in its lower half, the
+    the filter ``shared``, bytes of bits.  ``place`` has the size of the set and, in its lower half, the
     shingle's place in the order."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -291,10 +305,15 @@ def similar_pairs(docs: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFr
     cuts = stage(docs.filter("doc_id IS NOT NULL").select("text", slot.alias("place"))
                  .mapInPandas(cut, "key long, n int, fragment int, part array<int>"), "fragments")
     sent.destroy()
-    side = lambda x: cuts.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), "fragment", F.col("part").alias(f"part_{x}"))
+    # Both joins take the sets by key and fragment, so these are shuffled once for the two.  The pairs, a row for
+    # each fragment, are too many to broadcast even where their file is small.
+    asked = pairs.select("a", "b", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("at"))
+    one, other = cuts.alias("one"), cuts.alias("other")
+    met = (asked.hint("merge").join(other, (F.col("b") == F.col("other.key")) & (F.col("at") == F.col("other.fragment")))
+           .join(one, (F.col("a") == F.col("one.key")) & (F.col("at") == F.col("one.fragment"))))
     # The largest per fragment and not the sum: a set may have come from several documents.
-    overlap = (pairs.join(side("b"), "b").join(side("a"), ["a", "fragment"]).groupBy("a", "b", "n_a", "n_b", "fragment")
-               .agg(F.max(F.size(F.array_intersect("part_a", "part_b"))).alias("shared"))
+    overlap = (met.groupBy("a", "b", F.col("one.n").alias("n_a"), F.col("other.n").alias("n_b"), "at")
+               .agg(F.max(F.size(F.array_intersect("one.part", "other.part"))).alias("shared"))
                .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
     return overlap.filter((100 + SIMILAR) * F.col("shared") >= SIMILAR * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
@@ -312,8 +331,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = sets.filter("fragment IS NULL")
     names = stage(members.filter("key IS NOT NULL").groupBy("key")
                   .agg(F.min("doc_id").alias("doc_id"), *[F.max(c).alias(c) for c in ("n", *SKETCH)]), "set-names")
-    posted = postings(docs, common_shingles(sets, spread))
-    shared = docs.sparkSession.sparkContext.broadcast(shared_shingles(posted, spread))
+    common, several = common_shingles(sets, spread)
+    posted = postings(docs, common)
+    shared = docs.sparkSession.sparkContext.broadcast((several | uncounted_shingles(posted, spread)).ravel())
     first = meeting_places(posted, shared)
 
     # The leader is the document where the shingle comes first in the order: it has the fewest rare
@@ -322,26 +342,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Few documents hold a rare shingle, so they may meet in one task.  Those of a common one may be
     # a third of the corpus: their leader is found by partial minima and joined back.
     group = Window.partitionBy("shingle")
-    few = (first.filter("is_rare").select("shingle", "key", "place", early.over(group).alias("leader"),
+    few = (first.filter("is_rare").select("shingle", "is_rare", "key", "place", early.over(group).alias("leader"),
                                           (F.min("key").over(group) < F.max("key").over(group)).alias("several"))
            .filter("several").drop("several"))
-    many = first.filter("NOT is_rare").select("shingle", "key", "place")
+    many = first.filter("NOT is_rare").select("shingle", "is_rare", "key", "place")
     leaders = (many.groupBy("shingle").agg(early.alias("leader"), F.min("key").alias("least"), F.max("key").alias("last"))
                .filter("least != last").select("shingle", "leader"))
-    met = stage(few.union(many.join(leaders, "shingle").select("shingle", "key", "place", "leader")), "meetings")
+    met = stage(few.union(many.join(leaders, "shingle").select("shingle", "is_rare", "key", "place", "leader")), "meetings")
     shared.destroy()
     to_leader = met.filter("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
     links = stage(similar_pairs(docs, names, stage(sketched(to_leader, names), "pairs")), "links")
 
     parts = linked_components(links)
-    placed = stage(met.select("shingle", "key", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"))
+    placed = stage(met.select("shingle", "is_rare", "key", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"))
                    .join(parts, F.col("key") == F.col("node"), "left")
-                   .select("shingle", "key", "n", "at", F.coalesce("component", "key").alias("part")), "placed")
+                   .select("shingle", "is_rare", "key", "n", "at", F.coalesce("component", "key").alias("part")), "placed")
+    # Where few documents meet, their pairs are made from a list, so each row is shuffled once.
+    rare = placed.filter("is_rare").withColumn("size", F.count("*").over(group))
+    x = [F.col(f"one.{c}") for c in ("key", "n", "at", "part")]
+    pairs = (rare.filter(F.col("size") <= CROWD).groupBy("shingle").agg(F.collect_list(F.struct("key", "n", "at", "part")).alias("all"))
+             .select("all", F.explode("all").alias("one"))
+             .select(x[0].alias("a"), F.explode(F.filter("all", lambda y: (x[0] < y["key"]) & (x[3] != y["part"])
+                                                         & may_link(x[1], x[2], y["n"], y["at"]))["key"]).alias("b")).distinct())
+    crowds = stage(placed.filter("NOT is_rare").union(rare.filter(F.col("size") > CROWD).drop("size")).drop("is_rare"), "crowds")
     # Every pair of two parts has a side outside of the shingle's largest part.
-    sizes = placed.groupBy("shingle", "part").agg(F.count("*").alias("size"))
+    sizes = crowds.groupBy("shingle", "part").agg(F.count("*").alias("size"))
     largest = (sizes.groupBy("shingle").agg(F.max_by("part", "size").alias("largest"), F.count("*").alias("parts"), F.sum("size").alias("size"))
                .filter("parts > 1").drop("parts"))
-    mixed = placed.join(largest, "shingle")
+    mixed = crowds.join(largest, "shingle")
 
     def across(rows: DataFrame, also: Column) -> DataFrame:
         small = rows.filter("part != largest").drop("largest", "size")
@@ -352,10 +380,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .select(F.least("key", "key_s").alias("a"), F.greatest("key", "key_s").alias("b")).distinct())
 
     crowded = mixed.filter(F.col("size") > CROWD).join(names.select("key", *SKETCH), "key")
-    rest = stage(sketched(across(mixed.filter(F.col("size") <= CROWD), F.lit(True)), names)
+    rest = stage(sketched(pairs.union(across(mixed.filter(F.col("size") <= CROWD), F.lit(True))), names)
                  .union(across(crowded, near_sketches("", "_s"))).distinct(), "pairs")
     if not rest.isEmpty():
-        parts = linked_components(links.union(similar_pairs(docs, names, rest)))
+        parts = linked_components(parts.union(similar_pairs(docs, names, rest)), "node", "component")
 
     whole = names.join(parts, F.col("key") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "key").alias("part"))
     found = (whole.join(whole.groupBy("part").agg(F.min("doc_id").alias("component_id")), "part").select("key", "component_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from docshred.llm import (html_text, language, mixing, packing, quality_model, quality_rules, queries, shingle_join,
                           token_counts, toxicity, vector_links)
+from docshred.operators import graph
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -120,6 +121,25 @@ def test_mixed_documents_meet_their_targets_over_many_buckets(spark):
     assert found == pytest.approx(want, abs=2)
 
 
+def test_near_duplicates_meet_where_common_passages_fill_the_counted_part(spark):
+    # Texts made up for the test: most of every one is a passage that all share.
+    passage = [f"p{i}" for i in range(200)]
+    rows = [(2 * i + j, " ".join(passage + [f"t{i}x{k}" for k in range(120)] + [f"end{j}"] * 3)) for i in range(20) for j in range(2)]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i, _ in rows}
+
+
+def test_finished_components_take_no_further_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "stage", lambda df, label: written.append(label) or df.localCheckpoint())
+    star = spark.createDataFrame([(1, i) for i in range(2, 9)] + [(20, 21)], "a long, b long")
+    found = {tuple(r) for r in graph.linked_components(star).collect()}
+    assert found == {(i, 1) for i in range(1, 9)} | {(20, 20), (21, 20)}
+    assert len(written) == 1
+    chain = spark.createDataFrame([(i, i + 1) for i in range(12)], "a long, b long")
+    assert {tuple(r) for r in graph.linked_components(chain).collect()} == {(i, 0) for i in range(13)}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = [f"w{i}" for i in range(60)]
     rows = [(0, " ".join(base)), (1, " ".join(base).upper()), (2, " ".join(base[:30] + ["new"] + base[30:])),

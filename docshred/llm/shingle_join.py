@@ -39,8 +39,8 @@ COMMON = 12
 MOST_COMMON = 4_000_000
 #: Bits of the filter that picks the documents whose sets are compared.
 FILTER_BITS = 27
-#: Bits of the filter of rare shingles that several documents hold.
-SHARED_BITS = 27
+#: The most bits of the filter of rare shingles that several documents hold, a power of two.
+MOST_SHARED_BITS = 30
 #: Shingles a task holds before it counts them.
 HELD = 4_000_000
 #: A shingle where more documents meet carries their sketches into the join.
@@ -71,26 +71,47 @@ def set_key(shingles: np.ndarray) -> int:
     return xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """512 bits, each the parity of the shingles that fall on it.  Two sketches differ in at most as
-    many bits as their sets differ in shingles."""
-    odd = np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1
+def parity_sketch(shingles: np.ndarray, bits: int = 512) -> np.ndarray:
+    """``bits`` (a power of two) bits, each the parity of the shingles that fall on it.  Two sketches
+    differ in at most as many bits as their sets differ in shingles."""
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
+def long_sketch(shingles: np.ndarray) -> bytes | None:
+    """A sketch with at least a bit for each shingle; None for sets that 512 bits are enough for.  In a
+    larger set so many shingles share a bit that 512 bits hardly tell it from any other."""
+    bits = 1 << max(0, len(shingles) - 1).bit_length()
+    return parity_sketch(shingles, bits).tobytes() if bits > 512 else None
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """In how many bits two long sketches differ, after folding the longer to the length of the other."""
+    short, long = sorted((np.frombuffer(one, dtype=np.uint8), np.frombuffer(other, dtype=np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def prefix_length(n: int) -> int:
     return n - (SIMILAR * n + 99) // 100 + 1
 
 
+def spread_out(shingles: np.ndarray) -> np.ndarray:
+    """Other names for shingles, one each.  Those counted are nearly all in the lowest third of the hash
+    range; their new names fill the whole range, so fragments and filters are used evenly."""
+    return shingles * np.uint64(3)
+
+
 PACKED = "fragment int, once binary, shingles binary, counts binary"
 
 
 def packed_counts(held: list[np.ndarray], spread: int) -> list[tuple]:
-    """Rows as :data:`PACKED`: the shingles of each of ``spread`` fragments of the hash range, those held once
-    and those held several times, with their counts.  A shingle takes 40 bits, after the 8 that
-    the fragment says at least."""
+    """Rows as :data:`PACKED`: the shingles, as :func:`spread_out` names them, of each of ``spread`` fragments
+    of the hash range, those held once and those held several times, with their counts.  A
+    shingle takes 40 bits, after the 8 that the fragment says at least."""
     pack = lambda shingles: (shingles >> np.uint64(16)).astype("<u8").view("u1").reshape(-1, 8)[:, :5].tobytes()
-    shingles, counts = np.unique(np.concatenate(held), return_counts=True)
+    shingles, counts = np.unique(spread_out(np.concatenate(held)), return_counts=True)
     cuts = np.searchsorted(shingles, np.arange(1, spread, dtype=np.uint64) * np.uint64((1 << 64) // spread))
     return [(i, pack(x[n == 1]), pack(x[n > 1]), np.minimum(n[n > 1], 65535).astype("<u2").tobytes())
             for i, (x, n) in enumerate(zip(np.split(shingles, cuts), np.split(counts, cuts)))]
@@ -108,8 +129,8 @@ def unpacked_counts(group: pd.DataFrame, spread: int) -> tuple[np.ndarray, np.nd
 
 
 def document_sets(docs: DataFrame, spread: int) -> DataFrame:
-    """Two kinds of rows from one reading of the texts: ``doc_id, n, key`` and the sketch of every document, and
-    per task ``fragment, once, shingles, counts``: shingles near the start of the order, those of
+    """Two kinds of rows from one reading of the texts: ``doc_id, n, key`` and the sketches of every document
+    (the long one once for a set and task), and per task ``fragment, once, shingles, counts``: shingles near the start of the order, those of
     one document and those of several with their counts.  There are ``spread`` fragments (a power
     of two from 256 up), so none grows with the corpus."""
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,22 +138,23 @@ def document_sets(docs: DataFrame, spread: int) -> DataFrame:
 
         def counted() -> pd.DataFrame:
             return (pd.DataFrame(packed_counts(held, spread), columns=["fragment", "once", "shingles", "counts"])
-                    .assign(**dict.fromkeys(("doc_id", "n", "key", *SKETCH)))[columns])
+                    .assign(**dict.fromkeys(("doc_id", "n", "key", *SKETCH, "parity")))[columns])
 
-        columns = ["doc_id", "n", "key", *SKETCH, "fragment", "once", "shingles", "counts"]
+        columns = ["doc_id", "n", "key", *SKETCH, "parity", "fragment", "once", "shingles", "counts"]
         for batch in batches:
             rows, sketches = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingle_set(text)
                 sketches.append(parity_sketch(found))
                 key = set_key(found) if len(found) and not pd.isna(doc_id) else None
-                rows.append((doc_id, len(found), key))
-                if key is not None and key not in seen:
+                new = key is not None and key not in seen
+                rows.append((doc_id, len(found), key, long_sketch(found) if new else None))
+                if new:
                     seen.add(key)
                     held.append(found[:counted_length(len(found))])
                     size += len(held[-1])
             out = pd.DataFrame({"doc_id": [r[0] for r in rows], "n": [r[1] for r in rows],
-                                "key": pd.array([r[2] for r in rows], dtype="Int64"),
+                                "key": pd.array([r[2] for r in rows], dtype="Int64"), "parity": [r[3] for r in rows],
                                 **dict(zip(SKETCH, np.stack(sketches).T if rows else [[]] * len(SKETCH)))})
             yield out.assign(fragment=None, once=None, shingles=None, counts=None)[columns]
             if size > HELD:
@@ -144,7 +166,7 @@ def document_sets(docs: DataFrame, spread: int) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return stage(docs.select("doc_id", "text").mapInPandas(
         run, f"doc_id {id_type}, n long, key long, {', '.join(f'{x} long' for x in SKETCH)}, "
-             f"{PACKED}"), "shingle-sets")
+             f"parity binary, {PACKED}"), "shingle-sets")
 
 
 def counted_length(n: int) -> int:
@@ -152,15 +174,22 @@ def counted_length(n: int) -> int:
     return 3 * prefix_length(n) // 2
 
 
+def shared_bits(spread: int) -> int:
+    """Bits of the filter of shared shingles, a power of two.  It grows with the corpus, as ``spread`` does:
+    a full filter would let every shingle pass."""
+    return min(MOST_SHARED_BITS, 18 + spread.bit_length())
+
+
 def slot_bits(shingles: np.ndarray, spread: int) -> bytes:
     """One fragment of the filter of shared shingles: a bit for each of ``shingles``, given as 48 leading bits."""
-    slots = (shingles >> (48 - SHARED_BITS)) % ((1 << SHARED_BITS) // spread)
-    return np.packbits(np.bincount(slots, minlength=(1 << SHARED_BITS) // spread) > 0).tobytes()
+    bits = shared_bits(spread)
+    slots = (shingles >> (48 - bits)) % ((1 << bits) // spread)
+    return np.packbits(np.bincount(slots, minlength=(1 << bits) // spread) > 0).tobytes()
 
 
 def common_shingles(sets: DataFrame, spread: int) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
     """Shingles (48 leading bits) in many documents, sorted, with their level, the binary logarithm
-    of their count; at most MOST_COMMON leave the executors.  And a filter of fixed size, a row of bits for
+    of their count; at most MOST_COMMON leave the executors.  And a filter of bounded size, a row of bits for
     each fragment: a bit for the leading bits of every counted shingle that occurs in several documents."""
     parts = sets.filter("fragment IS NOT NULL").select("fragment", "once", "shingles", "counts")
     total = parts.agg(F.sum(F.length("once") / 5 + F.length("shingles") / 5)).first()[0] or 0
@@ -173,7 +202,7 @@ def common_shingles(sets: DataFrame, spread: int) -> tuple[tuple[np.ndarray, np.
                              "levels": [np.log2(n[n >= least]).astype("i1").tobytes()]})
 
     found = sorted(parts.groupBy("fragment").applyInPandas(count, "fragment int, bits binary, names binary, levels binary").collect())
-    shared = np.zeros((spread, (1 << SHARED_BITS) // spread // 8), dtype=np.uint8)
+    shared = np.zeros((spread, (1 << shared_bits(spread)) // spread // 8), dtype=np.uint8)
     for row in found:
         shared[row.fragment] = np.frombuffer(row.bits, dtype=np.uint8)
     return ((np.frombuffer(b"".join(r.names for r in found), dtype="<u8"), np.frombuffer(b"".join(r.levels for r in found), dtype="i1")),
@@ -198,7 +227,7 @@ def postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFram
                 n = rare = len(found)
                 counted = counted_length(n)
                 if len(names):
-                    short = found >> np.uint64(16)
+                    short = spread_out(found) >> np.uint64(16)
                     near = np.minimum(np.searchsorted(names, short), len(names) - 1)
                     level = np.where(names[near] == short, levels[near], 0)
                     counted = int((level[:counted] == 0).sum())
@@ -224,7 +253,7 @@ def uncounted_shingles(posted: DataFrame, spread: int) -> np.ndarray:
     def mark(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"fragment": group["fragment"].iloc[:1].to_numpy(), "bits": [slot_bits(unpacked_counts(group, spread)[0], spread)]})
 
-    bits = np.zeros((spread, (1 << SHARED_BITS) // spread // 8), dtype=np.uint8)
+    bits = np.zeros((spread, (1 << shared_bits(spread)) // spread // 8), dtype=np.uint8)
     late = posted.filter("counted < rare").select("counted", "rare", "first")
     if not late.isEmpty():
         for fragment, part in late.mapInPandas(pack, PACKED).groupBy("fragment").applyInPandas(mark, "fragment int, bits binary").collect():
@@ -245,7 +274,7 @@ def meeting_places(posted: DataFrame, shared: Broadcast) -> DataFrame:
             shingles = np.concatenate(batch["first"].to_numpy()).astype(np.int64)
             at = np.arange(len(shingles)) - np.repeat(np.cumsum(length) - length, length)
             rare = at < np.repeat(batch["rare"].to_numpy(), length)
-            slot = (shingles.view(np.uint64) >> np.uint64(64 - SHARED_BITS)).astype(np.int64)
+            slot = (spread_out(shingles.view(np.uint64)) >> np.uint64(65 - (8 * len(shared.value)).bit_length())).astype(np.int64)
             kept = ~rare | ((shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0)
             row = np.repeat(np.arange(len(batch)), length)[kept]
             yield pd.DataFrame({"shingle": shingles[kept], "key": batch["key"].to_numpy()[row],
@@ -268,6 +297,23 @@ def sketched(pairs: DataFrame, names: DataFrame) -> DataFrame:
     return (pairs.join(side("a"), "a").join(side("b"), "b").filter(near_sketches("_a", "_b")).select("a", "b"))
 
 
+def sifted(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """``pairs`` (``a, b``) without those of large sets that their long sketches, in ``members``, show not to
+    be similar.  Sets are far larger than their sketches, so few should be moved in vain."""
+    asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    known = (members.filter("parity IS NOT NULL").select("key", "n", "parity").join(asked, "key", "left_semi")
+             .groupBy("key").agg(F.first("n").alias("n"), F.first("parity").alias("parity")))
+    side = lambda x: known.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
+
+    def near(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = [one is None or other is None or (100 + SIMILAR) * differing_bits(one, other) <= (100 - SIMILAR) * (n + m)
+                    for one, other, n, m in zip(batch["parity_a"], batch["parity_b"], batch["n_a"], batch["n_b"])]
+            yield batch.loc[np.array(kept, dtype=bool), ["a", "b"]]
+
+    return pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").mapInPandas(near, pairs.schema)
+
+
 def near_sketches(a: str, b: str) -> Column:
     """Whether two sketches allow for similar sets; columns are named by the suffixes."""
     differ = reduce(lambda x, y: x + y, [F.bit_count(F.col(s + a).bitwiseXOR(F.col(s + b))) for s in SKETCH])
@@ -333,7 +379,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   .agg(F.min("doc_id").alias("doc_id"), *[F.max(c).alias(c) for c in ("n", *SKETCH)]), "set-names")
     common, several = common_shingles(sets, spread)
     posted = postings(docs, common)
-    shared = docs.sparkSession.sparkContext.broadcast((several | uncounted_shingles(posted, spread)).ravel())
+    shared = docs.sparkSession.sparkContext.broadcast(np.bitwise_or(several, uncounted_shingles(posted, spread), out=several).ravel())
     first = meeting_places(posted, shared)
 
     # The leader is the document where the shingle comes first in the order: it has the fewest rare
@@ -343,28 +389,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # a third of the corpus: their leader is found by partial minima and joined back.
     group = Window.partitionBy("shingle")
     few = (first.filter("is_rare").select("shingle", "is_rare", "key", "place", early.over(group).alias("leader"),
+                                          F.count("*").over(group).alias("size"),
                                           (F.min("key").over(group) < F.max("key").over(group)).alias("several"))
            .filter("several").drop("several"))
     many = first.filter("NOT is_rare").select("shingle", "is_rare", "key", "place")
     leaders = (many.groupBy("shingle").agg(early.alias("leader"), F.min("key").alias("least"), F.max("key").alias("last"))
                .filter("least != last").select("shingle", "leader"))
-    met = stage(few.union(many.join(leaders, "shingle").select("shingle", "is_rare", "key", "place", "leader")), "meetings")
+    met = stage(few.union(many.join(leaders, "shingle").select("shingle", "is_rare", "key", "place", "leader", F.lit(None).cast("long").alias("size"))), "meetings")
     shared.destroy()
     to_leader = met.filter("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
-    links = stage(similar_pairs(docs, names, stage(sketched(to_leader, names), "pairs")), "links")
+    links = stage(similar_pairs(docs, names, stage(sifted(stage(sketched(to_leader, names), "candidates"), members), "pairs")), "links")
 
     parts = linked_components(links)
-    placed = stage(met.select("shingle", "is_rare", "key", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"))
+    placed = stage(met.select("shingle", "is_rare", "size", "key", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"))
                    .join(parts, F.col("key") == F.col("node"), "left")
-                   .select("shingle", "is_rare", "key", "n", "at", F.coalesce("component", "key").alias("part")), "placed")
+                   .select("shingle", "is_rare", "size", "key", "n", "at", F.coalesce("component", "key").alias("part")), "placed")
     # Where few documents meet, their pairs are made from a list, so each row is shuffled once.
-    rare = placed.filter("is_rare").withColumn("size", F.count("*").over(group))
+    rare = placed.filter("is_rare")
     x = [F.col(f"one.{c}") for c in ("key", "n", "at", "part")]
     pairs = (rare.filter(F.col("size") <= CROWD).groupBy("shingle").agg(F.collect_list(F.struct("key", "n", "at", "part")).alias("all"))
              .select("all", F.explode("all").alias("one"))
              .select(x[0].alias("a"), F.explode(F.filter("all", lambda y: (x[0] < y["key"]) & (x[3] != y["part"])
                                                          & may_link(x[1], x[2], y["n"], y["at"]))["key"]).alias("b")).distinct())
-    crowds = stage(placed.filter("NOT is_rare").union(rare.filter(F.col("size") > CROWD).drop("size")).drop("is_rare"), "crowds")
+    crowds = stage(placed.filter(~F.col("is_rare") | (F.col("size") > CROWD)).drop("is_rare", "size"), "crowds")
     # Every pair of two parts has a side outside of the shingle's largest part.
     sizes = crowds.groupBy("shingle", "part").agg(F.count("*").alias("size"))
     largest = (sizes.groupBy("shingle").agg(F.max_by("part", "size").alias("largest"), F.count("*").alias("parts"), F.sum("size").alias("size"))
@@ -381,7 +428,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     crowded = mixed.filter(F.col("size") > CROWD).join(names.select("key", *SKETCH), "key")
     rest = stage(sketched(pairs.union(across(mixed.filter(F.col("size") <= CROWD), F.lit(True))), names)
-                 .union(across(crowded, near_sketches("", "_s"))).distinct(), "pairs")
+                 .union(across(crowded, near_sketches("", "_s"))).distinct(), "candidates")
+    rest = stage(sifted(rest, members), "pairs")
     if not rest.isEmpty():
         parts = linked_components(parts.union(similar_pairs(docs, names, rest)), "node", "component")
 

@@ -129,6 +129,36 @@ def test_near_duplicates_meet_where_common_passages_fill_the_counted_part(spark)
     assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_only_sets_that_may_be_similar_are_moved(spark, monkeypatch):
+    # Long texts made up for the test: half of each is a passage that all share; 9 is an edited copy of 0.
+    rows = [(i, " ".join([f"p{k}" for k in range(1500)] + [f"t{i}x{k}" for k in range(1500)])) for i in range(6)]
+    rows.append((9, rows[0][1] + " the end"))
+    moved, compare = set(), shingle_join.similar_pairs
+
+    def watched(docs, names, pairs):
+        moved.update(frozenset(r) for r in pairs.collect())
+        return compare(docs, names, pairs)
+
+    monkeypatch.setattr(shingle_join, "similar_pairs", watched)
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 9 for i, _ in rows}
+    assert moved == {frozenset(shingle_join.set_key(shingle_join.shingle_set(rows[i][1])) for i in (0, -1))}
+
+
+def test_long_sketches_never_differ_more_than_their_sets():
+    hashes = np.unique(np.random.default_rng(5).integers(0, 1 << 64, 6000, dtype=np.uint64))
+    for one, other in ((hashes[:1000], hashes[50:1100]), (hashes[:600], hashes[:5000]), (hashes[:1000], hashes[:1000])):
+        differ = shingle_join.differing_bits(shingle_join.long_sketch(one), shingle_join.long_sketch(other))
+        assert differ <= len(np.setxor1d(one, other)) and (differ > 0) == (len(one) != len(other))
+    assert shingle_join.long_sketch(hashes[:512]) is None and len(shingle_join.long_sketch(hashes[:513])) == 128
+
+
+def test_counted_shingles_fill_all_fragments():
+    counted = np.sort(np.random.default_rng(6).integers(0, 3 << 62, 20000, dtype=np.uint64) // np.uint64(3))
+    sizes = [len(once) // 5 for _, once, _, _ in shingle_join.packed_counts([counted], 256)]
+    assert len(sizes) == 256 and sum(sizes) == len(counted) and max(sizes) < 3 * len(counted) / 256
+
+
 def test_finished_components_take_no_further_round(spark, monkeypatch):
     written = []
     monkeypatch.setattr(graph, "stage", lambda df, label: written.append(label) or df.localCheckpoint())

@@ -7,9 +7,11 @@ counted fragment by fragment and summed, unless sketches of the two sets already
 
 A group of thousands of near copies would give millions of pairs.  Only components are asked
 for, so documents meeting at a shingle are first compared with one of them, the leader.  What
-that links is one component and needs no further comparison; then every pair that meets at a
-shingle, but lies in different components, is compared.  The components are therefore the same
-as if all pairs had been.  Exact copies are joined beforehand by a digest of their set.
+that links is one component and needs no further comparison.  Then each component is compared
+with the document of another that its sketches put nearest, which links most of those that
+belong together; last, every pair that meets at a shingle, but still lies in different components,
+is compared.  The components are therefore the same as if all pairs had been.  Exact copies are
+joined beforehand by a digest of their set.
 """
 
 from __future__ import annotations
@@ -292,42 +294,64 @@ def may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column
 
 
 def sketched(pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """``pairs`` (``a, b``) without those that their sizes or sketches show not to be similar."""
+    """``pairs`` (``a, b`` and more) without those that their sizes or sketches show not to be similar, and
+    with ``differ``, the number of bits in which the sketches differ."""
     side = lambda x: names.select(F.col("key").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", *SKETCH)])
-    return (pairs.join(side("a"), "a").join(side("b"), "b").filter(near_sketches("_a", "_b")).select("a", "b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").filter(near_sketches("_a", "_b"))
+            .select(*pairs.columns, differing("_a", "_b").alias("differ")))
 
 
 def sifted(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """``pairs`` (``a, b``) without those of large sets that their long sketches, in ``members``, show not to
+    """``pairs`` (``a, b`` and more) without those of large sets that their long sketches, in ``members``, show not to
     be similar.  Sets are far larger than their sketches, so few should be moved in vain."""
     asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     known = (members.filter("parity IS NOT NULL").select("key", "n", "parity").join(asked, "key", "left_semi")
              .groupBy("key").agg(F.first("n").alias("n"), F.first("parity").alias("parity")))
+    columns = pairs.columns
     side = lambda x: known.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
 
     def near(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept = [one is None or other is None or (100 + SIMILAR) * differing_bits(one, other) <= (100 - SIMILAR) * (n + m)
                     for one, other, n, m in zip(batch["parity_a"], batch["parity_b"], batch["n_a"], batch["n_b"])]
-            yield batch.loc[np.array(kept, dtype=bool), ["a", "b"]]
+            yield batch.loc[np.array(kept, dtype=bool), columns]
 
     return pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").mapInPandas(near, pairs.schema)
 
 
+def differing(a: str, b: str) -> Column:
+    """In how many bits two sketches differ; columns are named by the suffixes."""
+    return reduce(lambda x, y: x + y, [F.bit_count(F.col(s + a).bitwiseXOR(F.col(s + b))) for s in SKETCH])
+
+
 def near_sketches(a: str, b: str) -> Column:
     """Whether two sketches allow for similar sets; columns are named by the suffixes."""
-    differ = reduce(lambda x, y: x + y, [F.bit_count(F.col(s + a).bitwiseXOR(F.col(s + b))) for s in SKETCH])
     n, m = F.col("n" + a), F.col("n" + b)
     return ((100 * F.least(n, m) >= SIMILAR * F.greatest(n, m))
-            & ((100 + SIMILAR) * differ <= (100 - SIMILAR) * (n + m)))
+            & ((100 + SIMILAR) * differing(a, b) <= (100 - SIMILAR) * (n + m)))
+
+
+def apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """``pairs`` (``a, b`` and more) whose sets lie in different components, with these as ``part_a`` and ``part_b``.
+    ``parts`` holds ``node, component``; a set that it lacks is a component of its own."""
+    side = lambda x: parts.select(F.col("node").alias(x), F.col("component").alias(f"part_{x}"))
+    return (pairs.drop("part_a", "part_b").join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .withColumns({f"part_{x}": F.coalesce(f"part_{x}", x) for x in "ab"}).filter("part_a != part_b"))
+
+
+def nearest_pairs(pairs: DataFrame) -> DataFrame:
+    """For each component in ``pairs``, as :func:`apart` returns them, the pair whose sketches differ least."""
+    ends = pairs.select("part_a", "a", "b", "differ").union(pairs.select("part_b", "a", "b", "differ"))
+    return (ends.groupBy("part_a").agg(F.min(F.struct("differ", "a", "b")).alias("best"))
+            .select("best.a", "best.b").distinct())
 
 
 def similar_pairs(docs: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows ``a, b`` of ``pairs`` (keys of sets) whose sets are similar enough.  ``names``
     holds ``key, doc_id``, one document for each set.
 
-    Overlaps are counted per fragment of the order and summed.  Only documents that pass a filter
-    of fixed size, made from the pairs' documents, are cut into fragments."""
+    Overlaps are counted per fragment of the order and summed, in one row for a pair.  Only documents that
+    pass a filter of fixed size, made from the pairs' documents, are cut into fragments."""
     slot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
     bits = (pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(names, "key")
             .groupBy(F.shiftright(slot, 5).alias("word"))
@@ -344,24 +368,18 @@ def similar_pairs(docs: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFr
             for text in batch["text"][chosen]:
                 found = shingle_set(text)
                 if len(found):
-                    key, short = set_key(found), (found >> np.uint64(28)).astype(np.uint32).view(np.int32)
-                    rows += [(key, len(found), i, x) for i, x in enumerate(np.split(short, np.searchsorted(found, starts))) if len(x)]
-            yield pd.DataFrame(rows, columns=["key", "n", "fragment", "part"])
+                    short = (found >> np.uint64(28)).astype(np.uint32).view(np.int32)
+                    rows.append((set_key(found), len(found), np.split(short, np.searchsorted(found, starts))))
+            yield pd.DataFrame(rows, columns=["key", "n", "parts"])
 
     cuts = stage(docs.filter("doc_id IS NOT NULL").select("text", slot.alias("place"))
-                 .mapInPandas(cut, "key long, n int, fragment int, part array<int>"), "fragments")
+                 .mapInPandas(cut, "key long, n int, parts array<array<int>>"), "fragments")
     sent.destroy()
-    # Both joins take the sets by key and fragment, so these are shuffled once for the two.  The pairs, a row for
-    # each fragment, are too many to broadcast even where their file is small.
-    asked = pairs.select("a", "b", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("at"))
-    one, other = cuts.alias("one"), cuts.alias("other")
-    met = (asked.hint("merge").join(other, (F.col("b") == F.col("other.key")) & (F.col("at") == F.col("other.fragment")))
-           .join(one, (F.col("a") == F.col("one.key")) & (F.col("at") == F.col("one.fragment"))))
-    # The largest per fragment and not the sum: a set may have come from several documents.
-    overlap = (met.groupBy("a", "b", F.col("one.n").alias("n_a"), F.col("other.n").alias("n_b"), "at")
-               .agg(F.max(F.size(F.array_intersect("one.part", "other.part"))).alias("shared"))
-               .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
-    return overlap.filter((100 + SIMILAR) * F.col("shared") >= SIMILAR * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    side = lambda x: cuts.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("parts").alias(f"parts_{x}"))
+    shared = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y))), F.lit(0), lambda x, y: x + y)
+    # A set may have come from several documents.
+    return (pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a")
+            .filter((100 + SIMILAR) * shared >= SIMILAR * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -384,54 +402,56 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # The leader is the document where the shingle comes first in the order: it has the fewest rare
     # shingles of its own, so in a group of edited copies it is nearest to what they have in common.
-    early = F.min_by("key", F.shiftleft(F.col("place").bitwiseAND(0xFFFFFF), 40).bitwiseOR(F.shiftrightunsigned("key", 24)))
-    # Few documents hold a rare shingle, so they may meet in one task.  Those of a common one may be
-    # a third of the corpus: their leader is found by partial minima and joined back.
+    early = F.min_by(F.struct("key", "place"), F.shiftleft(F.col("place").bitwiseAND(0xFFFFFF), 40).bitwiseOR(F.shiftrightunsigned("key", 24)))
+    # Few documents hold a rare shingle, so they may meet in one task, and up to CROWD of them in one row.  Those of
+    # a common one may be a third of the corpus: their leader is found by partial minima and joined back.
     group = Window.partitionBy("shingle")
-    few = (first.filter("is_rare").select("shingle", "is_rare", "key", "place", early.over(group).alias("leader"),
-                                          F.count("*").over(group).alias("size"),
+    few = (first.filter("is_rare").select("shingle", "key", "place", early.over(group).alias("leader"), F.count("*").over(group).alias("size"),
                                           (F.min("key").over(group) < F.max("key").over(group)).alias("several"))
-           .filter("several").drop("several"))
-    many = first.filter("NOT is_rare").select("shingle", "is_rare", "key", "place")
+           .filter("several").groupBy("shingle", F.when(F.col("size") > CROWD, F.col("key")).alias("alone"))
+           .agg(F.first("leader").alias("leader"), F.collect_set(F.struct("key", "place")).alias("all")))
+    many = first.filter("NOT is_rare").select("shingle", "key", "place")
     leaders = (many.groupBy("shingle").agg(early.alias("leader"), F.min("key").alias("least"), F.max("key").alias("last"))
                .filter("least != last").select("shingle", "leader"))
-    met = stage(few.union(many.join(leaders, "shingle").select("shingle", "is_rare", "key", "place", "leader", F.lit(None).cast("long").alias("size"))), "meetings")
+    met = stage(few.union(many.join(leaders, "shingle").select("shingle", "key", "leader", F.array(F.struct("key", "place")))), "meetings")
     shared.destroy()
-    to_leader = met.filter("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
-    links = stage(similar_pairs(docs, names, stage(sifted(stage(sketched(to_leader, names), "candidates"), members), "pairs")), "links")
+
+    n, at = lambda x: F.shiftright(x["place"], 32), lambda x: x["place"].bitwiseAND(0xFFFFFFFF)
+    one, leader = F.col("one"), F.col("leader")
+    # Where few documents meet, their pairs are made from the row, without another shuffle.
+    pairs = (met.filter("alone IS NULL").select("leader", "all", F.explode("all").alias("one"))
+             .select("leader", "one", F.explode(F.filter("all", lambda y: (one["key"] < y["key"]) & may_link(n(one), at(one), n(y), at(y)))["key"]).alias("b"))
+             .select(one["key"].alias("a"), "b", leader["key"].isin(one["key"], F.col("b")).alias("leads")))
+    to_leader = (met.filter("alone IS NOT NULL").select("leader", F.col("all")[0].alias("one")).filter(one["key"] != leader["key"])
+                 .select(F.least(one["key"], leader["key"]).alias("a"), F.greatest(one["key"], leader["key"]).alias("b"), F.lit(True).alias("leads")))
+    near = stage(sketched(pairs.union(to_leader).groupBy("a", "b").agg(F.max("leads").alias("leads")), names), "candidates")
+    led = stage(sifted(near.filter("leads").select("a", "b"), members), "pairs")
+    links = stage(similar_pairs(docs, names, led), "links")
 
     parts = linked_components(links)
-    placed = stage(met.select("shingle", "is_rare", "size", "key", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"))
+    crowds = stage(met.filter("alone IS NOT NULL").select("shingle", F.col("all")[0].alias("one"))
+                   .select("shingle", one["key"].alias("key"), n(one).alias("n"), at(one).alias("at"))
                    .join(parts, F.col("key") == F.col("node"), "left")
-                   .select("shingle", "is_rare", "size", "key", "n", "at", F.coalesce("component", "key").alias("part")), "placed")
-    # Where few documents meet, their pairs are made from a list, so each row is shuffled once.
-    rare = placed.filter("is_rare")
-    x = [F.col(f"one.{c}") for c in ("key", "n", "at", "part")]
-    pairs = (rare.filter(F.col("size") <= CROWD).groupBy("shingle").agg(F.collect_list(F.struct("key", "n", "at", "part")).alias("all"))
-             .select("all", F.explode("all").alias("one"))
-             .select(x[0].alias("a"), F.explode(F.filter("all", lambda y: (x[0] < y["key"]) & (x[3] != y["part"])
-                                                         & may_link(x[1], x[2], y["n"], y["at"]))["key"]).alias("b")).distinct())
-    crowds = stage(placed.filter(~F.col("is_rare") | (F.col("size") > CROWD)).drop("is_rare", "size"), "crowds")
+                   .select("shingle", "key", "n", "at", F.coalesce("component", "key").alias("part")), "crowds")
     # Every pair of two parts has a side outside of the shingle's largest part.
     sizes = crowds.groupBy("shingle", "part").agg(F.count("*").alias("size"))
-    largest = (sizes.groupBy("shingle").agg(F.max_by("part", "size").alias("largest"), F.count("*").alias("parts"), F.sum("size").alias("size"))
+    largest = (sizes.groupBy("shingle").agg(F.max_by("part", "size").alias("largest"), F.count("*").alias("parts"))
                .filter("parts > 1").drop("parts"))
-    mixed = crowds.join(largest, "shingle")
-
-    def across(rows: DataFrame, also: Column) -> DataFrame:
-        small = rows.filter("part != largest").drop("largest", "size")
-        small = small.select("shingle", *[F.col(c).alias(f"{c}_s") for c in small.columns if c != "shingle"])
-        return (small.join(rows, "shingle")
-                .filter((F.col("part") != F.col("part_s")) & ((F.col("part") == F.col("largest")) | (F.col("key") < F.col("key_s")))
-                        & may_link(F.col("n"), F.col("at"), F.col("n_s"), F.col("at_s")) & also)
-                .select(F.least("key", "key_s").alias("a"), F.greatest("key", "key_s").alias("b")).distinct())
-
-    crowded = mixed.filter(F.col("size") > CROWD).join(names.select("key", *SKETCH), "key")
-    rest = stage(sketched(pairs.union(across(mixed.filter(F.col("size") <= CROWD), F.lit(True))), names)
-                 .union(across(crowded, near_sketches("", "_s"))).distinct(), "candidates")
-    rest = stage(sifted(rest, members), "pairs")
+    crowded = crowds.join(largest, "shingle").join(names.select("key", *SKETCH), "key")
+    small = crowded.filter("part != largest").drop("largest")
+    small = small.select("shingle", *[F.col(c).alias(f"{c}_s") for c in small.columns if c != "shingle"])
+    across = (small.join(crowded, "shingle")
+              .filter((F.col("part") != F.col("part_s")) & ((F.col("part") == F.col("largest")) | (F.col("key") < F.col("key_s")))
+                      & may_link(F.col("n"), F.col("at"), F.col("n_s"), F.col("at_s")) & near_sketches("", "_s"))
+              .select(F.least("key", "key_s").alias("a"), F.greatest("key", "key_s").alias("b"), differing("", "_s").alias("differ")))
+    rest = apart(near.filter("NOT leads").select("a", "b", "differ"), parts).select("a", "b", "differ").union(across).distinct()
+    rest = stage(apart(sifted(stage(rest.join(led, ["a", "b"], "left_anti"), "candidates"), members), parts), "pairs")
     if not rest.isEmpty():
-        parts = linked_components(parts.union(similar_pairs(docs, names, rest)), "node", "component")
+        links = links.union(stage(similar_pairs(docs, names, stage(nearest_pairs(rest), "nearest")), "links"))
+        parts = linked_components(links)
+        rest = stage(apart(rest, parts).select("a", "b"), "pairs")
+        if not rest.isEmpty():
+            parts = linked_components(links.union(similar_pairs(docs, names, rest)))
 
     whole = names.join(parts, F.col("key") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "key").alias("part"))
     found = (whole.join(whole.groupBy("part").agg(F.min("doc_id").alias("component_id")), "part").select("key", "component_id"))

@@ -170,6 +170,31 @@ def test_finished_components_take_no_further_round(spark, monkeypatch):
     assert {tuple(r) for r in graph.linked_components(chain).collect()} == {(i, 0) for i in range(13)}
 
 
+def test_compared_sets_and_pairs_take_one_row_each(spark, monkeypatch):
+    # Made up for the test: copies of one text, each edited at another place.
+    rows = [(i, " ".join(f"x{i}" if k == 3 * i else f"w{k}" for k in range(150))) for i in range(40)]
+    written, write = [], shingle_join.stage
+
+    def watched(df, label):
+        staged = write(df, label)
+        if label == "fragments":
+            written.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(shingle_join, "stage", watched)
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 for i, _ in rows}
+    assert written and max(written) <= len(rows)
+
+
+def test_components_are_first_compared_where_they_are_nearest(spark):
+    pairs = spark.createDataFrame([(1, 5, 9), (2, 5, 4), (2, 6, 7), (1, 2, 1), (6, 8, 3)], "a long, b long, differ int")
+    parts = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5)], "node long, component long")
+    left = shingle_join.apart(pairs, parts)
+    assert {(r.a, r.b) for r in left.collect()} == {(1, 5), (2, 5), (2, 6), (6, 8)}
+    assert {tuple(r) for r in shingle_join.nearest_pairs(left).collect()} == {(2, 5), (6, 8)}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = [f"w{i}" for i in range(60)]
     rows = [(0, " ".join(base)), (1, " ".join(base).upper()), (2, " ".join(base[:30] + ["new"] + base[30:])),
